@@ -8,9 +8,8 @@ aggregate: a hot key is combined map-side before it is shuffled.
 
 from __future__ import annotations
 
-from typing import Sequence
+from typing import Callable, Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,47 +59,29 @@ def window_apply(
     keys: Sequence[str],
     ts: str,
     size: int | str,
-    fn,
-    schema: str,
+    fn: Callable[[Column], Column],
+    fields: Sequence[str],
 ) -> DataFrame:
-    """Hand all rows of each key's window to ``fn(pandas.DataFrame)``.
-
-    ``fn`` receives one group's rows, including ``window_start`` and
-    ``window_end`` (as epoch microseconds), and returns a pandas DataFrame
-    matching ``schema``.  This is the whole-window path for logic that must see
-    every row of a window at once; it buffers one key's window in one Python
-    worker.  Prefer :func:`tumbling_aggregate` whenever built-in aggregates
-    express the result, as they combine map-side.
+    """Hand all rows of each key's window to ``fn``.
+
+    The rows of a window (the ``fields`` columns, as structs) are gathered
+    into one array per key and window, and ``fn(rows)`` maps that array to a
+    result column with Spark's higher-order array functions, so the function
+    sees the whole window and still runs in the JVM.  This is the
+    whole-window path: it buffers one key's window.  Prefer
+    :func:`tumbling_aggregate` whenever mergeable aggregates express the
+    result, as they combine map-side.
     """
-    size_us = to_micros(size)
-    windowed = tumble(df.where(F.col(ts).isNotNull()), ts, size_us)
-    windowed = windowed.withColumns({
-        "window_start": F.unix_micros("window_start"),
-        "window_end": F.unix_micros("window_end"),
-    })
-    return windowed.groupBy(*keys, "window_start", "window_end").applyInPandas(fn, schema)
-
-
-def mean_with_bounds(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Window function body: mean of ``value`` with the window bounds.
-
-    Expects the columns ``key``, ``value``, ``is_null``, ``is_nan``,
-    ``window_start`` and ``window_end``.  Nulls are ignored (null if every
-    value is null) and any NaN makes the mean NaN, reported as
-    ``avg_is_nan``.
-    """
-    present = pdf.loc[~pdf["is_null"].astype(bool)]
-    has_nan = bool(present["is_nan"].astype(bool).any())
-    if len(present) == 0 or has_nan:
-        mean = None
-    else:
-        mean = float(present["value"].sum()) / len(present)
-    # NaN cannot cross Spark's pandas bridge (it arrives as null), so it
-    # travels as a flag.
-    return pd.DataFrame({
-        "key": [pdf["key"].iloc[0]],
-        "avg": [mean],
-        "avg_is_nan": [has_nan],
-        "window_start": [int(pdf["window_start"].iloc[0])],
-        "window_end": [int(pdf["window_end"].iloc[0])],
-    })
+    windowed = tumble(df.where(F.col(ts).isNotNull()), ts, size)
+    rows = F.collect_list(F.struct(*[F.col(c) for c in fields]))
+    grouped = windowed.groupBy(*keys, "window_start", "window_end").agg(rows.alias("_rows"))
+    return grouped.select(*keys, "window_start", "window_end", fn(F.col("_rows")).alias("result"))
+
+
+def mean_of_rows(rows: Column, value: str) -> Column:
+    """Mean of ``value`` over an array of row structs: nulls are ignored (null
+    when every value is null) and any NaN makes the mean NaN."""
+    present = F.filter(rows, lambda r: r[value].isNotNull())
+    total = F.aggregate(present, F.lit(0.0), lambda acc, r: acc + r[value])
+    n = F.size(present)
+    return F.when(n > 0, total / n)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.timecols import utc_date
 from tidemark.operators.timers import followups, periodic_counts, rising_alerts
-from tidemark.plans.ingest import key_events
+from tidemark.plans.ingest import KEY_LINES_PARSED_CTE, key_events
 from tidemark.plans.windows import keyed_readings, valid_readings
 
 
@@ -44,3 +44,38 @@ def periodic_cumulative_count(spark: SparkSession, data_dir: str) -> DataFrame:
     firing reports the sensor's readings so far."""
     readings = keyed_readings(spark, data_dir)
     return periodic_counts(readings, "sensor_id", "ts", "seq", "5 seconds")
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating the same results over the raw tables
+# --------------------------------------------------------------------------
+
+EVENT_TIME_FOLLOWUP_SQL = KEY_LINES_PARSED_CTE + r"""
+SELECT DISTINCT key, timezone('UTC', make_timestamp(ts_us + 10000000)) AS fire_ts
+FROM parsed WHERE source = 'feed_s' AND reason IS NULL
+"""
+
+ARRIVAL_TIME_FOLLOWUP_SQL = KEY_LINES_PARSED_CTE + r"""
+SELECT DISTINCT key, timezone('UTC', make_timestamp(epoch_us(arrival_ts) + 10000000)) AS fire_ts
+FROM parsed WHERE source = 'feed_s' AND reason IS NULL
+"""
+
+# Periodic counts as a recursive walk over each sensor's readings: the next
+# timer is armed by the first reading after the previous one fired.
+PERIODIC_CUMULATIVE_COUNT_SQL = r"""
+WITH RECURSIVE r AS (
+  SELECT sensor_id, epoch_us(ts) AS us,
+         row_number() OVER (PARTITION BY sensor_id ORDER BY ts, seq) AS i
+  FROM (SELECT DISTINCT * FROM sensor_readings) WHERE sensor_id IS NOT NULL AND ts IS NOT NULL
+),
+fire AS (
+  SELECT sensor_id, min(us) + 5000000 AS t FROM r GROUP BY sensor_id
+  UNION ALL
+  SELECT f.sensor_id, (SELECT min(us) FROM r WHERE r.sensor_id = f.sensor_id AND r.us > f.t) + 5000000
+  FROM fire f
+  WHERE EXISTS (SELECT 1 FROM r WHERE r.sensor_id = f.sensor_id AND r.us > f.t)
+)
+SELECT f.sensor_id, timezone('UTC', make_timestamp(f.t)) AS fire_ts,
+       (SELECT count(*) FROM r WHERE r.sensor_id = f.sensor_id AND r.us <= f.t) AS readings
+FROM fire f
+"""

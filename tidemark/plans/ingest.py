@@ -211,3 +211,89 @@ def line_tokens(lines: DataFrame, separator: str = ASCII_WHITESPACE, keep: tuple
 def word_lines_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of each distinct line, split at single ASCII white-space characters."""
     return line_tokens(read_deliveries(spark, data_dir, "word_lines"))
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating the same results over the raw tables
+# --------------------------------------------------------------------------
+
+READINGS_INGEST_SQL = r"""
+SELECT seq, sensor_id, ts, temperature, arrival_ts,
+       CAST(timezone('UTC', ts) AS DATE) AS event_date
+FROM (SELECT DISTINCT * FROM sensor_readings)
+WHERE sensor_id IS NOT NULL AND ts IS NOT NULL AND temperature IS NOT NULL
+  AND NOT isnan(temperature)
+"""
+
+READINGS_REJECTS_SQL = r"""
+SELECT seq, sensor_id, ts, temperature, arrival_ts,
+       CASE WHEN sensor_id IS NULL THEN 'null_sensor_id'
+            WHEN ts IS NULL THEN 'null_ts'
+            WHEN temperature IS NULL THEN 'null_temperature'
+            ELSE 'nan_temperature' END AS reason
+FROM (SELECT DISTINCT * FROM sensor_readings)
+WHERE sensor_id IS NULL OR ts IS NULL OR temperature IS NULL OR isnan(temperature)
+"""
+
+SWITCH_COMMANDS_INGEST_SQL = r"""
+SELECT cmd_id, sensor_id, ts, duration_ms,
+       timezone('UTC', make_timestamp(epoch_us(ts) + duration_ms * 1000)) AS close_ts,
+       arrival_ts
+FROM (SELECT DISTINCT * FROM switch_commands)
+WHERE sensor_id IS NOT NULL AND ts IS NOT NULL AND duration_ms IS NOT NULL AND duration_ms > 0
+"""
+
+# Parsed "key number" lines of both feeds, with the refusal reason (or null).
+KEY_LINES_PARSED_CTE = r"""
+WITH lines AS (SELECT DISTINCT * FROM key_lines),
+split AS (
+  SELECT *, string_split(rtrim(line, ' '), ' ') AS parts,
+         CASE WHEN source = 'feed_s' THEN 1000000 ELSE 1000 END AS unit_us
+  FROM lines
+),
+num AS (
+  SELECT *, parts[1] AS key,
+         CASE WHEN len(parts) >= 2 AND regexp_matches(parts[2], '^[+-]?[0-9]+$')
+              THEN TRY_CAST(parts[2] AS BIGINT) END AS n
+  FROM split
+),
+parsed AS (
+  SELECT *,
+         CASE WHEN n IS NOT NULL
+               AND n BETWEEN (CASE WHEN unit_us = 1000000 THEN -62135596800 ELSE -62135596800000 END)
+                         AND (CASE WHEN unit_us = 1000000 THEN 253402300799 ELSE 253402300799999 END)
+              THEN n * unit_us END AS ts_us,
+         CASE WHEN len(parts) < 2 THEN 'missing_time'
+              WHEN n IS NULL OR NOT (n BETWEEN (CASE WHEN unit_us = 1000000 THEN -62135596800 ELSE -62135596800000 END)
+                                      AND (CASE WHEN unit_us = 1000000 THEN 253402300799 ELSE 253402300799999 END))
+              THEN 'bad_time' END AS reason
+  FROM num
+)
+"""
+
+KEY_LINES_PARSE_SECONDS_SQL = KEY_LINES_PARSED_CTE + r"""
+SELECT line_id, key, timezone('UTC', make_timestamp(ts_us)) AS ts, arrival_ts
+FROM parsed WHERE source = 'feed_s' AND reason IS NULL
+"""
+
+KEY_LINES_PARSE_MILLIS_SQL = KEY_LINES_PARSED_CTE + r"""
+SELECT line_id, key, timezone('UTC', make_timestamp(ts_us)) AS ts, arrival_ts
+FROM parsed WHERE source = 'feed_ms' AND reason IS NULL
+"""
+
+KEY_LINES_REJECTS_SQL = KEY_LINES_PARSED_CTE + r"""
+SELECT line_id, source, arrival_ts, line, reason FROM parsed WHERE reason IS NOT NULL
+"""
+
+# Tokens of each distinct line split at single ASCII white-space characters.
+WORD_LINES_TOKENS_SQL = r"""
+WITH l AS (SELECT DISTINCT line_id, line FROM word_lines WHERE line IS NOT NULL),
+s AS (SELECT line_id, line,
+             rtrim(line, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS stripped
+      FROM l),
+a AS (SELECT line_id,
+             CASE WHEN length(line) > 0 AND length(stripped) = 0 THEN []::VARCHAR[]
+                  ELSE regexp_split_to_array(stripped, '[ \t\n\v\f\r]') END AS toks
+      FROM s)
+SELECT line_id, CAST(generate_subscripts(toks, 1) - 1 AS INTEGER) AS pos, unnest(toks) AS token FROM a
+"""

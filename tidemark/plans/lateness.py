@@ -17,7 +17,7 @@ from tidemark.operators.watermark import (
     is_late, least_watermark, window_expired, with_periodic_watermark, with_watermark,
 )
 from tidemark.operators.windows import tumble
-from tidemark.plans.ingest import key_events
+from tidemark.plans.ingest import KEY_LINES_PARSED_CTE, key_events
 from tidemark.sources.tables import read_deliveries
 
 ARRIVAL = ["arrival_ts", "line_id"]
@@ -220,3 +220,145 @@ def readings_lateness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(is_late("ts", "watermark")).alias("late_readings"),
         F.count_if(window_expired(hour_end, "watermark")).alias("expired_readings"),
     )
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating the same results over the raw tables
+# --------------------------------------------------------------------------
+
+# Events of the seconds feed (ev_s) and of the milliseconds feed (ev_ms), with
+# the event time in epoch microseconds.
+_EVENTS_CTE = KEY_LINES_PARSED_CTE + r""",
+ev_s AS (SELECT line_id, key, ts_us, timezone('UTC', make_timestamp(ts_us)) AS ts, arrival_ts
+         FROM parsed WHERE source = 'feed_s' AND reason IS NULL),
+ev_ms AS (SELECT line_id, key, ts_us, timezone('UTC', make_timestamp(ts_us)) AS ts, arrival_ts
+          FROM parsed WHERE source = 'feed_ms' AND reason IS NULL)
+"""
+
+
+def _window_count_sql(events: str, delay_us: int, size_us: int, select: str) -> str:
+    return _EVENTS_CTE + f""",
+wm AS (SELECT *, max(ts_us) OVER (ORDER BY arrival_ts, line_id
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - {delay_us} AS wm_us
+       FROM {events}),
+win AS (SELECT *, ts_us - (((ts_us % {size_us}) + {size_us}) % {size_us}) AS ws FROM wm),
+kept AS (SELECT * FROM win WHERE wm_us IS NULL OR ws + {size_us} - 1000 > wm_us)
+{select}
+"""
+
+
+EVENT_WINDOW_COUNT_SQL = _window_count_sql("ev_s", 5_000_000, 10_000_000, """
+SELECT key, timezone('UTC', make_timestamp(ws)) AS window_start,
+       timezone('UTC', make_timestamp(ws + 10000000)) AS window_end, count(*) AS count
+FROM kept GROUP BY key, ws""")
+
+LATE_WINDOW_COUNTS_SQL = _window_count_sql("ev_s", 1_000, 10_000_000, """
+SELECT key, timezone('UTC', make_timestamp(ws)) AS window_start,
+       timezone('UTC', make_timestamp(ws + 10000000)) AS window_end, count(*) AS count
+FROM kept GROUP BY key, ws""")
+
+WINDOW_CLOSE_COUNT_SQL = _window_count_sql("ev_ms", 1_000, 10_000_000, """
+SELECT key, timezone('UTC', make_timestamp(ws + 10000000)) AS window_end, count(*) AS count
+FROM kept GROUP BY key, ws""")
+
+LATE_WINDOW_ROWS_SQL = _window_count_sql("ev_s", 1_000, 10_000_000, """
+SELECT line_id, key, ts, arrival_ts, timezone('UTC', make_timestamp(ws + 10000000)) AS window_end,
+       timezone('UTC', make_timestamp(wm_us)) AS watermark
+FROM win WHERE wm_us IS NOT NULL AND ws + 10000000 - 1000 <= wm_us""")
+
+LATE_ROW_SPLIT_SQL = _EVENTS_CTE + r""",
+wm AS (SELECT *, max(ts_us) OVER (ORDER BY arrival_ts, line_id
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 1000 AS wm_us
+       FROM ev_s)
+SELECT line_id, key, ts, arrival_ts, timezone('UTC', make_timestamp(wm_us)) AS watermark,
+       coalesce(ts_us < wm_us, false) AS is_late
+FROM wm
+"""
+
+PERIODIC_WATERMARK_WINDOW_COUNT_SQL = _EVENTS_CTE + r""",
+b AS (SELECT *, epoch_us(arrival_ts) - (((epoch_us(arrival_ts) % 30000000) + 30000000) % 30000000) AS bucket
+      FROM ev_s),
+bm AS (SELECT bucket, max(ts_us) AS mx FROM b GROUP BY bucket),
+bw AS (SELECT bucket, max(mx) OVER (ORDER BY bucket ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                      - 10000000 AS wm_us FROM bm),
+win AS (SELECT b.*, bw.wm_us, ts_us - (((ts_us % 10000000) + 10000000) % 10000000) AS ws
+        FROM b JOIN bw USING (bucket)),
+kept AS (SELECT * FROM win WHERE wm_us IS NULL OR ws + 10000000 - 1000 > wm_us)
+SELECT key, timezone('UTC', make_timestamp(ws)) AS window_start,
+       timezone('UTC', make_timestamp(ws + 10000000)) AS window_end, count(*) AS count
+FROM kept GROUP BY key, ws
+"""
+
+WATERMARK_UNION_TRACE_SQL = _EVENTS_CTE + r""",
+u AS (SELECT 'feed_s' AS source, * FROM ev_s UNION ALL SELECT 'feed_ms' AS source, * FROM ev_ms),
+m AS (SELECT *,
+        max(CASE WHEN source = 'feed_s' THEN ts_us END) OVER (ORDER BY arrival_ts, line_id
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 1000 AS wm_s,
+        max(CASE WHEN source = 'feed_ms' THEN ts_us END) OVER (ORDER BY arrival_ts, line_id
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 1000 AS wm_ms
+      FROM u)
+SELECT line_id, source, key, ts,
+       CASE WHEN wm_s IS NULL OR wm_ms IS NULL THEN NULL
+            ELSE timezone('UTC', make_timestamp(least(wm_s, wm_ms))) END AS watermark
+FROM m
+"""
+
+ALLOWED_LATENESS_UPDATES_SQL = _EVENTS_CTE + r""",
+wm AS (SELECT *, max(ts_us) OVER (ORDER BY arrival_ts, line_id
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 5000000 AS wm_us
+       FROM ev_s),
+c AS (SELECT *, ts_us - (((ts_us % 5000000) + 5000000) % 5000000) AS ws,
+             CASE WHEN wm_us IS NULL
+                    OR ts_us - (((ts_us % 5000000) + 5000000) % 5000000) + 5000000 - 1000 > wm_us THEN 0
+                  WHEN ts_us - (((ts_us % 5000000) + 5000000) % 5000000) + 5000000 - 1000 + 5000000 > wm_us THEN 1
+                  ELSE 2 END AS cls
+      FROM wm),
+ontime AS (SELECT key, ws, count(*) AS n FROM c WHERE cls = 0 GROUP BY key, ws),
+late AS (SELECT key, ws, line_id,
+                row_number() OVER (PARTITION BY key, ws ORDER BY arrival_ts, line_id) AS k
+         FROM c WHERE cls = 1)
+SELECT key, timezone('UTC', make_timestamp(ws)) AS window_start, 0 AS emission, 'first' AS kind,
+       n AS count, CAST(NULL AS BIGINT) AS trigger_line_id
+FROM ontime
+UNION ALL
+SELECT l.key, timezone('UTC', make_timestamp(l.ws)) AS window_start,
+       CAST(CASE WHEN o.n IS NULL THEN l.k - 1 ELSE l.k END AS INTEGER) AS emission,
+       CASE WHEN o.n IS NULL AND l.k = 1 THEN 'first' ELSE 'update' END AS kind,
+       coalesce(o.n, 0) + l.k AS count, l.line_id AS trigger_line_id
+FROM late l LEFT JOIN ontime o ON l.key = o.key AND l.ws = o.ws
+"""
+
+EARLY_WINDOW_COUNTS_SQL = _EVENTS_CTE + r""",
+w AS (SELECT *, ts_us - (((ts_us % 10000000) + 10000000) % 10000000) AS ws FROM ev_ms),
+first_ev AS (SELECT key, ws, min(ts_us) AS m FROM w GROUP BY key, ws),
+ticks AS (SELECT key, ws, unnest(generate_series(CAST(floor((m - ws) / 1000000) AS BIGINT) + 1, 10)) AS k
+          FROM first_ev)
+SELECT t.key, timezone('UTC', make_timestamp(t.ws)) AS window_start,
+       timezone('UTC', make_timestamp(t.ws + t.k * 1000000)) AS tick,
+       count(*) AS count, t.k = 10 AS is_final
+FROM ticks t JOIN w ON w.key = t.key AND w.ws = t.ws AND w.ts_us < t.ws + t.k * 1000000
+GROUP BY t.key, t.ws, t.k
+"""
+
+_READING_MARKS_CTE = r"""
+WITH r AS (SELECT seq, sensor_id, ts, arrival_ts, epoch_us(ts) AS us
+           FROM (SELECT DISTINCT * FROM sensor_readings) WHERE ts IS NOT NULL)
+"""
+
+READINGS_WATERMARK_TRACE_SQL = _READING_MARKS_CTE + r""",
+m AS (SELECT *, max(us) OVER (ORDER BY arrival_ts, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                - 5000000 AS wm_us FROM r)
+SELECT seq, sensor_id, ts, arrival_ts, timezone('UTC', make_timestamp(wm_us)) AS watermark,
+       coalesce(us < wm_us, false) AS is_late
+FROM m
+"""
+
+READINGS_LATENESS_AUDIT_SQL = _READING_MARKS_CTE + r""",
+m AS (SELECT *, max(us) OVER (ORDER BY arrival_ts, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                - 60000000 AS wm_us,
+             us - (((us % 3600000000) + 3600000000) % 3600000000) AS h FROM r)
+SELECT timezone('UTC', make_timestamp(h)) AS hour_start, count(*) AS readings,
+       count(*) FILTER (WHERE us < wm_us) AS late_readings,
+       count(*) FILTER (WHERE h + 3600000000 - 1000 <= wm_us) AS expired_readings
+FROM m GROUP BY h
+"""

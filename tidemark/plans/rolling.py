@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.scan import Running, keyed_scan
-from tidemark.plans.windows import EPOCH, keyed_readings, valid_readings
+from tidemark.plans.windows import epoch, keyed_readings, valid_readings
 
 
 def _running_min(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def running_reduce_per_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
     first = F.col("_n") == 1
     return scanned.select(
         "seq", "sensor_id",
-        F.when(first, F.col("ts")).otherwise(EPOCH).alias("ts"),
+        F.when(first, F.col("ts")).otherwise(epoch()).alias("ts"),
         F.when(first, F.col("temperature")).otherwise(F.col("min_temperature")).alias("temperature"),
     )
 
@@ -54,3 +54,41 @@ def last_state(readings: DataFrame) -> DataFrame:
 def sensor_last_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's latest valid reading and number of kept readings."""
     return last_state(valid_readings(spark, data_dir))
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating the same results over the raw tables
+# --------------------------------------------------------------------------
+
+RUNNING_MIN_PER_SENSOR_SQL = r"""
+SELECT seq, sensor_id,
+       first_value(ts) OVER (PARTITION BY sensor_id ORDER BY ts, seq
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS first_ts,
+       min(temperature) OVER (PARTITION BY sensor_id ORDER BY ts, seq
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS min_temperature
+FROM (SELECT DISTINCT * FROM sensor_readings) WHERE sensor_id IS NOT NULL AND ts IS NOT NULL
+"""
+
+RUNNING_REDUCE_PER_SENSOR_SQL = r"""
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY sensor_id ORDER BY ts, seq) AS n,
+         min(temperature) OVER (PARTITION BY sensor_id ORDER BY ts, seq
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS m
+  FROM (SELECT DISTINCT * FROM sensor_readings) WHERE sensor_id IS NOT NULL AND ts IS NOT NULL
+)
+SELECT seq, sensor_id,
+       CASE WHEN n = 1 THEN ts ELSE timezone('UTC', make_timestamp(0)) END AS ts,
+       CASE WHEN n = 1 THEN temperature ELSE m END AS temperature
+FROM r
+"""
+
+SENSOR_LAST_STATE_SQL = r"""
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY sensor_id ORDER BY ts DESC, seq DESC) AS rn,
+         count(*) OVER (PARTITION BY sensor_id) AS readings
+  FROM (SELECT DISTINCT * FROM sensor_readings)
+  WHERE sensor_id IS NOT NULL AND ts IS NOT NULL AND temperature IS NOT NULL AND NOT isnan(temperature)
+)
+SELECT sensor_id, seq AS last_seq, ts AS last_ts, temperature AS last_temperature, readings
+FROM r WHERE rn = 1
+"""

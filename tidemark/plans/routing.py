@@ -119,3 +119,59 @@ def map_lines_with_setup(lines: DataFrame, setup=_task_label, teardown=_release)
 def map_with_setup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct text line with the label of the task that mapped it."""
     return map_lines_with_setup(read_deliveries(spark, data_dir, "word_lines"))
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating the same results over the raw tables
+# --------------------------------------------------------------------------
+
+USER_ACTIONS_UNION_SQL = r"""
+SELECT 'click' AS stream, event_id, user_id, event_type, ts, arrival_ts FROM click_stream
+UNION ALL
+SELECT 'browse' AS stream, event_id, user_id, event_type, ts, arrival_ts FROM browse_stream
+"""
+
+READING_IDS_SQL = r"""
+SELECT DISTINCT seq, sensor_id FROM sensor_readings
+"""
+
+READINGS_OF_SENSOR_SQL = r"""
+SELECT DISTINCT seq, sensor_id, ts, temperature, arrival_ts
+FROM sensor_readings WHERE sensor_id = 'sensor_1'
+"""
+
+FREEZING_ALARMS_SQL = r"""
+SELECT DISTINCT seq, sensor_id, ts, temperature, sensor_id || ' low temperature' AS alarm
+FROM sensor_readings WHERE temperature < 32.0
+"""
+
+FLAT_MAP_REPEAT_WORDS_SQL = r"""
+WITH l AS (SELECT DISTINCT line_id, line FROM word_lines WHERE line IS NOT NULL),
+s AS (SELECT line_id, line,
+             rtrim(line, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS stripped
+      FROM l),
+a AS (SELECT line_id,
+             CASE WHEN length(line) > 0 AND length(stripped) = 0 THEN []::VARCHAR[]
+                  ELSE regexp_split_to_array(stripped, '[ \t\n\v\f\r]') END AS toks
+      FROM s),
+t AS (SELECT line_id, CAST(generate_subscripts(toks, 1) - 1 AS INTEGER) AS pos, unnest(toks) AS token FROM a)
+SELECT t.line_id, t.pos, t.token, c.copy
+FROM t JOIN (VALUES ('zen', 1), ('vel', 1), ('vel', 2)) AS c(word, copy) ON t.token = c.word
+"""
+
+PERSON_FACTS_CO_MAP_SQL = r"""
+SELECT 'weight' AS side, name, value, name || '''s weight is ' || CAST(value AS VARCHAR) AS sentence
+FROM person_weights
+UNION ALL
+SELECT 'age' AS side, name, value, name || '''s age is ' || CAST(value AS VARCHAR) AS sentence
+FROM person_ages
+"""
+
+PERSON_FACTS_CO_FLAT_MAP_SQL = r"""
+SELECT 'weight' AS side, c.copy, name, value,
+       name || '''s weight is ' || CAST(value AS VARCHAR) AS sentence
+FROM person_weights CROSS JOIN (VALUES (1), (2)) AS c(copy)
+UNION ALL
+SELECT 'age' AS side, 1 AS copy, name, value, name || '''s age is ' || CAST(value AS VARCHAR) AS sentence
+FROM person_ages
+"""

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.timecols import floor_to, utc_date
-from tidemark.operators.windows import mean_with_bounds, tumbling_aggregate, window_apply
+from tidemark.operators.windows import mean_of_rows, tumbling_aggregate, window_apply
 from tidemark.plans.routing import FREEZING
 from tidemark.sources.tables import read_deliveries, read_table
 
-EPOCH = F.timestamp_micros(F.lit(0))
+def epoch():
+    """1970-01-01 00:00:00 UTC as a timestamp column."""
+    return F.timestamp_micros(F.lit(0))
 
 
 def keyed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +37,7 @@ def window_min_10s(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return out.select(
         "sensor_id", "window_start",
-        F.when(F.col("_n") == 1, F.col("_ts")).otherwise(EPOCH).alias("ts"),
+        F.when(F.col("_n") == 1, F.col("_ts")).otherwise(epoch()).alias("ts"),
         "temperature",
     )
 
@@ -60,22 +62,12 @@ def window_avg_bounds_5s(spark: SparkSession, data_dir: str) -> DataFrame:
 def window_apply_avg_5s(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5 s window mean computed by a function that sees all of a window's
     readings at once (the whole-window path)."""
-    readings = keyed_readings(spark, data_dir).select(
-        F.col("sensor_id").alias("key"),
-        "ts",
-        F.when(F.isnan("temperature"), F.lit(None)).otherwise(F.col("temperature")).alias("value"),
-        F.col("temperature").isNull().alias("is_null"),
-        F.coalesce(F.isnan("temperature"), F.lit(False)).alias("is_nan"),
-    )
     out = window_apply(
-        readings, ["key"], "ts", "5 seconds", mean_with_bounds,
-        "key string, avg double, avg_is_nan boolean, window_start long, window_end long",
+        keyed_readings(spark, data_dir), ["sensor_id"], "ts", "5 seconds",
+        lambda rows: mean_of_rows(rows, "temperature"), ["temperature"],
     )
     return out.select(
-        F.col("key").alias("sensor_id"),
-        F.when(F.col("avg_is_nan"), F.lit(float("nan"))).otherwise(F.col("avg")).alias("avg_temperature"),
-        F.timestamp_micros("window_start").alias("window_start"),
-        F.timestamp_micros("window_end").alias("window_end"),
+        "sensor_id", F.col("result").alias("avg_temperature"), "window_start", "window_end"
     )
 
 
@@ -144,3 +136,86 @@ def events_daily_sensor_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.groupBy("sensor_id", "day").agg(
         F.count(F.lit(1)).alias("readings"), F.avg("value").alias("avg_value")
     )
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating the same results over the raw tables
+# --------------------------------------------------------------------------
+
+# Distinct readings with a sensor id and a time, with the 5 s and 10 s window starts.
+KEYED_READINGS_CTE = r"""
+WITH r AS (
+  SELECT *, epoch_us(ts) AS us FROM (SELECT DISTINCT * FROM sensor_readings)
+  WHERE sensor_id IS NOT NULL AND ts IS NOT NULL
+),
+w AS (
+  SELECT *, us - (((us % 5000000) + 5000000) % 5000000) AS w5,
+            us - (((us % 10000000) + 10000000) % 10000000) AS w10
+  FROM r
+)
+"""
+
+WINDOW_MIN_10S_SQL = KEYED_READINGS_CTE + r"""
+SELECT sensor_id, timezone('UTC', make_timestamp(w10)) AS window_start,
+       CASE WHEN count(*) = 1 THEN min(ts) ELSE timezone('UTC', make_timestamp(0)) END AS ts,
+       min(temperature) AS temperature
+FROM w GROUP BY sensor_id, w10
+"""
+
+WINDOW_AVG_5S_SQL = KEYED_READINGS_CTE + r"""
+SELECT sensor_id, timezone('UTC', make_timestamp(w5)) AS window_start, avg(temperature) AS avg_temperature
+FROM w GROUP BY sensor_id, w5
+"""
+
+WINDOW_AVG_BOUNDS_5S_SQL = KEYED_READINGS_CTE + r"""
+SELECT sensor_id, avg(temperature) AS avg_temperature,
+       timezone('UTC', make_timestamp(w5)) AS window_start,
+       timezone('UTC', make_timestamp(w5 + 5000000)) AS window_end
+FROM w GROUP BY sensor_id, w5
+"""
+
+WINDOW_MIN_MAX_5S_SQL = KEYED_READINGS_CTE + r"""
+SELECT sensor_id, min(temperature) AS min_temperature, max(temperature) AS max_temperature,
+       timezone('UTC', make_timestamp(w5)) AS window_start,
+       timezone('UTC', make_timestamp(w5 + 5000000)) AS window_end
+FROM w GROUP BY sensor_id, w5
+"""
+
+WINDOW_MIN_MAX_END_5S_SQL = KEYED_READINGS_CTE + r"""
+SELECT sensor_id, min(temperature) AS min_temperature, max(temperature) AS max_temperature,
+       timezone('UTC', make_timestamp(w5 + 5000000)) AS window_end
+FROM w GROUP BY sensor_id, w5
+"""
+
+DAILY_SENSOR_STATS_SQL = r"""
+SELECT sensor_id, CAST(timezone('UTC', ts) AS DATE) AS day, count(*) AS readings,
+       min(temperature) AS min_temperature, max(temperature) AS max_temperature,
+       avg(temperature) AS avg_temperature
+FROM (SELECT DISTINCT * FROM sensor_readings)
+WHERE sensor_id IS NOT NULL AND ts IS NOT NULL AND temperature IS NOT NULL AND NOT isnan(temperature)
+GROUP BY 1, 2
+"""
+
+ARRIVAL_WINDOW_COUNT_5S_SQL = r"""
+WITH r AS (
+  SELECT *, epoch_us(arrival_ts) - (((epoch_us(arrival_ts) % 5000000) + 5000000) % 5000000) AS w5
+  FROM (SELECT DISTINCT * FROM sensor_readings) WHERE sensor_id IS NOT NULL
+)
+SELECT sensor_id, timezone('UTC', make_timestamp(w5)) AS window_start,
+       timezone('UTC', make_timestamp(w5 + 5000000)) AS window_end,
+       count(*) AS readings, avg(temperature) AS avg_temperature
+FROM r GROUP BY sensor_id, w5
+"""
+
+HOURLY_FREEZING_ALARM_COUNTS_SQL = KEYED_READINGS_CTE + r"""
+SELECT sensor_id, timezone('UTC', make_timestamp(us - (((us % 3600000000) + 3600000000) % 3600000000))) AS hour_start,
+       count(*) AS readings, count(*) FILTER (WHERE temperature < 32.0) AS alarms
+FROM w GROUP BY 1, 2
+"""
+
+EVENTS_DAILY_SENSOR_MEAN_SQL = r"""
+SELECT 'sensor_' || CAST(user_id AS VARCHAR) AS sensor_id, CAST(ts AS DATE) AS day,
+       count(*) AS readings, avg(value) AS avg_value
+FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL AND value IS NOT NULL
+GROUP BY 1, 2
+"""

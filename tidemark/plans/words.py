@@ -49,3 +49,54 @@ def window_word_count(spark: SparkSession, data_dir: str, size: str = "5 seconds
     tokens = line_tokens(lines, ASCII_WHITESPACE, keep=("arrival_ts",)).withColumnRenamed("token", "word")
     counted = tumbling_aggregate(tokens, ["word"], "arrival_ts", size, [F.count(F.lit(1)).alias("count")])
     return counted.select("window_start", "window_end", "word", "count")
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating the same results over the raw tables
+# --------------------------------------------------------------------------
+
+# Words of each distinct line split at single spaces, with arrival time and position.
+SPACE_WORDS_CTE = r"""
+WITH l AS (SELECT DISTINCT line_id, arrival_ts, line FROM word_lines WHERE line IS NOT NULL),
+s AS (SELECT *, rtrim(line, ' ') AS stripped FROM l),
+a AS (SELECT line_id, arrival_ts,
+             CASE WHEN length(line) > 0 AND length(stripped) = 0 THEN []::VARCHAR[]
+                  ELSE string_split(stripped, ' ') END AS ws
+      FROM s),
+words AS (SELECT line_id, arrival_ts, CAST(generate_subscripts(ws, 1) - 1 AS INTEGER) AS pos,
+                 unnest(ws) AS word FROM a)
+"""
+
+RUNNING_WORD_COUNT_SQL = SPACE_WORDS_CTE + r"""
+SELECT line_id, pos, word,
+       count(*) OVER (PARTITION BY word ORDER BY arrival_ts, line_id, pos
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_count
+FROM words
+"""
+
+WORD_TOTALS_SQL = SPACE_WORDS_CTE + r"""
+SELECT word, count(*) AS count FROM words GROUP BY word
+"""
+
+DOCUMENT_WORD_TOTALS_SQL = r"""
+WITH t AS (
+  SELECT unnest(list_filter(regexp_split_to_array(text, '[ \t\n\v\f\r]+'), lambda x: x <> '')) AS token
+  FROM documents WHERE text IS NOT NULL
+)
+SELECT token, count(*) AS count FROM t GROUP BY token
+"""
+
+WINDOW_WORD_COUNT_SQL = r"""
+WITH l AS (SELECT DISTINCT line_id, arrival_ts, line FROM word_lines WHERE line IS NOT NULL),
+s AS (SELECT *, rtrim(line, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS stripped FROM l),
+a AS (SELECT arrival_ts,
+             CASE WHEN length(line) > 0 AND length(stripped) = 0 THEN []::VARCHAR[]
+                  ELSE regexp_split_to_array(stripped, '[ \t\n\v\f\r]') END AS toks
+      FROM s),
+t AS (SELECT epoch_us(arrival_ts) - (((epoch_us(arrival_ts) % 5000000) + 5000000) % 5000000) AS ws,
+             unnest(toks) AS word FROM a)
+SELECT timezone('UTC', make_timestamp(ws)) AS window_start,
+       timezone('UTC', make_timestamp(ws + 5000000)) AS window_end,
+       word, count(*) AS count
+FROM t GROUP BY ws, word
+"""
