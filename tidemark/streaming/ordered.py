@@ -1,0 +1,216 @@
+"""Event-ordered keyed folds on streams with ``transformWithStateInPandas``.
+
+Rows of a stream arrive out of event order, but rules such as "a rise with
+no pending deadline sets one" are defined in event order.  The processor here
+keeps, per key, a buffer of rows not yet decided plus a small fold state.
+Spark guarantees that once the event-time watermark has passed ``W`` no row
+older than ``W`` will arrive (the declared lateness bound), so at each timer
+the rows older than ``W`` are complete: they are sorted, folded in order, and
+removed from the buffer; deadlines older than ``W`` fire.  The result is the
+same as the table form's whatever the arrival order, provided no row is later
+than the declared bound.
+
+A *fold* is a plain object describing one operator:
+
+``buffer_schema``   DDL of a buffered row; the first field is the event time
+                    in epoch microseconds, and rows sort by their fields.
+``initial()``       the fold state of a new key (a small JSON-able dict).
+``output_columns``  names of emitted row fields (the key comes first).
+``rows(pdf)``       buffered rows (tuples) from an input pandas DataFrame.
+``step(key, state, row)``      fold one row, return emitted rows.
+``advance(key, state, until)`` fire whatever is due strictly before
+                    ``until`` (microseconds), return emitted rows.
+``deadline(state)`` the next pending deadline in microseconds, or None.
+``ident(row)``      identity of a row for de-duplication of redelivered copies.
+"""
+
+from __future__ import annotations
+
+import json
+from typing import Iterator
+
+import pandas as pd
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+
+
+class OrderedFoldProcessor(StatefulProcessor):
+    """Runs a fold per key in event order under the event-time watermark."""
+
+    def __init__(self, fold):
+        self.fold = fold
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.buffer = handle.getListState("buffer", self.fold.buffer_schema)
+        self.state = handle.getValueState("state", "doc string")
+
+    def _load(self) -> dict:
+        if self.state.exists():
+            return json.loads(self.state.get()[0])
+        return self.fold.initial()
+
+    def _arm(self, micros: int) -> None:
+        # Timers are in milliseconds and fire once the watermark reaches them;
+        # arming one millisecond past ``micros`` guarantees the watermark is
+        # strictly beyond it when the timer fires.
+        self.handle.registerTimer(micros // 1000 + 1)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        buffered = list(self.buffer.get()) if self.buffer.exists() else []
+        seen = {self.fold.ident(tuple(r)) for r in buffered}
+        fresh = []
+        for pdf in rows:
+            for row in self.fold.rows(pdf):
+                ident = self.fold.ident(row)
+                if ident not in seen:
+                    seen.add(ident)
+                    fresh.append(row)
+        if fresh:
+            self.buffer.appendList(fresh)
+            self._arm(min(r[0] for r in fresh))
+        return iter([])
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        until = timerValues.getCurrentWatermarkInMs() * 1000
+        k = key[0]
+        state = self._load()
+        buffered = sorted(tuple(r) for r in self.buffer.get()) if self.buffer.exists() else []
+        out = []
+        keep = []
+        for row in buffered:
+            if row[0] < until:
+                out.extend(self.fold.advance(k, state, row[0]))
+                out.extend(self.fold.step(k, state, row))
+            else:
+                keep.append(row)
+        out.extend(self.fold.advance(k, state, until))
+        self.buffer.clear()
+        if keep:
+            self.buffer.put(keep)
+        self.state.update((json.dumps(state),))
+        nxt = [r[0] for r in keep[:1]]
+        d = self.fold.deadline(state)
+        if d is not None:
+            nxt.append(d)
+        if nxt:
+            self._arm(min(nxt))
+        if out:
+            yield pd.DataFrame(out, columns=self.fold.output_columns)
+
+    def close(self) -> None:
+        pass
+
+
+class RisingFold:
+    """Rising-value alerts: a rise with none pending sets a deadline at
+    ``t + hold``; no previous row, a previous 0.0 or a fall cancels it."""
+
+    buffer_schema = "t long, seq long, v double"
+    output_columns = ["sensor_id", "alert_us"]
+
+    def __init__(self, hold_us: int, zero_resets: bool = True):
+        self.hold_us = hold_us
+        self.zero_resets = zero_resets
+
+    def initial(self) -> dict:
+        return {"prev": None, "pending": None}
+
+    def rows(self, pdf):
+        return list(zip(pdf["t"].tolist(), pdf["seq"].tolist(), pdf["v"].tolist()))
+
+    def ident(self, row):
+        return row[1]
+
+    def advance(self, key, state, until):
+        p = state["pending"]
+        if p is not None and p < until:
+            state["pending"] = None
+            return [(key, p)]
+        return []
+
+    def step(self, key, state, row):
+        t, _, v = row
+        prev = state["prev"]
+        if prev is None or (self.zero_resets and prev == 0.0) or v < prev:
+            state["pending"] = None
+        elif v > prev and state["pending"] is None:
+            state["pending"] = t + self.hold_us
+        state["prev"] = v
+        return []
+
+    def deadline(self, state):
+        return state["pending"]
+
+
+class PeriodicFold:
+    """Periodic cumulative counts: a row with no pending timer sets one at
+    ``t + period``; a firing reports the key's rows so far."""
+
+    buffer_schema = "t long, seq long"
+    output_columns = ["sensor_id", "fire_us", "readings"]
+
+    def __init__(self, period_us: int):
+        self.period_us = period_us
+
+    def initial(self) -> dict:
+        return {"count": 0, "pending": None}
+
+    def rows(self, pdf):
+        return list(zip(pdf["t"].tolist(), pdf["seq"].tolist()))
+
+    def ident(self, row):
+        return row[1]
+
+    def advance(self, key, state, until):
+        p = state["pending"]
+        if p is not None and p < until:
+            state["pending"] = None
+            return [(key, p, state["count"])]
+        return []
+
+    def step(self, key, state, row):
+        state["count"] += 1
+        if state["pending"] is None:
+            state["pending"] = row[0] + self.period_us
+        return []
+
+    def deadline(self, state):
+        return state["pending"]
+
+
+class GateFold:
+    """Switch gate: opens (priority 0) and shuts (2) set the state, data rows
+    (1) pass while it is open; at equal times opens, then data, then shuts.
+
+    A data row's temperature travels as ``v`` plus ``vk`` (0 value, 1 null,
+    2 NaN), because NaN does not survive Spark's pandas bridge.
+    """
+
+    buffer_schema = "t long, prio int, id long, v double, vk int"
+    output_columns = ["sensor_id", "seq", "t", "v", "vk"]
+
+    def initial(self) -> dict:
+        return {"open": False}
+
+    def rows(self, pdf):
+        return list(zip(pdf["t"].tolist(), pdf["prio"].tolist(), pdf["id"].tolist(),
+                        pdf["v"].tolist(), pdf["vk"].tolist()))
+
+    def ident(self, row):
+        return (row[1], row[2])
+
+    def advance(self, key, state, until):
+        return []
+
+    def step(self, key, state, row):
+        t, prio, ident, v, vk = row
+        if prio == 0:
+            state["open"] = True
+        elif prio == 2:
+            state["open"] = False
+        elif state["open"]:
+            return [(key, ident, t, v, vk)]
+        return []
+
+    def deadline(self, state):
+        return None
