@@ -101,3 +101,19 @@ def test_map_with_setup_runs_setup_and_teardown_once_per_task(spark, sf001):
     for f in files:
         with open(os.path.join(marks, f)) as fh:
             assert fh.read() == "x"
+
+
+def test_last_state_merge_is_incremental_and_idempotent(spark, odd):
+    from tidemark.operators.keyed_table import merge_last_state, read_last_state
+    from tidemark.plans.windows import valid_readings
+
+    table = tempfile.mkdtemp(prefix="last-state-")
+    readings = valid_readings(spark, odd).select("seq", "sensor_id", "ts", "temperature")
+    late_first = readings.where(F.col("seq") % 3 == 0)
+    rest = readings.where(F.col("seq") % 3 != 0)
+    merge_last_state(spark, late_first, table)
+    merge_last_state(spark, rest, table)
+    merge_last_state(spark, rest, table)  # a replayed batch changes nothing
+    got = sorted(tuple(r) for r in read_last_state(spark, table).collect())
+    want = sorted(tuple(r) for r in rolling.sensor_last_state(spark, odd).collect())
+    assert got == want

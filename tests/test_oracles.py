@@ -18,6 +18,7 @@ CASES = [
     ("key_lines_rejects", ingest.key_lines_rejects, ingest.KEY_LINES_REJECTS_SQL),
     ("word_lines_tokens", ingest.word_lines_tokens, ingest.WORD_LINES_TOKENS_SQL),
     ("switch_commands_ingest", ingest.switch_commands_ingest, ingest.SWITCH_COMMANDS_INGEST_SQL),
+    ("switch_commands_rejects", ingest.switch_commands_rejects, ingest.SWITCH_COMMANDS_REJECTS_SQL),
     ("user_actions_union", routing.user_actions_union, routing.USER_ACTIONS_UNION_SQL),
     ("reading_ids", routing.reading_ids, routing.READING_IDS_SQL),
     ("readings_of_sensor", routing.readings_of_sensor, routing.READINGS_OF_SENSOR_SQL),

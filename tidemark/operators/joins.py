@@ -12,6 +12,8 @@ Spark's adaptive skew-join handling splits any bucket that is still too big.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,8 +32,11 @@ def _bucketed_sides(left, right, left_ts, right_ts, lower_us, upper_us):
 
 
 def _range_condition(left_ts, right_ts, lower_us, upper_us):
-    lt, rt = micros(left_ts), micros(right_ts)
-    return (rt >= lt + F.lit(lower_us)) & (rt <= lt + F.lit(upper_us))
+    # Written on the timestamps themselves, so a streaming join can derive
+    # from it how long each side's rows must be kept.
+    lo = F.lit(dt.timedelta(microseconds=lower_us))
+    hi = F.lit(dt.timedelta(microseconds=upper_us))
+    return (right_ts >= left_ts + lo) & (right_ts <= left_ts + hi)
 
 
 def interval_join(

@@ -124,6 +124,8 @@ def switch_commands_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def switch_commands_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined switch commands with the first reason that applies:
+    ``null_sensor_id``, ``null_ts``, ``null_duration`` or ``nonpositive_duration``."""
     _, rejects = split_commands(read_deliveries(spark, data_dir, "switch_commands"))
     return rejects
 
@@ -172,7 +174,7 @@ SOURCE_UNITS = {"feed_s": "seconds", "feed_ms": "ms"}
 
 def key_events(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
     """Parsed events of one feed (``feed_s`` or ``feed_ms``)."""
-    lines = read_deliveries(spark, data_dir, "key_lines").where(F.col("source") == source)
+    lines = read_deliveries(spark, data_dir, "key_lines", where=F.col("source") == source)
     events, _ = parse_key_lines(lines, SOURCE_UNITS[source])
     return events
 
@@ -297,3 +299,13 @@ a AS (SELECT line_id,
       FROM s)
 SELECT line_id, CAST(generate_subscripts(toks, 1) - 1 AS INTEGER) AS pos, unnest(toks) AS token FROM a
 """
+
+SWITCH_COMMANDS_REJECTS_SQL = r"""
+SELECT cmd_id, sensor_id, ts, duration_ms, arrival_ts,
+       CASE WHEN sensor_id IS NULL THEN 'null_sensor_id'
+            WHEN ts IS NULL THEN 'null_ts'
+            WHEN duration_ms IS NULL THEN 'null_duration'
+            ELSE 'nonpositive_duration' END AS reason
+FROM (SELECT DISTINCT * FROM switch_commands)
+WHERE sensor_id IS NULL OR ts IS NULL OR duration_ms IS NULL OR duration_ms <= 0
+"""

@@ -17,9 +17,8 @@ BROWSE_AFTER = "500 seconds"
 
 
 def _actions(spark: SparkSession, data_dir: str, table: str, prefix: str) -> DataFrame:
-    rows = read_deliveries(spark, data_dir, table).where(
-        F.col("user_id").isNotNull() & F.col("ts").isNotNull()
-    )
+    rows = read_deliveries(spark, data_dir, table, ["event_id", "user_id", "ts"],
+                           F.col("user_id").isNotNull() & F.col("ts").isNotNull())
     return rows.select(
         F.col("event_id").alias(f"{prefix}_event_id"),
         F.col("user_id").alias(f"{prefix}_user_id"),

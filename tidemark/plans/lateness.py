@@ -198,8 +198,8 @@ def window_close_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _reading_marks(spark: SparkSession, data_dir: str, delay: str) -> DataFrame:
-    readings = read_deliveries(spark, data_dir, "sensor_readings").where(F.col("ts").isNotNull())
-    readings = readings.select("seq", "sensor_id", "ts", "arrival_ts")
+    readings = read_deliveries(spark, data_dir, "sensor_readings", ["seq", "sensor_id", "ts", "arrival_ts"],
+                               F.col("ts").isNotNull())
     return with_watermark(readings, "ts", ["arrival_ts", "seq"], delay)
 
 

@@ -23,17 +23,13 @@ def user_actions_union(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reading_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct reading projected to its sensor id."""
-    return read_deliveries(spark, data_dir, "sensor_readings").select("seq", "sensor_id")
+    return read_deliveries(spark, data_dir, "sensor_readings", ["seq", "sensor_id"])
 
 
 def readings_of_sensor(spark: SparkSession, data_dir: str, sensor: str = "sensor_1") -> DataFrame:
-    """Distinct readings of one sensor (exact id match).
-
-    Copies share their sensor id, so the filter runs before the de-duplication
-    and is pushed into the Parquet scan.
-    """
-    readings = read_table(spark, data_dir, "sensor_readings").where(F.col("sensor_id") == sensor)
-    return readings.dropDuplicates(["seq"]).select(*READING_COLUMNS)
+    """Distinct readings of one sensor (exact id match); the filter is pushed
+    into the Parquet scan."""
+    return read_deliveries(spark, data_dir, "sensor_readings", READING_COLUMNS, F.col("sensor_id") == sensor)
 
 
 def flat_map_filter_sensor(spark: SparkSession, data_dir: str, sensor: str = "sensor_1") -> DataFrame:
@@ -68,7 +64,7 @@ def freezing_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flat_map_repeat_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """'zen' once and 'vel' twice per occurrence; other tokens give nothing."""
-    tokens = line_tokens(read_deliveries(spark, data_dir, "word_lines"))
+    tokens = line_tokens(read_deliveries(spark, data_dir, "word_lines", ["line_id", "line"]))
     return repeat_rows(tokens, "token", {"zen": 1, "vel": 2}).select("line_id", "pos", "token", "copy")
 
 
@@ -118,7 +114,7 @@ def map_lines_with_setup(lines: DataFrame, setup=_task_label, teardown=_release)
 
 def map_with_setup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct text line with the label of the task that mapped it."""
-    return map_lines_with_setup(read_deliveries(spark, data_dir, "word_lines"))
+    return map_lines_with_setup(read_deliveries(spark, data_dir, "word_lines", ["line_id", "line"]))
 
 
 # --------------------------------------------------------------------------

@@ -15,17 +15,20 @@ def epoch():
     return F.timestamp_micros(F.lit(0))
 
 
-def keyed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+READING_FIELDS = ["seq", "sensor_id", "ts", "temperature"]
+
+
+def keyed_readings(spark: SparkSession, data_dir: str, columns: list[str] = READING_FIELDS) -> DataFrame:
     """Distinct readings with a sensor id and an event time."""
-    readings = read_deliveries(spark, data_dir, "sensor_readings")
-    return readings.where(F.col("sensor_id").isNotNull() & F.col("ts").isNotNull())
+    return read_deliveries(spark, data_dir, "sensor_readings", columns,
+                           F.col("sensor_id").isNotNull() & F.col("ts").isNotNull())
 
 
-def valid_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def valid_readings(spark: SparkSession, data_dir: str, columns: list[str] = READING_FIELDS) -> DataFrame:
     """Distinct readings with sensor id, time and a real (non-NaN) temperature."""
-    return keyed_readings(spark, data_dir).where(
-        F.col("temperature").isNotNull() & ~F.isnan("temperature")
-    )
+    valid = (F.col("sensor_id").isNotNull() & F.col("ts").isNotNull()
+             & F.col("temperature").isNotNull() & ~F.isnan("temperature"))
+    return read_deliveries(spark, data_dir, "sensor_readings", columns, valid)
 
 
 def window_min_10s(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +109,8 @@ def daily_sensor_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrival_window_count_5s(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor and 5 s window of arrival time: readings and their mean."""
-    readings = read_deliveries(spark, data_dir, "sensor_readings").where(F.col("sensor_id").isNotNull())
+    readings = read_deliveries(spark, data_dir, "sensor_readings", ["seq", "sensor_id", "temperature", "arrival_ts"],
+                               F.col("sensor_id").isNotNull())
     out = tumbling_aggregate(
         readings, ["sensor_id"], "arrival_ts", "5 seconds",
         [F.count(F.lit(1)).alias("readings"), F.avg("temperature").alias("avg_temperature")],

@@ -14,7 +14,7 @@ from tidemark.sources.tables import read_deliveries, read_table
 
 def space_words(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Words of each distinct line split at single spaces: ``line_id, pos, word``."""
-    lines = read_deliveries(spark, data_dir, "word_lines")
+    lines = read_deliveries(spark, data_dir, "word_lines", ["line_id", "line", *keep])
     return line_tokens(lines, SPACE, keep).withColumnRenamed("token", "word")
 
 

@@ -8,7 +8,7 @@ selects two columns reads two columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 # Declared schema of each raw table, as Spark DDL.
 SCHEMAS: dict[str, str] = {
@@ -62,13 +62,34 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def distinct_deliveries(df: DataFrame, id_col: str) -> DataFrame:
     """Keep one row per delivery id.
 
-    Redelivered rows are whole-row copies, so which copy survives does not
-    matter.  The aggregate behind ``dropDuplicates`` combines map-side, so a
-    single id delivered very many times collapses before the shuffle.
+    Redelivered rows are whole-row copies, so every projection of two copies
+    is identical too and a plain ``distinct`` over the projected columns
+    (which include the id) keeps exactly one row per delivery.  It plans as a
+    hash aggregate that combines map-side, so an id delivered very many times
+    collapses before the shuffle, and it lets filters and column pruning
+    reach the Parquet scan, which a first-value aggregate would block.
     """
-    return df.dropDuplicates([id_col])
+    if id_col not in df.columns:
+        raise ValueError(f"the delivery id {id_col!r} must be kept to tell deliveries apart")
+    return df.distinct()
 
 
-def read_deliveries(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a delivery-logged table and keep one row per delivery id."""
-    return distinct_deliveries(read_table(spark, data_dir, name), DELIVERY_ID[name])
+def read_deliveries(
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    columns: list[str] | None = None,
+    where: Column | None = None,
+) -> DataFrame:
+    """Read a delivery-logged table and keep one row per delivery id.
+
+    ``columns`` (the id is always added) and ``where`` are applied before the
+    de-duplication; both are safe there because copies agree on every column.
+    """
+    df = read_table(spark, data_dir, name)
+    id_col = DELIVERY_ID[name]
+    if where is not None:
+        df = df.where(where)
+    if columns is not None:
+        df = df.select(*([id_col] + [c for c in columns if c != id_col]))
+    return distinct_deliveries(df, id_col)
