@@ -6,10 +6,10 @@ with time t is emitted".  The end of the input fires every pending timer.
 
 Follow-ups merge by ``(key, time)`` and need only a distinct.  Rising alerts
 and periodic counts chain their deadlines (each one depends on where the last
-one fell), so they are folds over each key's rows in time order.  The fold
-runs in ``mapInPandas`` over hash-partitioned, sorted data: a task streams its
-keys batch by batch and keeps only one small state per key, so memory stays
-bounded however many rows a key has.
+one fell), so they are folds in time order.  The chains restart at points
+that a prefix scan can find (cancelling rows, gaps longer than the deadline
+step), so each key is cut into independent segments which fold in parallel in
+``mapInPandas``, streaming sorted batches with one small state at a time.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.timecols import micros, plus, to_micros
+from tidemark.operators.scan import Running, keyed_scan
 
 
 def followups(df: DataFrame, key: str, ts: str, delay: int | str, out: str = "fire_ts") -> DataFrame:
@@ -29,49 +30,93 @@ def followups(df: DataFrame, key: str, ts: str, delay: int | str, out: str = "fi
     return df.where(F.col(ts).isNotNull()).select(F.col(key), plus(ts, delay).alias(out)).distinct()
 
 
-def _sorted_by_key(df: DataFrame, key: str, ts: str, tiebreak: str, extra: list[str]) -> DataFrame:
-    cols = [F.col(key).alias("_k"), micros(ts).alias("_t"), F.col(tiebreak).alias("_o")]
-    cols += [F.col(c).alias(f"_x{i}") for i, c in enumerate(extra)]
-    return (
-        df.select(*cols)
-        .repartition("_k")
-        .sortWithinPartitions("_k", "_t", "_o")
-    )
+def _segments(df: DataFrame, key: str, ts: str, tiebreak: str, value: str | None, gap_us: int,
+              zero_resets: bool) -> DataFrame:
+    """Cut each key's rows, in order ``(ts, tiebreak)``, into segments whose
+    deadline chains are independent, and number them per key.
 
+    A segment starts at a key's first row, after a gap longer than
+    ``gap_us`` (every deadline armed before it has fired by then) and, when
+    ``value`` is given, at every cancelling row: a fall, or a previous value
+    of exactly 0.0 under ``zero_resets``.  Both passes are distributed
+    prefix scans, so a hot key is cut and numbered by many tasks.
+    """
+    cols = [F.col(key).alias("_k"), F.col(ts).alias("_ts"), F.col(tiebreak).alias("_o")]
+    specs = [Running("_pt", "prev", "_ts"), Running("_n0", "count", inclusive=False)]
+    if value is not None:
+        cols.append(F.col(value).alias("_v"))
+        specs.append(Running("_pv", "prev", "_v"))
+    base = df.select(*cols)
+    marked = keyed_scan(base, ["_k"], ["_ts", "_o"], specs, name="chain-prev")
+    gap = F.col("_pt").isNull() | (micros("_ts") - micros("_pt") > F.lit(gap_us))
+    if value is not None:
+        zero = (F.col("_pv") == 0.0) if zero_resets else F.lit(False)
+        reset = F.col("_pv").isNull() | zero | (F.col("_v") < F.col("_pv"))
+        rise = ~reset & (F.col("_v") > F.col("_pv"))
+    else:
+        reset, rise = F.lit(False), F.lit(True)
+    marked = marked.withColumns({
+        "_reset": F.coalesce(reset, F.lit(False)),
+        "_rise": F.coalesce(rise, F.lit(False)),
+        "_start": (gap | F.coalesce(reset, F.lit(False))).cast("long"),
+    })
+    return keyed_scan(marked, ["_k"], ["_ts", "_o"], [Running("_seg", "sum", "_start")], name="chain-segments")
+
+
+def _chain_fold(step_us: int):
+    """Greedy deadline chain over each segment's arming rows (sorted): the
+    first arms ``t + step``; the next one after that deadline arms again.
+    Emits every deadline with the number of rows up to it and whether it is
+    the segment's last."""
 
-def _rising_fold(hold_us: int, zero_resets: bool):
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cur = None      # current key
-        prev = None     # previous kept value of the current key
-        pending = None  # pending deadline (epoch micros) of the current key
+        cur = None
+        pending = None
+        count = 0
+        out = {"_k": [], "_seg": [], "_d": [], "_n": [], "_last": []}
+
+        def emit(k, seg, d, n, last):
+            out["_k"].append(k)
+            out["_seg"].append(seg)
+            out["_d"].append(d)
+            out["_n"].append(n)
+            out["_last"].append(last)
+
         for pdf in batches:
-            out_k, out_t = [], []
-            keys = pdf["_k"].tolist()
-            times = pdf["_t"].tolist()
-            values = pdf["_x0"].tolist()
-            for k, t, v in zip(keys, times, values):
-                if k != cur:
+            rows = zip(pdf["_k"].tolist(), pdf["_seg"].tolist(), pdf["_t"].tolist(),
+                       pdf["_arm"].tolist(), pdf["_n0"].tolist())
+            for k, seg, t, arm, n0 in rows:
+                if (k, seg) != cur:
                     if pending is not None:
-                        out_k.append(cur)
-                        out_t.append(pending)
-                    cur, prev, pending = k, None, None
+                        emit(cur[0], cur[1], pending, count, True)
+                    cur, pending, count = (k, seg), None, n0
                 if pending is not None and pending < t:
-                    out_k.append(k)
-                    out_t.append(pending)
-                    pending = None
-                if prev is None or (zero_resets and prev == 0.0) or v < prev:
+                    emit(k, seg, pending, count, False)
                     pending = None
-                elif v > prev and pending is None:
-                    pending = t + hold_us
-                prev = v
-            if out_k:
-                yield pd.DataFrame({"_k": out_k, "_fire": out_t})
+                count += 1
+                if arm and pending is None:
+                    pending = t + step_us
+            if out["_k"]:
+                yield pd.DataFrame(out)
+                out = {f: [] for f in out}
         if pending is not None:
-            yield pd.DataFrame({"_k": [cur], "_fire": [pending]})
+            emit(cur[0], cur[1], pending, count, True)
+            yield pd.DataFrame(out)
 
     return fold
 
 
+def _fold_segments(segmented: DataFrame, step_us: int, only_arming: bool) -> DataFrame:
+    rows = segmented
+    if only_arming:
+        rows = rows.where(F.col("_rise"))
+    rows = rows.select("_k", "_seg", micros("_ts").alias("_t"), F.col("_rise").alias("_arm"), "_n0", "_o")
+    ordered = rows.repartition("_k", "_seg").sortWithinPartitions("_k", "_seg", "_t", "_o")
+    return ordered.drop("_o").mapInPandas(
+        _chain_fold(step_us), "_k string, _seg long, _d long, _n long, _last boolean"
+    )
+
+
 def rising_alerts(
     df: DataFrame,
     key: str,
@@ -92,40 +137,21 @@ def rising_alerts(
     deadline fires unless a row at or before it cancels it, and deadlines
     pending at the end fire.  Rows must have non-null key, time and value and
     no NaN.  Returns ``key, out``.
-    """
-    prepared = _sorted_by_key(df, key, ts, tiebreak, [value])
-    fired = prepared.mapInPandas(_rising_fold(to_micros(hold), zero_resets), "_k string, _fire long")
-    return fired.select(F.col("_k").alias(key), F.timestamp_micros("_fire").alias(out))
-
 
-def _periodic_fold(period_us: int):
-    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cur = None
-        count = 0
-        pending = None
-        for pdf in batches:
-            out_k, out_t, out_n = [], [], []
-            for k, t in zip(pdf["_k"].tolist(), pdf["_t"].tolist()):
-                if k != cur:
-                    if pending is not None:
-                        out_k.append(cur)
-                        out_t.append(pending)
-                        out_n.append(count)
-                    cur, count, pending = k, 0, None
-                if pending is not None and pending < t:
-                    out_k.append(k)
-                    out_t.append(pending)
-                    out_n.append(count)
-                    pending = None
-                count += 1
-                if pending is None:
-                    pending = t + period_us
-            if out_k:
-                yield pd.DataFrame({"_k": out_k, "_fire": out_t, "_n": out_n})
-        if pending is not None:
-            yield pd.DataFrame({"_k": [cur], "_fire": [pending], "_n": [count]})
-
-    return fold
+    Cancelling rows and gaps longer than ``hold`` cut each key into
+    independent segments; inside one, no row cancels, so every deadline of
+    its chain fires except perhaps the last, which the next segment's first
+    row cancels when it is a cancelling row at or before it.
+    """
+    hold_us = to_micros(hold)
+    segmented = _segments(df, key, ts, tiebreak, value, hold_us, zero_resets)
+    fired = _fold_segments(segmented, hold_us, only_arming=True)
+    heads = segmented.where(F.col("_start") == 1).select(
+        "_k", (F.col("_seg") - 1).alias("_seg"), micros("_ts").alias("_next_t"), F.col("_reset").alias("_next_reset")
+    )
+    resolved = fired.join(heads, ["_k", "_seg"], "left")
+    cancelled = F.col("_last") & F.coalesce(F.col("_next_reset") & (F.col("_next_t") <= F.col("_d")), F.lit(False))
+    return resolved.where(~cancelled).select(F.col("_k").alias(key), F.timestamp_micros("_d").alias(out))
 
 
 def periodic_counts(
@@ -142,9 +168,14 @@ def periodic_counts(
     firing reports how many rows the key has had with time up to the firing
     (never reset).  Rows at the firing time count before it fires; timers
     pending at the end fire.  Returns ``key, out_ts, out_count``.
+
+    Gaps longer than ``period`` cut each key into independent segments (every
+    timer has fired across such a gap); the count before a segment comes from
+    the same prefix scan, so segments fold in parallel.
     """
-    prepared = _sorted_by_key(df, key, ts, tiebreak, [])
-    fired = prepared.mapInPandas(_periodic_fold(to_micros(period)), "_k string, _fire long, _n long")
+    period_us = to_micros(period)
+    segmented = _segments(df, key, ts, tiebreak, None, period_us, False)
+    fired = _fold_segments(segmented, period_us, only_arming=False)
     return fired.select(
-        F.col("_k").alias(key), F.timestamp_micros("_fire").alias(out_ts), F.col("_n").alias(out_count)
+        F.col("_k").alias(key), F.timestamp_micros("_d").alias(out_ts), F.col("_n").alias(out_count)
     )
