@@ -232,3 +232,31 @@ def test_gate_intervals(spark):
     out = gate_intervals(cmds, key="sensor_id", cmd_id="cmd_id", cmd_ts="ts", cmd_close_ts="close_ts")
     got = sorted((r.sensor_id, ms_of(r.open_ts), ms_of(r.close_ts)) for r in out.collect())
     assert got == [("s2", 1000, 11000), ("s3", 1000, 6000)]
+
+
+def test_from_rows_keeps_order(spark):
+    from tidemark.sources.literal import from_rows
+
+    df = from_rows(spark, [("b", 2), ("a", 1)], "k string, v int")
+    assert [tuple(r) for r in df.orderBy("seq").collect()] == [(0, "b", 2), (1, "a", 1)]
+
+
+def test_text_lines_and_one_output_flat_map(spark, tmp_path):
+    from tidemark.operators.routing import flat_map_one
+    from tidemark.sources.literal import text_lines
+
+    (tmp_path / "a.txt").write_text("x y\nz\n")
+    lines = text_lines(spark, str(tmp_path))
+    assert sorted(r.line for r in lines.collect()) == ["x y", "z"]
+    assert sorted(r.first for r in flat_map_one(lines, F.split("line", " ")[0], "first").collect()) == ["x", "z"]
+
+
+def test_custom_mergeable_aggregate(spark):
+    from tidemark.operators.windows import custom_aggregate
+
+    rows = [("s", at_ms(ms), v) for ms, v in [(1000, 5.0), (2000, 3.0), (6000, 4.0)]]
+    df = spark.createDataFrame(rows, "sensor_id string, ts timestamp, temperature double")
+    out = custom_aggregate(df, ["sensor_id"], "ts", "5 seconds",
+                           {"total": F.sum("temperature"), "n": F.count("temperature")},
+                           lambda acc: acc["total"] / acc["n"], out="avg")
+    assert sorted((ms_of(r.window_start), r.avg) for r in out.collect()) == [(0, 4.0), (5000, 4.0)]

@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.timecols import floor_to, micros, to_micros
+from tidemark.functions.timecols import micros, to_micros
 from tidemark.operators.windows import tumble
 
 
@@ -110,5 +110,3 @@ def window_join(
     cond = (l2[left_key] == r2[right_key]) & (l2[window_col] == r2["_rwin"])
     return l2.join(r2, cond, "inner").drop("_rwin")
 
-
-__all__ = ["interval_join", "interval_semi_join", "window_join", "floor_to"]

@@ -38,6 +38,15 @@ def flat_map_keep(df: DataFrame, predicate: Callable[[Column], Column]) -> DataF
     return df.select(F.inline(F.filter(F.array(row), predicate)))
 
 
+def flat_map_one(df: DataFrame, column: Column, name: str) -> DataFrame:
+    """Flat map emitting exactly one value per row: ``explode(array(value))``.
+
+    Equal to a projection; the flat-map form for callers that build outputs
+    as arrays.
+    """
+    return df.select(F.explode(F.array(column)).alias(name))
+
+
 def repeat_rows(df: DataFrame, value: str, copies: Mapping[str, int], copy_col: str = "copy") -> DataFrame:
     """Emit each row ``copies[row[value]]`` times (values not listed: none).
 

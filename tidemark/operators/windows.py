@@ -46,6 +46,28 @@ def tumbling_aggregate(
     return out.withColumn("window_end", plus("window_start", size))
 
 
+def custom_aggregate(
+    df: DataFrame,
+    keys: Sequence[str],
+    ts: str,
+    size: int | str,
+    accumulators: dict[str, Column],
+    finish: Callable[[dict[str, Column]], Column],
+    out: str = "result",
+) -> DataFrame:
+    """A user-defined mergeable window aggregate.
+
+    ``accumulators`` names built-in aggregate expressions (for a mean: a sum
+    and a count); Spark computes them partially on each task and merges the
+    partial results, which is the create/add/merge part of an aggregate
+    function.  ``finish`` maps the merged accumulators to the result.
+    """
+    aggs = [expr.alias(name) for name, expr in accumulators.items()]
+    grouped = tumbling_aggregate(df, keys, ts, size, aggs)
+    acc = {name: F.col(name) for name in accumulators}
+    return grouped.select(*keys, "window_start", "window_end", finish(acc).alias(out))
+
+
 def mean_of(col: str) -> Column:
     """Mean of the non-null values: null if none, NaN if any is NaN.
 

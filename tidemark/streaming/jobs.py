@@ -29,6 +29,7 @@ from tidemark.functions.timecols import to_micros
 from tidemark.operators.joins import interval_join
 from tidemark.plans.ingest import READING_COLUMNS, parse_key_lines, split_readings
 from tidemark.plans.routing import freezing_outputs
+from tidemark.sources.sinks import start_outputs
 from tidemark.sources.tables import SCHEMAS
 from tidemark.streaming.ordered import GateFold, OrderedFoldProcessor, PeriodicFold, RisingFold
 
@@ -148,17 +149,11 @@ def start_freezing_alarms(
     """All readings to the main output and alarms below freezing to a side
     output, both written from the same micro-batch."""
     readings = distinct_arrivals(folder_stream(spark, readings_dir, "sensor_readings", max_files_per_trigger), "seq")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            main, alarms = freezing_outputs(batch.select(*READING_COLUMNS))
-            main.write.mode("overwrite").parquet(f"{main_path}/batch_id={batch_id}")
-            alarms.write.mode("overwrite").parquet(f"{alarms_path}/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
-
-    return _writer(readings, checkpoint, trigger).foreachBatch(write).start()
+    outputs = {
+        main_path: lambda batch: freezing_outputs(batch.select(*READING_COLUMNS))[0],
+        alarms_path: lambda batch: freezing_outputs(batch.select(*READING_COLUMNS))[1],
+    }
+    return start_outputs(readings, outputs, checkpoint, trigger)
 
 
 # --------------------------------------------------------------------------
