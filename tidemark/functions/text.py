@@ -1,6 +1,6 @@
 """Tokenizing and number parsing as column expressions (all JVM-side).
 
-Token rules follow the classic Java ``String.split`` contract that the jobs'
+Token rules follow the classic Java ``String.split`` behaviour that the jobs'
 word counts are defined by: every single separator character ends a token, so
 two separators in a row make an empty token and a leading separator makes an
 empty first token; trailing empty tokens are dropped; a non-empty line made

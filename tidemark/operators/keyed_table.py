@@ -9,11 +9,11 @@
 3. that delta is joined with the current snapshot on ``sensor_id``: a late
    reading with an older time never replaces a newer one, counts add up.
 
-Every merge writes version ``n + 1`` (the new snapshot and the seqs it
-absorbed) into its own folder and only then records ``n + 1`` as current, by
-an atomic rename of a small marker file.  Readers and later merges only look
-at versions up to the current one, so a merge that fails half-way leaves the
-table as it was.
+Every merge writes its version (the new snapshot and the seqs it absorbed)
+into a new folder and only then appends that folder to the list of committed
+versions, by an atomic rename of a small marker file.  Readers and later
+merges only look at committed versions, so a merge that fails half-way
+leaves the table as it was, and nothing is ever overwritten.
 """
 
 from __future__ import annotations
@@ -31,35 +31,40 @@ def _local(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
 
-def current_version(table_path: str) -> int:
+def _versions(table_path: str) -> list[str]:
+    """Committed version folders, oldest first (one line each in the marker)."""
     marker = os.path.join(_local(table_path), _CURRENT)
     if not os.path.exists(marker):
-        return 0
+        return []
     with open(marker) as fh:
-        return int(fh.read().strip())
+        return [line.strip() for line in fh if line.strip()]
+
+
+def current_version(table_path: str) -> int:
+    return len(_versions(table_path))
 
 
-def _publish(table_path: str, version: int) -> None:
+def _publish(table_path: str, versions: list[str]) -> None:
     root = _local(table_path)
     tmp = os.path.join(root, f".{_CURRENT}-{uuid.uuid4().hex}")
     with open(tmp, "w") as fh:
-        fh.write(str(version))
+        fh.write("\n".join(versions) + "\n")
     os.replace(tmp, os.path.join(root, _CURRENT))
 
 
 def read_last_state(spark: SparkSession, table_path: str) -> DataFrame | None:
     """The current snapshot, or None before the first merge."""
-    v = current_version(table_path)
-    if v == 0:
+    versions = _versions(table_path)
+    if not versions:
         return None
-    return spark.read.parquet(f"{table_path}/state/v={v}")
+    return spark.read.parquet(f"{table_path}/{versions[-1]}/state")
 
 
-def _merged_seqs(spark: SparkSession, table_path: str, upto: int) -> DataFrame | None:
-    if upto == 0:
+def _merged_seqs(spark: SparkSession, table_path: str) -> DataFrame | None:
+    versions = _versions(table_path)
+    if not versions:
         return None
-    paths = [f"{table_path}/seqs/v={i}" for i in range(1, upto + 1)]
-    return spark.read.schema("seq BIGINT").parquet(*paths)
+    return spark.read.schema("seq BIGINT").parquet(*[f"{table_path}/{v}/seqs" for v in versions])
 
 
 def merge_last_state(spark: SparkSession, readings: DataFrame, table_path: str) -> int:
@@ -68,9 +73,9 @@ def merge_last_state(spark: SparkSession, readings: DataFrame, table_path: str)
     version.  The table folder must be on a file system shared by all
     executors."""
     os.makedirs(_local(table_path), exist_ok=True)
-    v = current_version(table_path)
+    versions = _versions(table_path)
     batch = readings.select("seq", "sensor_id", "ts", "temperature").dropDuplicates(["seq"])
-    seen = _merged_seqs(spark, table_path, v)
+    seen = _merged_seqs(spark, table_path)
     fresh = batch if seen is None else batch.join(seen, "seq", "left_anti")
     fresh = fresh.cache()
     try:
@@ -92,10 +97,10 @@ def merge_last_state(spark: SparkSession, readings: DataFrame, table_path: str)
                 best["temperature"].alias("last_temperature"),
                 (F.coalesce(F.col("readings"), F.lit(0)) + F.coalesce(F.col("_n"), F.lit(0))).alias("readings"),
             )
-        nxt = v + 1
-        merged.write.mode("overwrite").parquet(f"{table_path}/state/v={nxt}")
-        fresh.select("seq").write.mode("overwrite").parquet(f"{table_path}/seqs/v={nxt}")
+        folder = f"v{len(versions) + 1:08d}-{uuid.uuid4().hex}"
+        merged.write.mode("errorifexists").parquet(f"{table_path}/{folder}/state")
+        fresh.select("seq").write.mode("errorifexists").parquet(f"{table_path}/{folder}/seqs")
     finally:
         fresh.unpersist()
-    _publish(table_path, nxt)
-    return nxt
+    _publish(table_path, versions + [folder])
+    return len(versions) + 1

@@ -47,7 +47,7 @@ def periodic_cumulative_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating the same results over the raw tables
+# The same results stated in SQL (DuckDB) over the raw tables, for tests
 # --------------------------------------------------------------------------
 
 EVENT_TIME_FOLLOWUP_SQL = KEY_LINES_PARSED_CTE + r"""

@@ -2,7 +2,7 @@
 
 Each job has a *clean* output and a *rejects* output with the reason a row was
 refused; every distinct delivery lands in exactly one of them.  The writers
-are rerun-safe: they replace what a previous run of the same input wrote.
+are rerun-safe: they append only deliveries the table does not hold yet.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.text import ASCII_WHITESPACE, fields, split_tokens, whole_number
 from tidemark.functions.timecols import to_micros, utc_date
+from tidemark.sources.batches import path_exists
 from tidemark.sources.tables import read_deliveries
 
 # --------------------------------------------------------------------------
@@ -53,25 +54,33 @@ def readings_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejects
 
 
-def write_readings(clean: DataFrame, path: str) -> None:
-    """Write clean readings partitioned by ``event_date``.
+def append_new(df: DataFrame, path: str, id_col: str, partition_by: list[str] | None = None) -> None:
+    """Append the rows of ``df`` whose ``id_col`` is not yet in the table at
+    ``path`` (creating it on first use).
 
-    Dynamic partition overwrite replaces exactly the dates present in this
-    run, so rerunning on the same input leaves the same rows and no ``seq``
-    twice.  Spark's commit protocol publishes files only at job commit, so a
-    stopped run leaves nothing half-written that readers would see.
+    Rerunning on the same input therefore appends nothing, and nothing is
+    ever deleted.  Spark's commit protocol publishes a job's files only when
+    the job commits, so a run stopped half-way leaves nothing that readers
+    see, and the next run appends what is missing.
     """
-    (
-        clean.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("event_date")
-        .parquet(path)
-    )
+    spark = df.sparkSession
+    existing = spark.read.parquet(path).select(id_col) if path_exists(spark, path) else None
+    fresh = df if existing is None else df.join(existing, id_col, "left_anti")
+    writer = fresh.write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+
+
+def write_readings(clean: DataFrame, path: str) -> None:
+    """Add clean readings to a table partitioned by ``event_date``; readings
+    whose ``seq`` is already there are skipped, so reruns are exact."""
+    append_new(clean, path, "seq", ["event_date"])
 
 
 def write_rejects(rejects: DataFrame, path: str) -> None:
-    """Write a quarantine table, replacing the previous run's."""
-    rejects.write.mode("overwrite").parquet(path)
+    """Add quarantined readings to the quarantine table, skipping known ``seq``."""
+    append_new(rejects, path, "seq")
 
 
 def run_readings_ingest(spark: SparkSession, data_dir: str, clean_path: str, rejects_path: str) -> None:
@@ -216,7 +225,7 @@ def word_lines_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating the same results over the raw tables
+# The same results stated in SQL (DuckDB) over the raw tables, for tests
 # --------------------------------------------------------------------------
 
 READINGS_INGEST_SQL = r"""

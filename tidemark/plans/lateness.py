@@ -223,7 +223,7 @@ def readings_lateness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating the same results over the raw tables
+# The same results stated in SQL (DuckDB) over the raw tables, for tests
 # --------------------------------------------------------------------------
 
 # Events of the seconds feed (ev_s) and of the milliseconds feed (ev_ms), with

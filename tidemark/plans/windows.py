@@ -143,7 +143,7 @@ def events_daily_sensor_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating the same results over the raw tables
+# The same results stated in SQL (DuckDB) over the raw tables, for tests
 # --------------------------------------------------------------------------
 
 # Distinct readings with a sensor id and a time, with the 5 s and 10 s window starts.

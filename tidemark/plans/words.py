@@ -52,7 +52,7 @@ def window_word_count(spark: SparkSession, data_dir: str, size: str = "5 seconds
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating the same results over the raw tables
+# The same results stated in SQL (DuckDB) over the raw tables, for tests
 # --------------------------------------------------------------------------
 
 # Words of each distinct line split at single spaces, with arrival time and position.

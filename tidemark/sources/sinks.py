@@ -2,8 +2,8 @@
 
 Batch writes go to Parquet; streams go to a Parquet file sink (exactly once,
 with its commit log) or, for several outputs of one micro-batch, through
-``foreachBatch`` with one overwritten folder per batch, so a replayed batch
-replaces its own output.
+``foreachBatch`` with one new folder per batch attempt (``sources.batches``),
+so a replayed batch never duplicates rows and nothing is deleted.
 """
 
 from __future__ import annotations
@@ -12,10 +12,12 @@ from typing import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
+from tidemark.sources.batches import write_attempt
+
 
 def write_table(df: DataFrame, path: str, *, partition_by: list[str] | None = None,
-                mode: str = "overwrite") -> None:
-    """Write a batch result as Parquet (optionally partitioned)."""
+                mode: str = "errorifexists") -> None:
+    """Write a batch result as Parquet (optionally partitioned) to a new path."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -39,16 +41,16 @@ def start_outputs(stream: DataFrame, outputs: Mapping[str, Callable[[DataFrame],
                   checkpoint: str, trigger: dict | None = None, mode: str = "append"):
     """Write several outputs derived from each micro-batch of one stream.
 
-    ``outputs`` maps a folder to a function of the batch; batch ``n`` of each
-    output is written to ``<folder>/batch_id=n`` with overwrite, so a batch
-    that Spark replays after a failure replaces itself.
+    ``outputs`` maps a folder to a function of the batch; every attempt of
+    batch ``n`` is written to a new folder under ``<folder>/batch_id=n`` and
+    read back with ``sources.batches.read_batches``.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             for path, derive in outputs.items():
-                derive(batch).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+                write_attempt(derive(batch), path, batch_id)
         finally:
             batch.unpersist()
 

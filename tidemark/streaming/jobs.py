@@ -7,9 +7,9 @@ the same checkpoint resumes where the stopped run left off:
 
 * file sinks publish each micro-batch exactly once (their commit log lives
   next to the data);
-* ``foreachBatch`` writers put batch ``n`` into its own folder with overwrite,
-  so a batch replayed after a failure replaces itself instead of adding
-  duplicates;
+* ``foreachBatch`` writers put every attempt of batch ``n`` into a new folder
+  and readers take one committed attempt per batch, so a batch replayed after
+  a failure neither adds duplicates nor needs anything deleted;
 * redelivered copies are dropped across batches by keyed de-duplication under
   a watermark, which bounds the de-duplication state.
 
@@ -29,6 +29,7 @@ from tidemark.functions.timecols import to_micros
 from tidemark.operators.joins import interval_join
 from tidemark.plans.ingest import READING_COLUMNS, parse_key_lines, split_readings
 from tidemark.plans.routing import freezing_outputs
+from tidemark.sources.batches import read_batches, write_attempt
 from tidemark.sources.sinks import start_outputs
 from tidemark.sources.tables import SCHEMAS
 from tidemark.streaming.ordered import GateFold, OrderedFoldProcessor, PeriodicFold, RisingFold
@@ -65,10 +66,11 @@ def _writer(df: DataFrame, checkpoint: str, trigger: dict, mode: str = "append")
 
 
 def _batch_folders(path: str):
-    """A ``foreachBatch`` body writing batch ``n`` to ``path/batch_id=n``."""
+    """A ``foreachBatch`` body writing each attempt of batch ``n`` into its
+    own folder under ``path/batch_id=n`` (see ``sources.batches``)."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        write_attempt(batch, path, batch_id)
 
     return write
 
@@ -115,7 +117,7 @@ def start_word_totals(
 
 def read_word_totals(spark: SparkSession, changes_path: str) -> DataFrame:
     """Current totals: each word's value from the latest batch that changed it."""
-    changes = spark.read.parquet(changes_path)
+    changes = read_batches(spark, changes_path)
     latest = F.max_by("count", "batch_id")
     return changes.groupBy("word").agg(latest.alias("count"))
 
