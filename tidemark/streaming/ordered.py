@@ -56,15 +56,13 @@ class OrderedFoldProcessor(StatefulProcessor):
         self.handle.registerTimer(micros // 1000 + 1)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        buffered = list(self.buffer.get()) if self.buffer.exists() else []
-        seen = {self.fold.ident(tuple(r)) for r in buffered}
+        # Append only, so a micro-batch never rereads the key's whole buffer.
+        # Redelivered copies (same time, same identity) meet in the sorted
+        # buffer and are dropped there; a copy arriving after its twin was
+        # folded is behind the watermark and Spark drops it before this call.
         fresh = []
         for pdf in rows:
-            for row in self.fold.rows(pdf):
-                ident = self.fold.ident(row)
-                if ident not in seen:
-                    seen.add(ident)
-                    fresh.append(row)
+            fresh.extend(self.fold.rows(pdf))
         if fresh:
             self.buffer.appendList(fresh)
             self._arm(min(r[0] for r in fresh))
@@ -77,7 +75,12 @@ class OrderedFoldProcessor(StatefulProcessor):
         buffered = sorted(tuple(r) for r in self.buffer.get()) if self.buffer.exists() else []
         out = []
         keep = []
+        last_ident = None
         for row in buffered:
+            ident = (row[0], self.fold.ident(row))
+            if ident == last_ident:
+                continue
+            last_ident = ident
             if row[0] < until:
                 out.extend(self.fold.advance(k, state, row[0]))
                 out.extend(self.fold.step(k, state, row))
