@@ -117,3 +117,26 @@ def test_last_state_merge_is_incremental_and_idempotent(spark, odd):
     got = sorted(tuple(r) for r in read_last_state(spark, table).collect())
     want = sorted(tuple(r) for r in rolling.sensor_last_state(spark, odd).collect())
     assert got == want
+
+
+def test_arrival_delay_profile_against_exact_values(spark, sf01):
+    import numpy as np
+
+    from tidemark.plans.lateness import readings_arrival_delay_profile
+
+    prof = {r.hour_start: r for r in readings_arrival_delay_profile(spark, sf01).collect()}
+    raw = (spark.read.parquet(os.path.join(sf01, "sensor_readings.parquet"))
+           .where("ts is not null").dropDuplicates(["seq"])
+           .select(F.date_trunc("hour", "arrival_ts").alias("h"),
+                   ((F.unix_micros("arrival_ts") - F.unix_micros("ts")) / 1000.0).alias("d"))
+           .toPandas())
+    assert sum(r.readings for r in prof.values()) == len(raw)
+    for h, grp in raw.groupby("h"):
+        r = prof[h.to_pydatetime()]
+        d = np.sort(grp["d"].to_numpy())
+        assert r.readings == len(d)
+        assert r.max_delay_ms == d[-1]
+        assert r.over_5s == int((d > 5000).sum()) and r.over_30min == int((d > 1_800_000).sum())
+        # percentile_approx returns a value whose rank is within 1/10000 of n
+        lo, hi = np.searchsorted(d, r.p50_delay_ms, "left"), np.searchsorted(d, r.p50_delay_ms, "right")
+        assert lo <= 0.5 * len(d) + 1 and hi >= 0.5 * len(d) - 1

@@ -362,3 +362,37 @@ SELECT timezone('UTC', make_timestamp(h)) AS hour_start, count(*) AS readings,
        count(*) FILTER (WHERE h + 3600000000 - 1000 <= wm_us) AS expired_readings
 FROM m GROUP BY h
 """
+
+
+# --------------------------------------------------------------------------
+# Choosing a watermark delay
+# --------------------------------------------------------------------------
+
+# Candidate disorder bounds reported by the delay profile.
+DELAY_BOUNDS = {"over_5s": "5 seconds", "over_1min": "1 minute", "over_30min": "30 minutes"}
+
+
+def readings_arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC hour of arrival: how late readings arrive after their event
+    time, to choose a watermark delay.
+
+    Reports the readings, the approximate median and 99th-percentile delay
+    (``percentile_approx``, a mergeable sketch, so one hour's readings are
+    never gathered in one place), the largest delay, and how many readings a
+    watermark of 5 s, 1 min or 30 min would have called late.
+    """
+    readings = read_deliveries(spark, data_dir, "sensor_readings", ["seq", "ts", "arrival_ts"],
+                               F.col("ts").isNotNull())
+    delay_ms = (micros("arrival_ts") - micros("ts")) / F.lit(1000.0)
+    staged = readings.select(floor_to("arrival_ts", "1 hour").alias("hour_start"), delay_ms.alias("delay_ms"))
+    counts = [
+        F.count_if(F.col("delay_ms") > F.lit(to_micros(bound) / 1000.0)).alias(name)
+        for name, bound in DELAY_BOUNDS.items()
+    ]
+    return staged.groupBy("hour_start").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.percentile_approx("delay_ms", 0.5).alias("p50_delay_ms"),
+        F.percentile_approx("delay_ms", 0.99).alias("p99_delay_ms"),
+        F.max("delay_ms").alias("max_delay_ms"),
+        *counts,
+    )
