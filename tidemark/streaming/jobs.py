@@ -27,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.functions.text import SPACE, split_tokens
 from tidemark.functions.timecols import to_micros
 from tidemark.operators.joins import interval_join
+from tidemark.operators.keyed_table import merge_last_state
 from tidemark.plans.ingest import READING_COLUMNS, parse_key_lines, split_readings
 from tidemark.plans.routing import freezing_outputs
 from tidemark.sources.batches import read_batches, write_attempt
@@ -158,6 +159,24 @@ def start_freezing_alarms(
     return start_outputs(readings, outputs, checkpoint, trigger)
 
 
+def start_last_state(
+    spark: SparkSession, readings_dir: str, table_path: str, checkpoint: str, trigger: dict,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Keep the keyed last-state table current: every micro-batch of valid
+    readings is merged in place (``operators.keyed_table``).  The merge skips
+    readings merged before, so a replayed batch changes nothing."""
+    readings = folder_stream(spark, readings_dir, "sensor_readings", max_files_per_trigger).where(
+        F.col("sensor_id").isNotNull() & F.col("ts").isNotNull() & F.col("temperature").isNotNull()
+        & ~F.isnan("temperature")
+    ).select("seq", "sensor_id", "ts", "temperature")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_last_state(batch.sparkSession, batch, table_path)
+
+    return _writer(readings, checkpoint, trigger).foreachBatch(merge).start()
+
+
 # --------------------------------------------------------------------------
 # Event-ordered keyed folds
 # --------------------------------------------------------------------------
