@@ -138,3 +138,104 @@ def test_keyed_scan_matches_loop_across_batches(spark):
             seen[k].append(v)
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def _gate_expected(cmds, reads):
+    events = []
+    for cid, k, t, dur in cmds:
+        events.append((k, t, 0, cid))
+        events.append((k, t + dur, 2, cid))
+    for seq, k, t in reads:
+        events.append((k, t, 1, seq))
+    events.sort()
+    open_by_key, passed = {}, []
+    for k, t, prio, ident in events:
+        if prio == 0:
+            open_by_key[k] = True
+        elif prio == 2:
+            open_by_key[k] = False
+        elif open_by_key.get(k, False):
+            passed.append(ident)
+    return sorted(passed)
+
+
+@pytest.mark.parametrize("seed", [5, 6])
+def test_gate_matches_loop(spark, seed):
+    from tidemark.operators.gate import gate_passes
+
+    rnd = random.Random(seed)
+    keys = ["hot"] * 5 + ["a", "b"]
+    cmds = [(i, rnd.choice(keys), rnd.randrange(0, 60) * 100, rnd.choice([100, 300, 500, 1200]))
+            for i in range(60)]
+    reads = [(i, rnd.choice(keys), rnd.randrange(0, 70) * 100) for i in range(400)]
+    c = spark.createDataFrame(cmds, "cmd_id long, sensor_id string, t long, dur long").select(
+        "cmd_id", "sensor_id", F.timestamp_millis("t").alias("ts"),
+        F.timestamp_millis(F.col("t") + F.col("dur")).alias("close_ts")).repartition(3)
+    r = spark.createDataFrame(reads, "seq long, sensor_id string, t long").select(
+        "seq", "sensor_id", F.timestamp_millis("t").alias("ts")).repartition(4)
+    out = gate_passes(r, c, key="sensor_id", data_id="seq", data_ts="ts",
+                      cmd_id="cmd_id", cmd_ts="ts", cmd_close_ts="close_ts")
+    assert sorted(x.seq for x in out.where("passed").collect()) == _gate_expected(cmds, reads)
+
+
+def _lateness_expected(events, size, delay, lateness):
+    """events: (line_id, key, ts_ms) in arrival order."""
+    best = None
+    out_on, late_rows = defaultdict(int), defaultdict(list)
+    for line_id, key, t in events:
+        wm = None if best is None else best - delay
+        start = t - t % size
+        e = start + size - 1
+        if wm is None or e > wm:
+            out_on[(key, start)] += 1
+        elif wm < e + lateness:
+            late_rows[(key, start)].append(line_id)
+        best = t if best is None else max(best, t)
+    rows = []
+    for w in set(out_on) | set(late_rows):
+        n0 = out_on.get(w, 0)
+        k = 0
+        if n0:
+            rows.append((w[0], w[1], 0, "first", n0, None))
+            k = 1
+        for i, lid in enumerate(late_rows.get(w, [])):
+            em = k + i
+            rows.append((w[0], w[1], em, "first" if em == 0 else "update", n0 + i + 1, lid))
+    return sorted(rows, key=str)
+
+
+@pytest.mark.parametrize("seed", [8, 9])
+def test_allowed_lateness_matches_loop(spark, seed):
+    from tidemark.plans.lateness import allowed_lateness
+
+    rnd = random.Random(seed)
+    events = [(i, rnd.choice(["k", "k", "j"]), rnd.randrange(0, 40) * 500) for i in range(150)]
+    df = spark.createDataFrame(
+        [(lid, k, t, i) for i, (lid, k, t) in enumerate(events)], "line_id long, key string, t long, i long"
+    ).select("line_id", "key", F.timestamp_millis("t").alias("ts"),
+             F.timestamp_millis(F.lit(1_000_000) + F.col("i")).alias("arrival_ts"))
+    out = allowed_lateness(df, "5 seconds", "5 seconds", "5 seconds").collect()
+    got = sorted(((r.key, F_ms(r.window_start), r.emission, r.kind, r["count"], r.trigger_line_id)
+                  for r in out), key=str)
+    assert got == _lateness_expected(events, 5000, 5000, 5000)
+
+
+def test_early_counts_match_loop(spark):
+    from tidemark.plans.lateness import early_counts
+
+    rnd = random.Random(10)
+    events = [(i, rnd.choice(["k", "j"]), rnd.randrange(0, 30_000)) for i in range(200)]
+    df = spark.createDataFrame(events, "line_id long, key string, t long").select(
+        "line_id", "key", F.timestamp_millis("t").alias("ts"))
+    got = sorted((r.key, F_ms(r.window_start), F_ms(r.tick), r["count"], r.is_final)
+                 for r in early_counts(df, "10 seconds", "1 second").collect())
+    want = []
+    by_w = defaultdict(list)
+    for _, k, t in events:
+        by_w[(k, t - t % 10_000)].append(t)
+    for (k, ws), ts in by_w.items():
+        m = min(ts)
+        for tick in range(ws + 1000, ws + 10_001, 1000):
+            if tick > m:
+                want.append((k, ws, tick, sum(1 for t in ts if t < tick), tick == ws + 10_000))
+    assert got == sorted(want)

@@ -208,7 +208,6 @@ def _inclusive(op, kind, v, ok, isnan, g, gser, n):
 
     c_good = grp(good.astype(np.int64)).cumsum().to_numpy()
     nan = grp(isnan.astype(np.int64)).cumsum().to_numpy()
-    st_ok = np.zeros(n, dtype=bool)
     if op in ("max", "min"):
         if kind == "d":
             fill = -np.inf if op == "max" else np.inf
@@ -243,8 +242,7 @@ def _inclusive(op, kind, v, ok, isnan, g, gser, n):
     if op == "first":
         start = np.where(gser.groupby(g).cumcount().to_numpy() == 0, np.arange(n), -1)
         idx = grp(start).cummax().to_numpy()
-        st_ok = ok[idx]
-        return {"x": v[idx], "c": rows, "nan": isnan[idx].astype(np.int64), "ok": st_ok}
+        return {"x": v[idx], "c": rows, "nan": isnan[idx].astype(np.int64), "ok": ok[idx]}
     raise ValueError(op)
 
 
