@@ -239,3 +239,13 @@ def test_early_counts_match_loop(spark):
             if tick > m:
                 want.append((k, ws, tick, sum(1 for t in ts if t < tick), tick == ws + 10_000))
     assert got == sorted(want)
+
+
+def test_keyed_scan_keeps_large_integers_and_far_times_exact(spark):
+    big = 2**62 + 12345
+    rows = [(1, "k", big, None), (2, "k", None, "9999-12-31 23:59:59.999999"), (3, "k", big + 1, "2024-01-01 00:00:00")]
+    df = spark.createDataFrame(rows, "id long, k string, v long, t string").withColumn("t", F.to_timestamp("t"))
+    out = {r.id: r for r in keyed_scan(df, ["k"], ["id"], [Running("mx", "max", "v")]).collect()}
+    assert out[1].v == big and out[2].v is None and out[3].v == big + 1
+    assert out[3].mx == big + 1 and out[2].mx == big
+    assert out[1].t is None and out[2].t.year == 9999 and out[2].t.microsecond == 999999

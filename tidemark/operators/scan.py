@@ -387,6 +387,17 @@ def keyed_scan(
         prep = prep.withColumn(f"_isnan_{c}", flag).withColumn(
             c, F.when(F.col(f"_isnan_{c}"), F.lit(None)).otherwise(F.col(c)))
     passthrough = passthrough + [f"_isnan_{c}" for c in nan_cols]
+    # Integers with nulls would arrive in pandas as float64 and lose precision
+    # above 2**53, so their nulls travel as a flag too (keys are compared as
+    # they are and keep their nulls).
+    integral = (T.LongType, T.IntegerType, T.ShortType, T.ByteType)
+    null_cols = [
+        c for c in df.columns
+        if c not in keys and isinstance(prep.schema[c].dataType, integral) and df.schema[c].nullable
+    ]
+    for c in null_cols:
+        prep = prep.withColumn(f"_isnull_{c}", F.col(c).isNull()).withColumn(c, F.coalesce(F.col(c), F.lit(0)))
+    passthrough = passthrough + [f"_isnull_{c}" for c in null_cols]
     prep_fields = {f.name: f.dataType for f in prep.schema.fields}
 
     key_out = [f"_fk_{i}" for i in range(len(keys))]
@@ -518,6 +529,8 @@ def keyed_scan(
     restored = {c: _restore(F.col(c), fields[c]) for c in ts_cols}
     for c in nan_cols:
         restored[c] = F.when(F.col(f"_isnan_{c}"), F.lit(float("nan"))).otherwise(F.col(c))
+    for c in null_cols:
+        restored[c] = F.when(F.col(f"_isnull_{c}"), F.lit(None)).otherwise(restored.get(c, F.col(c)))
     return data.select(
         *[restored.get(c, F.col(c)).alias(c) for c in df.columns],
         *[results[s.name].alias(s.name) for s in specs],
