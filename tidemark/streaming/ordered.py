@@ -2,7 +2,8 @@
 
 Rows of a stream arrive out of event order, but rules such as "a rise with
 no pending deadline sets one" are defined in event order.  The processor here
-keeps, per key, a buffer of rows not yet decided plus a small fold state.
+keeps, per key, the rows not yet decided (bucketed by event time) plus a small
+fold state.
 Spark guarantees that once the event-time watermark has passed ``W`` no row
 older than ``W`` will arrive (the declared lateness bound), so at each timer
 the rows older than ``W`` are complete: they are sorted, folded in order, and
@@ -34,14 +35,26 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 
 
 class OrderedFoldProcessor(StatefulProcessor):
-    """Runs a fold per key in event order under the event-time watermark."""
+    """Runs a fold per key in event order under the event-time watermark.
+
+    Undecided rows are kept in map state keyed by event-time bucket
+    (``bucket`` microseconds wide, one minute by default), each bucket stored
+    column-wise.  New rows touch only their own buckets, and a timer reads
+    and clears only the buckets the watermark has passed plus one partial
+    bucket, so a key with many buffered rows (a long lateness bound, a hot
+    key) is not rewritten in full on every micro-batch.
+    """
 
-    def __init__(self, fold):
+    def __init__(self, fold, bucket: int = 60_000_000):
         self.fold = fold
+        self.bucket = bucket
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.buffer = handle.getListState("buffer", self.fold.buffer_schema)
+        fields = [f.strip().split() for f in self.fold.buffer_schema.split(",")]
+        self.width = len(fields)
+        columns = ", ".join(f"{name} array<{kind}>" for name, kind in fields)
+        self.buffer = handle.getMapState("buffer", "bucket long", columns)
         self.state = handle.getValueState("state", "doc string")
 
     def _load(self) -> dict:
@@ -49,6 +62,13 @@ class OrderedFoldProcessor(StatefulProcessor):
             return json.loads(self.state.get()[0])
         return self.fold.initial()
 
+    def _rows(self, bucket: int) -> list[tuple]:
+        value = self.buffer.getValue((bucket,))
+        return list(zip(*[value[i] for i in range(self.width)]))
+
+    def _store(self, bucket: int, rows: list[tuple]) -> None:
+        self.buffer.updateValue((bucket,), tuple(list(col) for col in zip(*rows)))
+
     def _arm(self, micros: int) -> None:
         # Timers are in milliseconds and fire once the watermark reaches them;
         # arming one millisecond past ``micros`` guarantees the watermark is
@@ -56,47 +76,54 @@ class OrderedFoldProcessor(StatefulProcessor):
         self.handle.registerTimer(micros // 1000 + 1)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        # Append only, so a micro-batch never rereads the key's whole buffer.
-        # Redelivered copies (same time, same identity) meet in the sorted
-        # buffer and are dropped there; a copy arriving after its twin was
-        # folded is behind the watermark and Spark drops it before this call.
-        fresh = []
+        # Redelivered copies (same time, same identity) meet in their bucket
+        # and are dropped when it is folded; a copy arriving after its twin
+        # was folded is behind the watermark and Spark drops it beforehand.
+        fresh: dict[int, list[tuple]] = {}
         for pdf in rows:
-            fresh.extend(self.fold.rows(pdf))
+            for row in self.fold.rows(pdf):
+                fresh.setdefault(row[0] // self.bucket, []).append(row)
+        for bucket, new in fresh.items():
+            old = self._rows(bucket) if self.buffer.containsKey((bucket,)) else []
+            self._store(bucket, old + new)
         if fresh:
-            self.buffer.appendList(fresh)
-            self._arm(min(r[0] for r in fresh))
+            self._arm(min(r[0] for new in fresh.values() for r in new))
         return iter([])
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         until = timerValues.getCurrentWatermarkInMs() * 1000
         k = key[0]
         state = self._load()
-        buffered = sorted(tuple(r) for r in self.buffer.get()) if self.buffer.exists() else []
         out = []
-        keep = []
+        upcoming = []
         last_ident = None
-        for row in buffered:
-            ident = (row[0], self.fold.ident(row))
-            if ident == last_ident:
-                continue
-            last_ident = ident
-            if row[0] < until:
-                out.extend(self.fold.advance(k, state, row[0]))
-                out.extend(self.fold.step(k, state, row))
+        for bucket in sorted(b[0] for b in self.buffer.keys()):
+            if bucket * self.bucket >= until:
+                upcoming.append(bucket * self.bucket)
+                break
+            keep = []
+            for row in sorted(self._rows(bucket)):
+                ident = (row[0], self.fold.ident(row))
+                if ident == last_ident:
+                    continue
+                last_ident = ident
+                if row[0] < until:
+                    out.extend(self.fold.advance(k, state, row[0]))
+                    out.extend(self.fold.step(k, state, row))
+                else:
+                    keep.append(row)
+            if keep:
+                self._store(bucket, keep)
+                upcoming.append(keep[0][0])
             else:
-                keep.append(row)
+                self.buffer.removeKey((bucket,))
         out.extend(self.fold.advance(k, state, until))
-        self.buffer.clear()
-        if keep:
-            self.buffer.put(keep)
         self.state.update((json.dumps(state),))
-        nxt = [r[0] for r in keep[:1]]
         d = self.fold.deadline(state)
         if d is not None:
-            nxt.append(d)
-        if nxt:
-            self._arm(min(nxt))
+            upcoming.append(d)
+        if upcoming:
+            self._arm(min(upcoming))
         if out:
             yield pd.DataFrame(out, columns=self.fold.output_columns)
 
