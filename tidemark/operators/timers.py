@@ -6,10 +6,11 @@ with time t is emitted".  The end of the input fires every pending timer.
 
 Follow-ups merge by ``(key, time)`` and need only a distinct.  Rising alerts
 and periodic counts chain their deadlines (each one depends on where the last
-one fell), so they are folds in time order.  The chains restart at points
-that a prefix scan can find (cancelling rows, gaps longer than the deadline
-step), so each key is cut into independent segments which fold in parallel in
-``mapInPandas``, streaming sorted batches with one small state at a time.
+one fell), so they are folds in time order.  The chains restart at known
+points (cancelling rows, gaps longer than the deadline step), so after one
+range shuffle each task folds its own slice of every key in ``mapInPandas``,
+streaming sorted batches with one small state, and only the rows around
+partition edges need a second, small pass.
 """
 
 from __future__ import annotations
@@ -17,11 +18,11 @@ from __future__ import annotations
 from typing import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.timecols import micros, plus, to_micros
-from tidemark.operators.scan import Running, keyed_scan
+from tidemark.session import materialize
 
 
 def followups(df: DataFrame, key: str, ts: str, delay: int | str, out: str = "fire_ts") -> DataFrame:
@@ -30,91 +31,194 @@ def followups(df: DataFrame, key: str, ts: str, delay: int | str, out: str = "fi
     return df.where(F.col(ts).isNotNull()).select(F.col(key), plus(ts, delay).alias(out)).distinct()
 
 
-def _segments(df: DataFrame, key: str, ts: str, tiebreak: str, value: str | None, gap_us: int,
-              zero_resets: bool) -> DataFrame:
-    """Cut each key's rows, in order ``(ts, tiebreak)``, into segments whose
-    deadline chains are independent, and number them per key.
+_CARRY_SCHEMA = (
+    "_kind string, _k string, _t long, _o long, _v double, _pend long, _prev double, "
+    "_hasprev boolean, _n long, _pid int, _first boolean, _fk string"
+)
+_CARRY_COLUMNS = [f.split()[0] for f in _CARRY_SCHEMA.split(", ")]
 
-    A segment starts at a key's first row, after a gap longer than
-    ``gap_us`` (every deadline armed before it has fired by then) and, when
-    ``value`` is given, at every cancelling row: a fall, or a previous value
-    of exactly 0.0 under ``zero_resets``.  Both passes are distributed
-    prefix scans, so a hot key is cut and numbered by many tasks.
+
+class _Chain:
+    """The deadline rules shared by both passes.
+
+    ``cancels``: a fall, no previous value, or (with ``zero_resets``) a
+    previous 0.0 cancels the pending deadline (rising alerts); without it no
+    row cancels (periodic counts).  ``every_row_arms``: any row arms when none
+    is pending (periodic counts) instead of only a rise (rising alerts).
     """
-    cols = [F.col(key).alias("_k"), F.col(ts).alias("_ts"), F.col(tiebreak).alias("_o")]
-    specs = [Running("_pt", "prev", "_ts"), Running("_n0", "count", inclusive=False)]
-    if value is not None:
-        cols.append(F.col(value).alias("_v"))
-        specs.append(Running("_pv", "prev", "_v"))
-    base = df.select(*cols)
-    marked = keyed_scan(base, ["_k"], ["_ts", "_o"], specs, name="chain-prev")
-    gap = F.col("_pt").isNull() | (micros("_ts") - micros("_pt") > F.lit(gap_us))
-    if value is not None:
-        zero = (F.col("_pv") == 0.0) if zero_resets else F.lit(False)
-        reset = F.col("_pv").isNull() | zero | (F.col("_v") < F.col("_pv"))
-        rise = ~reset & (F.col("_v") > F.col("_pv"))
-    else:
-        reset, rise = F.lit(False), F.lit(True)
-    marked = marked.withColumns({
-        "_reset": F.coalesce(reset, F.lit(False)),
-        "_rise": F.coalesce(rise, F.lit(False)),
-        "_start": (gap | F.coalesce(reset, F.lit(False))).cast("long"),
-    })
-    return keyed_scan(marked, ["_k"], ["_ts", "_o"], [Running("_seg", "sum", "_start")], name="chain-segments")
-
-
-def _chain_fold(step_us: int):
-    """Greedy deadline chain over each segment's arming rows (sorted): the
-    first arms ``t + step``; the next one after that deadline arms again.
-    Emits every deadline with the number of rows up to it and whether it is
-    the segment's last."""
-
-    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cur = None
-        pending = None
-        count = 0
-        out = {"_k": [], "_seg": [], "_d": [], "_n": [], "_last": []}
-
-        def emit(k, seg, d, n, last):
-            out["_k"].append(k)
-            out["_seg"].append(seg)
-            out["_d"].append(d)
-            out["_n"].append(n)
-            out["_last"].append(last)
+
+    def __init__(self, step_us: int, cancels: bool, zero_resets: bool, every_row_arms: bool):
+        self.step_us = step_us
+        self.cancels = cancels
+        self.zero_resets = zero_resets
+        self.every_row_arms = every_row_arms
+
+    def cancel(self, v, prev) -> bool:
+        if not self.cancels:
+            return False
+        return prev is None or (self.zero_resets and prev == 0.0) or v < prev
+
+    def restart(self, v, prev, t, last_t) -> bool:
+        """A row after which the chain no longer depends on earlier rows."""
+        return self.cancel(v, prev) or t - last_t > self.step_us
+
+    def arm(self, v, prev, pending, t):
+        """The pending deadline after applying the row (firing handled apart)."""
+        if self.cancel(v, prev):
+            return None
+        if pending is None and (self.every_row_arms or (prev is not None and v > prev)):
+            return t + self.step_us
+        return pending
+
+
+def _chain_local(chain: _Chain):
+    """First pass over one range partition, sorted by key and time.
+
+    Keys that start and end inside the partition are folded completely.  The
+    partition's first key may continue an earlier partition: its rows up to
+    the first restart seen locally are passed on raw (``head``), that row too
+    (``term``), and the rest is folded here with counts relative to the
+    partition.  The last key may continue into the next partition: its state
+    at the end is passed on (``state``).  A ``summary`` row records the
+    partition's first and last key and the last key's row count.
+    """
+
+    def local(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyspark import TaskContext
+
+        pid = TaskContext.get().partitionId()
+        out = []
+        cur = first_key = None
+        mode = "fold"
+        prev = pending = last_t = last_o = None
+        n = 0
+
+        def emit(kind, k, t, o=None, v=None, pend=None, prev_v=None, count=None, first=False):
+            out.append((kind, k, t, o, v, pend, prev_v, prev_v is not None, count, pid, first, None))
 
         for pdf in batches:
-            rows = zip(pdf["_k"].tolist(), pdf["_seg"].tolist(), pdf["_t"].tolist(),
-                       pdf["_arm"].tolist(), pdf["_n0"].tolist())
-            for k, seg, t, arm, n0 in rows:
-                if (k, seg) != cur:
-                    if pending is not None:
-                        emit(cur[0], cur[1], pending, count, True)
-                    cur, pending, count = (k, seg), None, n0
+            values = pdf["_v"].tolist() if "_v" in pdf else [0.0] * len(pdf)
+            for k, t, o, v in zip(pdf["_k"].tolist(), pdf["_t"].tolist(), pdf["_o"].tolist(), values):
+                if k != cur:
+                    if cur is not None and mode == "fold" and pending is not None:
+                        emit("alert", cur, pending, count=n, first=cur == first_key)
+                    if first_key is None:
+                        first_key, mode = k, "head"
+                    else:
+                        mode = "fold"
+                    cur, prev, pending, last_t, n = k, None, None, None, 0
+                    if mode == "head":
+                        emit("head", k, t, o, v, count=n)
+                        prev, last_t, last_o, n = v, t, o, n + 1
+                        continue
+                if mode == "head":
+                    if not chain.restart(v, prev, t, last_t):
+                        emit("head", k, t, o, v, count=n)
+                        prev, last_t, last_o, n = v, t, o, n + 1
+                        continue
+                    emit("term", k, t, o, v, count=n)
+                    mode = "fold"
                 if pending is not None and pending < t:
-                    emit(k, seg, pending, count, False)
+                    emit("alert", k, pending, count=n, first=k == first_key)
                     pending = None
-                count += 1
-                if arm and pending is None:
-                    pending = t + step_us
-            if out["_k"]:
-                yield pd.DataFrame(out)
-                out = {f: [] for f in out}
-        if pending is not None:
-            emit(cur[0], cur[1], pending, count, True)
-            yield pd.DataFrame(out)
-
-    return fold
-
-
-def _fold_segments(segmented: DataFrame, step_us: int, only_arming: bool) -> DataFrame:
-    rows = segmented
-    if only_arming:
-        rows = rows.where(F.col("_rise"))
-    rows = rows.select("_k", "_seg", micros("_ts").alias("_t"), F.col("_rise").alias("_arm"), "_n0", "_o")
-    ordered = rows.repartition("_k", "_seg").sortWithinPartitions("_k", "_seg", "_t", "_o")
-    return ordered.drop("_o").mapInPandas(
-        _chain_fold(step_us), "_k string, _seg long, _d long, _n long, _last boolean"
-    )
+                pending = chain.arm(v, prev, pending, t)
+                prev, last_t, last_o, n = v, t, o, n + 1
+            if out:
+                yield pd.DataFrame(out, columns=_CARRY_COLUMNS)
+                out = []
+        if cur is None:
+            return
+        if mode == "fold":
+            emit("state", cur, last_t, last_o, None, pending, prev, count=n, first=cur == first_key)
+        out.append(("summary", cur, None, None, None, None, None, False, n, pid, False, first_key))
+        yield pd.DataFrame(out, columns=_CARRY_COLUMNS)
+
+    return local
+
+
+def _chain_boundary(chain: _Chain):
+    """Second pass: fold what crossed partition edges, per key in order.
+
+    Rows carry ``_off``, the key's rows in earlier partitions, so counts are
+    global: before a passed-on row ``_off + _n`` rows of its key came first.
+    """
+
+    def boundary(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        out_k, out_d, out_n = [], [], []
+        cur = prev = pending = None
+        seen = 0
+        stopped = False
+
+        def fire(k, d, count):
+            out_k.append(k)
+            out_d.append(d)
+            out_n.append(count)
+
+        for pdf in batches:
+            cols = [pdf[c].tolist() for c in ("_kind", "_k", "_t", "_v", "_pend", "_prev", "_hasprev", "_n", "_off")]
+            for kind, k, t, v, pend, prev_v, has_prev, n, off in zip(*cols):
+                if k != cur:
+                    if pending is not None and not stopped:
+                        fire(cur, pending, seen)
+                    cur, prev, pending, stopped = k, None, None, False
+                before = int(off) + int(n)
+                if kind == "state":
+                    prev = prev_v if has_prev else None
+                    pending = None if pend is None or pend != pend else int(pend)
+                    seen, stopped = before, False
+                    continue
+                if pending is not None and pending < t:
+                    fire(k, pending, before)
+                    pending = None
+                if kind == "term":
+                    pending, stopped = None, True
+                    continue
+                pending = chain.arm(v, prev, pending, t)
+                prev, seen = v, before + 1
+        if pending is not None and not stopped:
+            fire(cur, pending, seen)
+        if out_k:
+            yield pd.DataFrame({"_k": out_k, "_d": out_d, "_cnt": out_n})
+
+    return boundary
+
+
+def _chain_firings(df: DataFrame, key: str, ts: str, tiebreak: str, value: str | None,
+                   chain: _Chain, name: str) -> DataFrame:
+    """``_k, _d, _cnt``: every firing of the chain with the key's rows up to it.
+
+    One range shuffle on ``(key, ts, tiebreak)`` spreads every key, hot ones
+    included, over balanced tasks; each folds its slice.  The key's row count
+    before each partition comes from one summary row per partition (a table
+    bounded by the partition count), and the rows that cross partition edges
+    are folded in a small second pass.
+    """
+    cols = [F.col(key).alias("_k"), micros(ts).alias("_t"), F.col(tiebreak).alias("_o")]
+    if value is not None:
+        cols.append(F.col(value).cast("double").alias("_v"))
+    rows = df.select(*cols)
+    ranged = rows.repartitionByRange("_k", "_t", "_o").sortWithinPartitions("_k", "_t", "_o")
+    first = materialize(ranged.mapInPandas(_chain_local(chain), _CARRY_SCHEMA), name)
+
+    summary = first.where(F.col("_kind") == "summary").select(
+        "_pid", F.col("_k").alias("_last"), "_fk", F.col("_n").alias("_nlast"))
+    cum = summary.withColumn(
+        "_cum", F.sum("_nlast").over(
+            Window.partitionBy("_last").orderBy("_pid").rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    # One row per range partition: this window's input is bounded by the
+    # partition count, not by the data.
+    before = F.lag(F.struct("_last", "_cum")).over(Window.partitionBy(F.lit(0)).orderBy("_pid"))
+    offsets = cum.select(
+        "_pid", F.when(before["_last"] == F.col("_fk"), before["_cum"]).otherwise(F.lit(0)).alias("_off"))
+    offsets = F.broadcast(offsets)
+
+    fired = first.where(F.col("_kind") == "alert").join(offsets, "_pid").select(
+        "_k", F.col("_t").alias("_d"),
+        (F.col("_n") + F.when(F.col("_first"), F.col("_off")).otherwise(F.lit(0))).alias("_cnt"))
+    edges = first.where(F.col("_kind").isin("head", "term", "state")).join(offsets, "_pid")
+    edges = edges.repartition("_k").sortWithinPartitions("_k", "_t", "_o")
+    edge_fired = edges.mapInPandas(_chain_boundary(chain), "_k string, _d long, _cnt long")
+    return fired.unionByName(edge_fired)
 
 
 def rising_alerts(
@@ -138,20 +242,12 @@ def rising_alerts(
     pending at the end fire.  Rows must have non-null key, time and value and
     no NaN.  Returns ``key, out``.
 
-    Cancelling rows and gaps longer than ``hold`` cut each key into
-    independent segments; inside one, no row cancels, so every deadline of
-    its chain fires except perhaps the last, which the next segment's first
-    row cancels when it is a cancelling row at or before it.
+    The chain restarts at every cancelling row and after every gap longer
+    than ``hold``, which is what lets the work split at range-partition edges.
     """
-    hold_us = to_micros(hold)
-    segmented = _segments(df, key, ts, tiebreak, value, hold_us, zero_resets)
-    fired = _fold_segments(segmented, hold_us, only_arming=True)
-    heads = segmented.where(F.col("_start") == 1).select(
-        "_k", (F.col("_seg") - 1).alias("_seg"), micros("_ts").alias("_next_t"), F.col("_reset").alias("_next_reset")
-    )
-    resolved = fired.join(heads, ["_k", "_seg"], "left")
-    cancelled = F.col("_last") & F.coalesce(F.col("_next_reset") & (F.col("_next_t") <= F.col("_d")), F.lit(False))
-    return resolved.where(~cancelled).select(F.col("_k").alias(key), F.timestamp_micros("_d").alias(out))
+    chain = _Chain(to_micros(hold), cancels=True, zero_resets=zero_resets, every_row_arms=False)
+    fired = _chain_firings(df, key, ts, tiebreak, value, chain, "rising")
+    return fired.select(F.col("_k").alias(key), F.timestamp_micros("_d").alias(out))
 
 
 def periodic_counts(
@@ -169,13 +265,11 @@ def periodic_counts(
     (never reset).  Rows at the firing time count before it fires; timers
     pending at the end fire.  Returns ``key, out_ts, out_count``.
 
-    Gaps longer than ``period`` cut each key into independent segments (every
-    timer has fired across such a gap); the count before a segment comes from
-    the same prefix scan, so segments fold in parallel.
+    The chain restarts after every gap longer than ``period``, which is what
+    lets the work split at range-partition edges.
     """
-    period_us = to_micros(period)
-    segmented = _segments(df, key, ts, tiebreak, None, period_us, False)
-    fired = _fold_segments(segmented, period_us, only_arming=False)
+    chain = _Chain(to_micros(period), cancels=False, zero_resets=False, every_row_arms=True)
+    fired = _chain_firings(df, key, ts, tiebreak, None, chain, "periodic")
     return fired.select(
-        F.col("_k").alias(key), F.timestamp_micros("_d").alias(out_ts), F.col("_n").alias(out_count)
+        F.col("_k").alias(key), F.timestamp_micros("_d").alias(out_ts), F.col("_cnt").alias(out_count)
     )
