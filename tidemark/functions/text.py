@@ -39,8 +39,12 @@ def split_tokens(line: Column, separator: str = SPACE) -> Column:
 
 
 def split_words(text: Column, separator: str = ASCII_WHITESPACE) -> Column:
-    """Array of non-empty tokens: runs of separators act as one."""
-    return F.filter(F.split(text, f"{separator}+", -1), lambda t: F.length(t) > 0)
+    """Array of non-empty tokens: runs of separators act as one.
+
+    Only leading or trailing separators can leave an empty token, and
+    ``array_remove`` drops them without a per-element lambda.
+    """
+    return F.array_remove(F.split(text, f"{separator}+", -1), "")
 
 
 def fields(line: Column) -> Column:
