@@ -33,7 +33,7 @@ from tidemark.plans.routing import freezing_outputs
 from tidemark.sources.batches import read_batches, write_attempt
 from tidemark.sources.sinks import start_outputs
 from tidemark.sources.tables import SCHEMAS
-from tidemark.streaming.ordered import GateFold, OrderedFoldProcessor, PeriodicFold, RisingFold
+from tidemark.streaming.ordered import GateFold, OrderedFoldProcessor, PeriodicFold, RisingFold, RunningMinFold
 
 # Longest delay between an event and its arrival that the feeds allow.
 LATENESS = "13 hours"
@@ -264,6 +264,68 @@ def start_gated_readings(
     return _writer(out, checkpoint, trigger).format("parquet").option("path", out_path).start()
 
 
+def start_running_min(
+    spark: SparkSession, readings_dir: str, out_path: str, checkpoint: str, trigger: dict,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Per reading, in event order per sensor, the sensor's first time and
+    lowest temperature so far, plus the reading's position; the running
+    reduce (first reading unchanged, later ones the minimum at the epoch)
+    follows from the same columns."""
+    use_rocksdb_state(spark)
+    temp = F.col("temperature")
+    readings = folder_stream(spark, readings_dir, "sensor_readings", max_files_per_trigger).where(
+        F.col("sensor_id").isNotNull() & F.col("ts").isNotNull()
+    ).select(
+        "sensor_id", F.col("ts").alias("_ts"), F.unix_micros("ts").alias("t"), "seq",
+        F.when(temp.isNull() | F.isnan(temp), F.lit(0.0)).otherwise(temp).alias("v"),
+        F.when(temp.isNull(), F.lit(1)).when(F.isnan(temp), F.lit(2)).otherwise(F.lit(0)).alias("vk"),
+    )
+    folded = _fold_stream(readings, "sensor_id", RunningMinFold(),
+                          "sensor_id string, seq long, t long, first_t long, min_v double, min_k int, n long")
+    out = folded.select(
+        "seq", "sensor_id", F.timestamp_micros("t").alias("ts"), F.timestamp_micros("first_t").alias("first_ts"),
+        F.when(F.col("min_k") == 1, F.lit(None).cast("double"))
+        .when(F.col("min_k") == 2, F.lit(float("nan"))).otherwise(F.col("min_v")).alias("min_temperature"),
+        F.col("n").alias("position"),
+    )
+    return _writer(out, checkpoint, trigger).format("parquet").option("path", out_path).start()
+
+
+def start_arrival_window_counts(
+    spark: SparkSession, readings_dir: str, out_path: str, checkpoint: str, trigger: dict,
+    size: str = "5 seconds", max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Per sensor and tumbling window of arrival time: readings and their
+    mean, appended once the arrival-time watermark closes the window.  Rows
+    arrive in arrival order, so a short delay suffices."""
+    readings = distinct_arrivals(folder_stream(spark, readings_dir, "sensor_readings", max_files_per_trigger), "seq")
+    counts = readings.where(F.col("sensor_id").isNotNull()).groupBy(
+        "sensor_id", F.window("arrival_ts", size).alias("w")
+    ).agg(F.count(F.lit(1)).alias("readings"), F.avg("temperature").alias("avg_temperature"))
+    out = counts.select("sensor_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                        "readings", "avg_temperature")
+    return _writer(out, checkpoint, trigger).format("parquet").option("path", out_path).start()
+
+
+def start_followups(
+    spark: SparkSession, lines_dir: str, out_path: str, checkpoint: str, trigger: dict,
+    delay: str = "10 seconds", time_col: str = "ts", max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """A follow-up ``delay`` after each parsed event of the seconds feed (by
+    its event time, or by ``arrival_ts``); requests of one key at one time
+    merge, each emitted once.  De-duplication state is dropped once the
+    watermark (the lateness bound) passes the follow-up time; a request
+    further behind than that bound is dropped as late, where the table form
+    (which fires everything at the end of its input) still emits it."""
+    lines = folder_stream(spark, lines_dir, "key_lines", max_files_per_trigger)
+    events, _ = parse_key_lines(lines.where(F.col("source") == "feed_s"), "seconds")
+    fire = F.timestamp_micros(F.unix_micros(time_col) + F.lit(to_micros(delay)))
+    asks = events.select("key", fire.alias("fire_ts")).withWatermark("fire_ts", LATENESS)
+    out = asks.dropDuplicates(["key", "fire_ts"])
+    return _writer(out, checkpoint, trigger).format("parquet").option("path", out_path).start()
+
+
 # --------------------------------------------------------------------------
 # Stream-stream joins
 # --------------------------------------------------------------------------

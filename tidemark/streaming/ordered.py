@@ -244,3 +244,43 @@ class GateFold:
 
     def deadline(self, state):
         return None
+
+
+class RunningMinFold:
+    """Running minimum per key in event order, one output per row: the key's
+    first time and the smallest value so far (nulls ignored, NaN larger than
+    every number).  Values travel with a kind flag (0 value, 1 null, 2 NaN)
+    because NaN does not survive Spark's pandas bridge."""
+
+    buffer_schema = "t long, seq long, v double, vk int"
+    output_columns = ["sensor_id", "seq", "t", "first_t", "min_v", "min_k", "n"]
+
+    def initial(self) -> dict:
+        return {"first": None, "min": None, "nan": False, "n": 0}
+
+    def rows(self, pdf):
+        return list(zip(pdf["t"].tolist(), pdf["seq"].tolist(), pdf["v"].tolist(), pdf["vk"].tolist()))
+
+    def ident(self, row):
+        return row[1]
+
+    def advance(self, key, state, until):
+        return []
+
+    def step(self, key, state, row):
+        t, seq, v, vk = row
+        if state["first"] is None:
+            state["first"] = t
+        if vk == 0:
+            state["min"] = v if state["min"] is None else min(state["min"], v)
+        elif vk == 2:
+            state["nan"] = True
+        state["n"] += 1
+        if state["min"] is not None:
+            kind, value = 0, state["min"]
+        else:
+            kind, value = (2 if state["nan"] else 1), 0.0
+        return [(key, seq, t, state["first"], value, kind, state["n"])]
+
+    def deadline(self, state):
+        return None
