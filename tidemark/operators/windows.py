@@ -13,7 +13,7 @@ from typing import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.timecols import floor_to, plus, to_micros
+from tidemark.functions.timecols import floor_to, plus
 
 
 def tumble(
