@@ -475,6 +475,48 @@ def start_late_row_split(
     return _writer(out, checkpoint, trigger).format("parquet").option("path", out_path).start()
 
 
+def start_watermark_trace(
+    spark: SparkSession, lines_dir: str, out_path: str, checkpoint: str, trigger: dict,
+    delay: str = "1 millisecond", buckets: int = 16, max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """The merged seconds and milliseconds feeds, each event tagged with the
+    engine's combined watermark: each feed gets its own watermark and Spark
+    combines the inputs of a union by taking the smaller one, so a feed with
+    no rows yet holds the combined watermark back."""
+    feeds = [
+        key_event_stream(spark, lines_dir, source, None, max_files_per_trigger)
+        .withWatermark("ts", delay).withColumn("source", F.lit(source))
+        for source in ("feed_s", "feed_ms")
+    ]
+    merged = feeds[0].unionByName(feeds[1])
+    staged = merged.select(
+        "line_id", "key", "source", "ts", F.unix_micros("ts").alias("t"),
+        F.pmod(F.hash("line_id"), F.lit(buckets)).alias("_bucket"),
+    )
+    flagged = staged.groupBy("_bucket").applyInPandasWithState(
+        _flag_late_with_source,
+        "line_id long, key string, source string, t long, watermark_us long, is_late boolean",
+        "n long", "Append", "NoTimeout",
+    )
+    out = flagged.select(
+        "line_id", "source", "key", F.timestamp_micros("t").alias("ts"),
+        F.timestamp_micros("watermark_us").alias("watermark"), "is_late",
+    )
+    return _writer(out, checkpoint, trigger).format("parquet").option("path", out_path).start()
+
+
+def _flag_late_with_source(key, pdfs, state):
+    import pandas as pd
+
+    wm_us = state.getCurrentWatermarkMs() * 1000
+    for pdf in pdfs:
+        pdf = pdf.drop_duplicates("line_id")
+        out = pdf[["line_id", "key", "source", "t"]].copy()
+        out["watermark_us"] = wm_us if wm_us > 0 else None
+        out["is_late"] = (pdf["t"] < wm_us) if wm_us > 0 else False
+        yield pd.DataFrame(out)
+
+
 def read_sink(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
