@@ -140,3 +140,33 @@ def test_arrival_delay_profile_against_exact_values(spark, sf01):
         # percentile_approx returns a value whose rank is within 1/10000 of n
         lo, hi = np.searchsorted(d, r.p50_delay_ms, "left"), np.searchsorted(d, r.p50_delay_ms, "right")
         assert lo <= 0.5 * len(d) + 1 and hi >= 0.5 * len(d) - 1
+
+
+def test_scratch_root_falls_back_only_in_local_mode():
+    import pytest as _pytest
+
+    from tidemark.session import scratch_root
+
+    class Conf:
+        def get(self, key, default=None):
+            return default
+
+    class Context:
+        def __init__(self, master):
+            self.master, self.dir = master, None
+
+        def getCheckpointDir(self):
+            return self.dir
+
+        def setCheckpointDir(self, d):
+            self.dir = d + "/ctx"
+
+    class Session:
+        def __init__(self, master):
+            self.conf, self.sparkContext = Conf(), Context(master)
+
+    local = Session("local[2]")
+    root = scratch_root(local)
+    assert root.endswith("/ctx") and scratch_root(local) == root
+    with _pytest.raises(RuntimeError):
+        scratch_root(Session("yarn"))

@@ -21,8 +21,9 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 def scratch_root(spark: SparkSession) -> str:
     """Return the shared folder for intermediates (``spark.checkpoint.dir``).
 
-    On a cluster the setting must be present; in local mode a private
-    temporary folder is created and recorded in the session when it is unset.
+    On a cluster the setting must be present; in local mode, when it is
+    unset, a private temporary folder becomes the context's checkpoint
+    folder and is used from then on.
     """
     root = spark.conf.get(_CHECKPOINT_KEY, None)
     if not root:
@@ -35,10 +36,8 @@ def scratch_root(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; multi-pass operators need a shared "
             "folder that every executor can reach"
         )
-    root = tempfile.mkdtemp(prefix="tidemark-scratch-")
-    spark.conf.set(_CHECKPOINT_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-scratch-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def new_scratch_path(spark: SparkSession, name: str) -> str:
