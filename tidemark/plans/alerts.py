@@ -12,13 +12,19 @@ from tidemark.plans.windows import keyed_readings, valid_readings
 
 
 def event_time_followup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A follow-up 10 s after each event's time; same key and time merge."""
-    return followups(key_events(spark, data_dir, "feed_s"), "key", "ts", "10 seconds")
+    """A follow-up 10 s after each event's time; same key and time merge.
+
+    Follow-ups merge anyway, so repeated lines need no separate removal.
+    """
+    return followups(key_events(spark, data_dir, "feed_s", distinct=False), "key", "ts", "10 seconds")
 
 
 def arrival_time_followup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A follow-up 10 s after each event arrived, whatever time it carries."""
-    return followups(key_events(spark, data_dir, "feed_s"), "key", "arrival_ts", "10 seconds")
+    """A follow-up 10 s after each event arrived, whatever time it carries.
+
+    Follow-ups merge anyway, so repeated lines need no separate removal.
+    """
+    return followups(key_events(spark, data_dir, "feed_s", distinct=False), "key", "arrival_ts", "10 seconds")
 
 
 def temperature_alerts(readings: DataFrame, hold: str = "1 second") -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.text import ASCII_WHITESPACE, fields, split_tokens, whole_number
 from tidemark.functions.timecols import to_micros, utc_date
 from tidemark.sources.batches import path_exists
-from tidemark.sources.tables import read_deliveries
+from tidemark.sources.tables import read_deliveries, read_table
 
 # --------------------------------------------------------------------------
 # Sensor readings
@@ -181,9 +181,18 @@ def parse_key_lines(lines: DataFrame, unit: str) -> tuple[DataFrame, DataFrame]:
 SOURCE_UNITS = {"feed_s": "seconds", "feed_ms": "ms"}
 
 
-def key_events(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
-    """Parsed events of one feed (``feed_s`` or ``feed_ms``)."""
-    lines = read_deliveries(spark, data_dir, "key_lines", where=F.col("source") == source)
+def key_events(spark: SparkSession, data_dir: str, source: str, distinct: bool = True) -> DataFrame:
+    """Parsed events of one feed (``feed_s`` or ``feed_ms``).
+
+    With ``distinct=False`` redelivered lines are kept, for callers whose
+    result does not change when a line repeats and so can skip the shuffle
+    that drops copies.
+    """
+    where = F.col("source") == source
+    if distinct:
+        lines = read_deliveries(spark, data_dir, "key_lines", where=where)
+    else:
+        lines = read_table(spark, data_dir, "key_lines").where(where)
     events, _ = parse_key_lines(lines, SOURCE_UNITS[source])
     return events
 

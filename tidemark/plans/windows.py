@@ -75,8 +75,14 @@ def window_apply_avg_5s(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _window_min_max(spark: SparkSession, data_dir: str) -> DataFrame:
+    # A repeated delivery cannot change a minimum or a maximum, so the
+    # readings are not de-duplicated first: the partial aggregate absorbs
+    # copies before the only shuffle.
+    readings = read_table(spark, data_dir, "sensor_readings").where(
+        F.col("sensor_id").isNotNull() & F.col("ts").isNotNull()
+    ).select("sensor_id", "ts", "temperature")
     return tumbling_aggregate(
-        keyed_readings(spark, data_dir), ["sensor_id"], "ts", "5 seconds",
+        readings, ["sensor_id"], "ts", "5 seconds",
         [F.min("temperature").alias("min_temperature"), F.max("temperature").alias("max_temperature")],
     )
 
