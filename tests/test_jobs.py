@@ -170,3 +170,26 @@ def test_scratch_root_falls_back_only_in_local_mode():
     assert root.endswith("/ctx") and scratch_root(local) == root
     with _pytest.raises(RuntimeError):
         scratch_root(Session("yarn"))
+
+
+def test_map_with_setup_covers_tasks_without_rows(spark):
+    marks = tempfile.mkdtemp(prefix="setup-empty-")
+
+    def setup():
+        from pyspark import TaskContext
+
+        label = f"p{TaskContext.get().partitionId()}"
+        with open(os.path.join(marks, f"setup-{label}"), "a") as fh:
+            fh.write("x")
+        return label
+
+    def teardown(label):
+        with open(os.path.join(marks, f"teardown-{label}"), "a") as fh:
+            fh.write("x")
+
+    lines = spark.createDataFrame([(1, "a"), (2, None), (3, "c")], "line_id long, line string").repartition(8)
+    out = map_lines_with_setup(lines, setup=setup, teardown=teardown).collect()
+    assert sorted(r.line_id for r in out) == [1, 2, 3]
+    files = os.listdir(marks)
+    assert len([f for f in files if f.startswith("setup-")]) == 8
+    assert len([f for f in files if f.startswith("teardown-")]) == 8
