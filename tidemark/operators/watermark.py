@@ -52,7 +52,7 @@ def with_periodic_watermark(
     interval: int | str,
     delay: int | str,
     out: str = "watermark",
-    max_broadcast_buckets: int = 2_000_000,
+    max_broadcast_buckets: int = 500_000,
 ) -> DataFrame:
     """Add ``out`` for a watermark refreshed only every ``interval`` of arrival time.
 
