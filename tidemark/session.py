@@ -26,18 +26,21 @@ def scratch_root(spark: SparkSession) -> str:
     folder and is used from then on.
     """
     root = spark.conf.get(_CHECKPOINT_KEY, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
     if root:
         return root
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
+    try:
+        context = spark.sparkContext
+    except Exception:  # a remote (Spark Connect) session has no local context
+        context = None
+    if context is not None and context.getCheckpointDir():
+        return context.getCheckpointDir()
+    if context is None or not (context.master or "").startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; multi-pass operators need a shared "
             "folder that every executor can reach"
         )
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-scratch-"))
-    return spark.sparkContext.getCheckpointDir()
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-scratch-"))
+    return context.getCheckpointDir()
 
 
 def new_scratch_path(spark: SparkSession, name: str) -> str:
