@@ -260,3 +260,61 @@ def test_custom_mergeable_aggregate(spark):
                            {"total": F.sum("temperature"), "n": F.count("temperature")},
                            lambda acc: acc["total"] / acc["n"], out="avg")
     assert sorted((ms_of(r.window_start), r.avg) for r in out.collect()) == [(0, 4.0), (5000, 4.0)]
+
+
+def _readings(spark, rows):
+    return spark.createDataFrame(
+        [(i, "s", at_ms(ms), v) for i, (ms, v) in enumerate(rows)],
+        "seq long, sensor_id string, ts timestamp, temperature double",
+    )
+
+
+SMALL = [(1000, 5.0), (2000, 3.0), (6000, 4.0)]
+
+
+def test_running_min_keeps_the_first_time(spark):
+    from tidemark.plans.rolling import running_min_of
+
+    out = running_min_of(_readings(spark, SMALL)).orderBy("seq").collect()
+    assert [(ms_of(r.first_ts), r.min_temperature) for r in out] == [(1000, 5.0), (1000, 3.0), (1000, 3.0)]
+
+
+def test_running_reduce_zeroes_later_times(spark):
+    from tidemark.plans.rolling import running_reduce_of
+
+    out = running_reduce_of(_readings(spark, SMALL)).orderBy("seq").collect()
+    epoch_ms = [ms_of(r.ts) + BASE_MS for r in out]
+    assert [(t, r.temperature) for t, r in zip(epoch_ms, out)] == [
+        (BASE_MS + 1000, 5.0), (0, 3.0), (0, 3.0)]
+
+
+def test_window_min_zeroes_time_of_shared_windows(spark):
+    from tidemark.plans.windows import window_min_of
+
+    got = [(r.temperature, ms_of(r.ts) + BASE_MS) for r in window_min_of(_readings(spark, SMALL)).collect()]
+    assert got == [(3.0, 0)]
+
+
+def test_window_statistics_per_5s(spark):
+    from tidemark.plans.windows import window_stats_of
+
+    got = sorted((ms_of(r.window_start), ms_of(r.window_end), r.avg_temperature, r.min_temperature,
+                  r.max_temperature) for r in window_stats_of(_readings(spark, SMALL), "5 seconds").collect())
+    assert got == [(0, 5000, 4.0, 3.0, 5.0), (5000, 10000, 4.0, 4.0, 4.0)]
+
+
+def test_freezing_alarm_side_output(spark):
+    from tidemark.plans.routing import freezing_outputs
+
+    main, alarms = freezing_outputs(_readings(spark, [(0, 31.9), (1, 32.0), (2, 40.0)]).withColumn(
+        "arrival_ts", F.col("ts")))
+    assert main.count() == 3
+    assert [(r.temperature, r.alarm) for r in alarms.collect()] == [(31.9, "s low temperature")]
+
+
+def test_window_close_counts(spark):
+    rows = [(i, "k", at_ms(ms), at_ms(100_000 + i)) for i, ms in enumerate([1000, 2500, 2600, 12000])]
+    events = spark.createDataFrame(rows, "line_id long, key string, ts timestamp, arrival_ts timestamp")
+    marked = with_watermark(events, "ts", ["arrival_ts", "line_id"], "1 ms")
+    got = sorted((ms_of(r.window_end), r["count"]) for r in expired_window_counts(marked, "10 seconds").collect())
+    assert got == [(10000, 3), (20000, 1)]

@@ -9,34 +9,43 @@ from tidemark.operators.scan import Running, keyed_scan
 from tidemark.plans.windows import epoch, keyed_readings, valid_readings
 
 
-def _running_min(spark: SparkSession, data_dir: str) -> DataFrame:
-    readings = keyed_readings(spark, data_dir).select("seq", "sensor_id", "ts", "temperature")
+def running_min_of(readings: DataFrame) -> DataFrame:
+    """Per reading (``seq, sensor_id, ts, temperature``), the sensor's lowest
+    temperature so far in order ``(ts, seq)``, its first time and the
+    reading's position (``_n``, from 1)."""
     return keyed_scan(
-        readings, ["sensor_id"], ["ts", "seq"],
+        readings.select("seq", "sensor_id", "ts", "temperature"), ["sensor_id"], ["ts", "seq"],
         [Running("min_temperature", "min", "temperature"), Running("first_ts", "first", "ts"),
          Running("_n", "count")],
         name="running-min",
     )
 
 
+def running_reduce_of(readings: DataFrame) -> DataFrame:
+    """A running reduce keeping the lowest temperature: a sensor's first
+    reading passes unchanged, every later one carries the running minimum and
+    the epoch as its time."""
+    scanned = running_min_of(readings)
+    first = F.col("_n") == 1
+    return scanned.select(
+        "seq", "sensor_id",
+        F.when(first, F.col("ts")).otherwise(epoch()).alias("ts"),
+        F.when(first, F.col("temperature")).otherwise(F.col("min_temperature")).alias("temperature"),
+    )
+
+
 def running_min_per_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per reading, the sensor's lowest temperature so far in event order,
     labelled with the time of the sensor's first reading (a keyed running
     minimum keeps the other fields of the key's first record)."""
-    return _running_min(spark, data_dir).select("seq", "sensor_id", "first_ts", "min_temperature")
+    return running_min_of(keyed_readings(spark, data_dir)).select(
+        "seq", "sensor_id", "first_ts", "min_temperature")
 
 
 def running_reduce_per_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A running reduce keeping the lowest temperature: a sensor's first reading
-    passes unchanged, every later one carries the running minimum and the
-    epoch as its time."""
-    scanned = _running_min(spark, data_dir)
-    first = F.col("_n") == 1
-    return scanned.select(
-        "seq", "sensor_id",
-        F.when(first, F.col("ts")).otherwise(epoch()).alias("ts"),
-        F.when(first, F.col("temperature")).otherwise(F.col("min_temperature")).alias("temperature"),
-    )
+    """A running reduce keeping the lowest temperature per sensor (see
+    :func:`running_reduce_of`)."""
+    return running_reduce_of(keyed_readings(spark, data_dir))
 
 
 def last_state(readings: DataFrame) -> DataFrame:

@@ -31,11 +31,11 @@ def valid_readings(spark: SparkSession, data_dir: str, columns: list[str] = READ
     return read_deliveries(spark, data_dir, "sensor_readings", columns, valid)
 
 
-def window_min_10s(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lowest temperature per sensor and 10 s window; the time is the reading's
-    own when the window holds one reading, else the epoch."""
+def window_min_of(readings: DataFrame, size: str = "10 seconds") -> DataFrame:
+    """Lowest temperature per sensor and window; the time is the reading's own
+    when the window holds one reading, else the epoch."""
     out = tumbling_aggregate(
-        keyed_readings(spark, data_dir), ["sensor_id"], "ts", "10 seconds",
+        readings, ["sensor_id"], "ts", size,
         [F.min("temperature").alias("temperature"), F.count(F.lit(1)).alias("_n"), F.min("ts").alias("_ts")],
     )
     return out.select(
@@ -45,6 +45,22 @@ def window_min_10s(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def window_stats_of(readings: DataFrame, size: str = "5 seconds") -> DataFrame:
+    """Mean, lowest and highest temperature per sensor and window, with both
+    bounds: every tumbling-window statistic of the readings in one
+    aggregation."""
+    return tumbling_aggregate(
+        readings, ["sensor_id"], "ts", size,
+        [F.avg("temperature").alias("avg_temperature"), F.min("temperature").alias("min_temperature"),
+         F.max("temperature").alias("max_temperature")],
+    )
+
+
+def window_min_10s(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lowest temperature per sensor and 10 s window (see :func:`window_min_of`)."""
+    return window_min_of(keyed_readings(spark, data_dir))
+
+
 def _window_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     return tumbling_aggregate(
         keyed_readings(spark, data_dir), ["sensor_id"], "ts", "5 seconds",
