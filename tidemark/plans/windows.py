@@ -62,10 +62,7 @@ def window_min_10s(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _window_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tumbling_aggregate(
-        keyed_readings(spark, data_dir), ["sensor_id"], "ts", "5 seconds",
-        [F.avg("temperature").alias("avg_temperature")],
-    )
+    return window_stats_of(keyed_readings(spark, data_dir), "5 seconds")
 
 
 def window_avg_5s(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,14 +90,11 @@ def window_apply_avg_5s(spark: SparkSession, data_dir: str) -> DataFrame:
 def _window_min_max(spark: SparkSession, data_dir: str) -> DataFrame:
     # A repeated delivery cannot change a minimum or a maximum, so the
     # readings are not de-duplicated first: the partial aggregate absorbs
-    # copies before the only shuffle.
+    # copies before the only shuffle.  Unused aggregates are pruned.
     readings = read_table(spark, data_dir, "sensor_readings").where(
         F.col("sensor_id").isNotNull() & F.col("ts").isNotNull()
     ).select("sensor_id", "ts", "temperature")
-    return tumbling_aggregate(
-        readings, ["sensor_id"], "ts", "5 seconds",
-        [F.min("temperature").alias("min_temperature"), F.max("temperature").alias("max_temperature")],
-    )
+    return window_stats_of(readings, "5 seconds")
 
 
 def window_min_max_5s(spark: SparkSession, data_dir: str) -> DataFrame:
