@@ -318,3 +318,34 @@ def test_window_close_counts(spark):
     marked = with_watermark(events, "ts", ["arrival_ts", "line_id"], "1 ms")
     got = sorted((ms_of(r.window_end), r["count"]) for r in expired_window_counts(marked, "10 seconds").collect())
     assert got == [(10000, 3), (20000, 1)]
+
+
+def test_python_window_function_sees_key_bounds_and_rows(spark):
+    import pandas as pd
+
+    from tidemark.operators.windows import window_apply_pandas
+
+    def describe(key, window, rows):
+        return pd.DataFrame({"sensor_id": [key[0]], "start": [window[0]], "n": [len(rows)],
+                             "top": [rows["temperature"].max()]})
+
+    out = window_apply_pandas(_readings(spark, SMALL), ["sensor_id"], "ts", "5 seconds", describe,
+                              "sensor_id string, start timestamp, n long, top double")
+    assert sorted((ms_of(r.start), r.n, r.top) for r in out.collect()) == [(0, 2, 5.0), (5000, 1, 4.0)]
+
+
+def test_process_function_with_tagged_outputs(spark):
+    import pandas as pd
+
+    from tidemark.operators.routing import process_with_outputs
+
+    def classify(batch):
+        # every reading goes to "main"; readings below 32 also go to "alarm"
+        main = batch.assign(output="main")
+        alarm = batch[batch["temperature"] < 32.0].assign(output="alarm")
+        return pd.concat([main, alarm])[["seq", "temperature", "output"]]
+
+    outs = process_with_outputs(_readings(spark, [(0, 31.9), (1, 32.0), (2, 40.0)]), classify,
+                                "seq long, temperature double, output string", ["main", "alarm"])
+    assert outs["main"].count() == 3
+    assert [r.temperature for r in outs["alarm"].collect()] == [31.9]

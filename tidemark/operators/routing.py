@@ -6,7 +6,7 @@ plain predicates reach the Parquet scan.
 
 from __future__ import annotations
 
-from typing import Callable, Iterator, Mapping
+from typing import Callable, Iterator, Mapping, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -84,6 +84,32 @@ def map_with_setup(
     return df.mapInPandas(run, schema)
 
 
+def process_with_outputs(
+    df: DataFrame,
+    fn: Callable[[pd.DataFrame], pd.DataFrame],
+    schema: str,
+    tags: Sequence[str],
+    tag_col: str = "output",
+) -> dict[str, DataFrame]:
+    """Run a per-row Python process function that may emit rows to several
+    outputs, and return one DataFrame per output tag.
+
+    ``fn`` maps a pandas batch to a pandas DataFrame matching ``schema``,
+    which must include ``tag_col`` naming each emitted row's output.  The
+    function runs once per batch; each returned DataFrame filters the same
+    lazily computed result, so write them from one job (or cache the result)
+    to run the function once.  Prefer column expressions and
+    :func:`side_outputs` whenever they can state the logic.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield fn(batch)
+
+    emitted = df.mapInPandas(run, schema)
+    return {tag: emitted.where(F.col(tag_col) == tag).drop(tag_col) for tag in tags}
+
+
 def co_map(left: DataFrame, left_cols: list[Column], right: DataFrame, right_cols: list[Column]) -> DataFrame:
     """Apply one projection to each input and merge the results (not a join).
 

@@ -100,6 +100,32 @@ def window_apply(
     return grouped.select(*keys, "window_start", "window_end", fn(F.col("_rows")).alias("result"))
 
 
+def window_apply_pandas(
+    df: DataFrame,
+    keys: Sequence[str],
+    ts: str,
+    size: int | str,
+    fn: Callable,
+    schema: str,
+) -> DataFrame:
+    """Hand each key's window to a Python function, for logic that no column
+    expression can state.
+
+    ``fn(key, window, rows)`` receives the grouping key as a tuple, the window
+    as ``(start, end)`` timestamps and the window's rows as a pandas
+    DataFrame, and returns a pandas DataFrame matching ``schema``.  This is
+    the slowest path (rows cross to Python grouped per window); prefer
+    :func:`window_apply` or :func:`tumbling_aggregate`.
+    """
+    windowed = tumble(df.where(F.col(ts).isNotNull()), ts, size)
+
+    def call(group_key, pdf):
+        *k, start, end = group_key
+        return fn(tuple(k), (start, end), pdf)
+
+    return windowed.groupBy(*keys, "window_start", "window_end").applyInPandas(call, schema)
+
+
 def mean_of_rows(rows: Column, value: str) -> Column:
     """Mean of ``value`` over an array of row structs: nulls are ignored (null
     when every value is null) and any NaN makes the mean NaN."""
