@@ -33,7 +33,9 @@ from tidemark.plans.routing import freezing_outputs
 from tidemark.sources.batches import read_batches, write_attempt
 from tidemark.sources.sinks import start_outputs
 from tidemark.sources.tables import SCHEMAS
-from tidemark.streaming.ordered import GateFold, OrderedFoldProcessor, PeriodicFold, RisingFold, RunningMinFold
+from tidemark.streaming.ordered import (
+    GateFold, OccurrenceCountFold, OrderedFoldProcessor, PeriodicFold, RisingFold, RunningMinFold,
+)
 
 # Longest delay between an event and its arrival that the feeds allow.
 LATENESS = "13 hours"
@@ -116,6 +118,27 @@ def start_word_totals(
     return _writer(totals, checkpoint, trigger, "update").foreachBatch(_batch_folders(changes_path)).start()
 
 
+def start_running_word_count(
+    spark: SparkSession, lines_dir: str, out_path: str, checkpoint: str, trigger: dict,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """One row per word occurrence with the word's running count in arrival
+    order ``(arrival_ts, line_id, pos)``, from keyed state per word; words
+    split at single spaces as in the table job."""
+    use_rocksdb_state(spark)
+    lines = folder_stream(spark, lines_dir, "word_lines", max_files_per_trigger)
+    words = lines.select(
+        "line_id", "arrival_ts", F.posexplode(split_tokens(F.col("line"), SPACE)).alias("pos", "word")
+    ).select(
+        "word", F.col("arrival_ts").alias("_ts"), F.unix_micros("arrival_ts").alias("t"), "line_id",
+        F.col("pos").cast("int").alias("pos"),
+    )
+    counted = _fold_stream(words, "word", OccurrenceCountFold(),
+                           "word string, line_id long, pos int, running_count long")
+    return _writer(counted.select("line_id", "pos", "word", "running_count"), checkpoint, trigger) \
+        .format("parquet").option("path", out_path).start()
+
+
 def read_word_totals(spark: SparkSession, changes_path: str) -> DataFrame:
     """Current totals: each word's value from the latest batch that changed it."""
     changes = read_batches(spark, changes_path)

@@ -284,3 +284,31 @@ class RunningMinFold:
 
     def deadline(self, state):
         return None
+
+
+class OccurrenceCountFold:
+    """Running count per key in order, one output per row: the key's number
+    of rows so far, this one included (a word's running count in arrival
+    order, keyed by word)."""
+
+    buffer_schema = "t long, line_id long, pos int"
+    output_columns = ["word", "line_id", "pos", "running_count"]
+
+    def initial(self) -> dict:
+        return {"n": 0}
+
+    def rows(self, pdf):
+        return list(zip(pdf["t"].tolist(), pdf["line_id"].tolist(), pdf["pos"].tolist()))
+
+    def ident(self, row):
+        return (row[1], row[2])
+
+    def advance(self, key, state, until):
+        return []
+
+    def step(self, key, state, row):
+        state["n"] += 1
+        return [(key, row[1], row[2], state["n"])]
+
+    def deadline(self, state):
+        return None
