@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.functions.text import SPACE, split_tokens
+from tidemark.functions.text import ASCII_WHITESPACE, SPACE, split_tokens
 from tidemark.functions.timecols import to_micros
 from tidemark.operators.joins import interval_join
 from tidemark.operators.keyed_table import merge_last_state
@@ -118,6 +118,20 @@ def start_word_totals(
     return _writer(totals, checkpoint, trigger, "update").foreachBatch(_batch_folders(changes_path)).start()
 
 
+def start_window_word_count(
+    spark: SparkSession, lines_dir: str, out_path: str, checkpoint: str, trigger: dict,
+    size: str = "5 seconds", max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Count of each token (split at single ASCII white-space characters) per
+    tumbling window of its line's arrival time, appended once the
+    arrival-time watermark closes the window."""
+    lines = distinct_arrivals(folder_stream(spark, lines_dir, "word_lines", max_files_per_trigger), "line_id")
+    tokens = lines.select("arrival_ts", F.explode(split_tokens(F.col("line"), ASCII_WHITESPACE)).alias("word"))
+    counts = tokens.groupBy(F.window("arrival_ts", size).alias("w"), "word").agg(F.count(F.lit(1)).alias("count"))
+    out = counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "count")
+    return _writer(out, checkpoint, trigger).format("parquet").option("path", out_path).start()
+
+
 def start_running_word_count(
     spark: SparkSession, lines_dir: str, out_path: str, checkpoint: str, trigger: dict,
     max_files_per_trigger: int | None = None,
