@@ -20,6 +20,8 @@ the same checkpoint resumes where the stopped run left off:
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -45,6 +47,27 @@ REDELIVERY_WINDOW = "1 hour"
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int):
+    """Start streaming queries with ``partitions`` shuffle (and state-store)
+    partitions.
+
+    A stateful query fixes its state partitioning from
+    ``spark.sql.shuffle.partitions`` when it first starts and keeps it in its
+    checkpoint; each partition is a state store that every micro-batch opens.
+    Size it to the state and the cluster: far more partitions than cores make
+    small streams slow.  The session's setting is restored on exit; queries
+    started inside keep the value they started with.
+    """
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, old)
+
+
 def folder_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of the Parquet files arriving in ``folder``, read with the
     declared schema of ``table``."""
