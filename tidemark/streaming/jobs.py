@@ -205,6 +205,31 @@ def start_window_avg_bounds(
     return _writer(out, checkpoint, trigger).format("parquet").option("path", out_path).start()
 
 
+def start_window_stats(
+    spark: SparkSession, readings_dir: str, out_path: str, checkpoint: str, trigger: dict,
+    size: str = "5 seconds", max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Per sensor and tumbling window of event time: readings, lowest,
+    highest and mean temperature, and the reading's own time when the window
+    holds exactly one reading (else the epoch), appended once per window when
+    it closes under the 13 h lateness bound."""
+    readings = folder_stream(spark, readings_dir, "sensor_readings", max_files_per_trigger).where(
+        F.col("sensor_id").isNotNull() & F.col("ts").isNotNull()
+    )
+    readings = readings.withWatermark("ts", LATENESS).dropDuplicates(["seq", "ts"])
+    stats = readings.groupBy("sensor_id", F.window("ts", size).alias("w")).agg(
+        F.count(F.lit(1)).alias("readings"), F.min("temperature").alias("min_temperature"),
+        F.max("temperature").alias("max_temperature"), F.avg("temperature").alias("avg_temperature"),
+        F.min(F.unix_micros("ts")).alias("_first"),
+    )
+    out = stats.select(
+        "sensor_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "readings",
+        "min_temperature", "max_temperature", "avg_temperature",
+        F.timestamp_micros(F.when(F.col("readings") == 1, F.col("_first")).otherwise(F.lit(0))).alias("ts"),
+    )
+    return _writer(out, checkpoint, trigger).format("parquet").option("path", out_path).start()
+
+
 def start_freezing_alarms(
     spark: SparkSession, readings_dir: str, main_path: str, alarms_path: str, checkpoint: str, trigger: dict,
     max_files_per_trigger: int | None = None,
