@@ -249,3 +249,31 @@ def test_keyed_scan_keeps_large_integers_and_far_times_exact(spark):
     assert out[1].v == big and out[2].v is None and out[3].v == big + 1
     assert out[3].mx == big + 1 and out[2].mx == big
     assert out[1].t is None and out[2].t.year == 9999 and out[2].t.microsecond == 999999
+
+
+@pytest.mark.parametrize("seed", [11, 12])
+def test_interval_join_matches_loop_at_range_ends(spark, seed):
+    from tidemark.operators.joins import interval_join, interval_semi_join
+
+    rnd = random.Random(seed)
+    width = 1_100_000  # ms: the range width, also the bucket width
+    clicks = []
+    for i in range(120):
+        base = rnd.choice([0, width, 2 * width, -width]) + rnd.choice([0, 1, -1, 600_000, 499_999])
+        clicks.append((i, rnd.choice(["hot"] * 6 + ["u", "v"]), base + rnd.randrange(-3, 4) * 100_000))
+    browses = []
+    for j, (_, u, t) in enumerate(clicks * 2):
+        off = rnd.choice([-600_000, 500_000, -600_001, 500_001, 0, 1, -1, 250_000])
+        browses.append((j, u if rnd.random() < 0.8 else "v", t + off))
+    c = spark.createDataFrame(clicks, "c_id long, c_user string, t long").select(
+        "c_id", "c_user", F.timestamp_millis("t").alias("c_ts"))
+    b = spark.createDataFrame(browses, "b_id long, b_user string, t long").select(
+        "b_id", "b_user", F.timestamp_millis("t").alias("b_ts"))
+    got = sorted((r.c_id, r.b_id) for r in interval_join(
+        c, b, "c_user", "b_user", "c_ts", "b_ts", "-600 seconds", "500 seconds").collect())
+    want = sorted((ci, bi) for ci, cu, ct in clicks for bi, bu, bt in browses
+                  if cu == bu and ct - 600_000 <= bt <= ct + 500_000)
+    assert got == want
+    semi = sorted(r.c_id for r in interval_semi_join(
+        c, b, "c_id", "c_user", "b_user", "c_ts", "b_ts", "-600 seconds", "500 seconds").collect())
+    assert semi == sorted({ci for ci, _ in want})
