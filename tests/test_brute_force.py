@@ -277,3 +277,33 @@ def test_interval_join_matches_loop_at_range_ends(spark, seed):
     semi = sorted(r.c_id for r in interval_semi_join(
         c, b, "c_id", "c_user", "b_user", "c_ts", "b_ts", "-600 seconds", "500 seconds").collect())
     assert semi == sorted({ci for ci, _ in want})
+
+
+def _spans_expected(cmds):
+    events = []
+    for cid, k, t, dur in cmds:
+        events.append((k, t, 0, cid))
+        events.append((k, t + dur, 2, cid))
+    events.sort()
+    spans, open_at = [], {}
+    for k, t, prio, _ in events:
+        if prio == 0 and k not in open_at:
+            open_at[k] = t
+        elif prio == 2 and k in open_at:
+            spans.append((k, open_at.pop(k), t))
+    return sorted(spans)
+
+
+@pytest.mark.parametrize("seed", [13, 14])
+def test_gate_spans_match_loop(spark, seed):
+    from tidemark.operators.gate import gate_intervals
+
+    rnd = random.Random(seed)
+    cmds = [(i, rnd.choice(["hot"] * 5 + ["a", "b"]), rnd.randrange(0, 60) * 100, rnd.choice([100, 300, 500, 1200]))
+            for i in range(80)]
+    c = spark.createDataFrame(cmds, "cmd_id long, sensor_id string, t long, dur long").select(
+        "cmd_id", "sensor_id", F.timestamp_millis("t").alias("ts"),
+        F.timestamp_millis(F.col("t") + F.col("dur")).alias("close_ts")).repartition(3)
+    got = sorted((r.sensor_id, F_ms(r.open_ts), F_ms(r.close_ts)) for r in gate_intervals(
+        c, key="sensor_id", cmd_id="cmd_id", cmd_ts="ts", cmd_close_ts="close_ts").collect())
+    assert got == _spans_expected(cmds)
