@@ -307,3 +307,22 @@ def test_gate_spans_match_loop(spark, seed):
     got = sorted((r.sensor_id, F_ms(r.open_ts), F_ms(r.close_ts)) for r in gate_intervals(
         c, key="sensor_id", cmd_id="cmd_id", cmd_ts="ts", cmd_close_ts="close_ts").collect())
     assert got == _spans_expected(cmds)
+
+
+def test_window_join_matches_loop_at_window_edges(spark):
+    from tidemark.operators.joins import window_join
+
+    rnd = random.Random(15)
+    left = [(i, rnd.choice(["hot"] * 4 + ["u"]), rnd.choice([0, 9_999, 10_000, 19_999, -1, -10_000]) + rnd.randrange(0, 3))
+            for i in range(60)]
+    right = [(j, rnd.choice(["hot"] * 4 + ["u"]), rnd.choice([0, 9_999, 10_000, 20_000, -1]) + rnd.randrange(0, 3))
+             for j in range(60)]
+    lf = spark.createDataFrame(left, "l_id long, l_user string, t long").select(
+        "l_id", "l_user", F.timestamp_millis("t").alias("l_ts"))
+    rf = spark.createDataFrame(right, "r_id long, r_user string, t long").select(
+        "r_id", "r_user", F.timestamp_millis("t").alias("r_ts"))
+    got = sorted((r.l_id, r.r_id, F_ms(r.window_start)) for r in window_join(
+        lf, rf, "l_user", "r_user", "l_ts", "r_ts", "10 seconds").collect())
+    want = sorted((li, ri, lt - lt % 10_000) for li, lu, lt in left for ri, ru, rt in right
+                  if lu == ru and lt - lt % 10_000 == rt - rt % 10_000)
+    assert got == want
