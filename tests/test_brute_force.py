@@ -326,3 +326,32 @@ def test_window_join_matches_loop_at_window_edges(spark):
     want = sorted((li, ri, lt - lt % 10_000) for li, lu, lt in left for ri, ru, rt in right
                   if lu == ru and lt - lt % 10_000 == rt - rt % 10_000)
     assert got == want
+
+
+def test_watermarks_match_loop(spark):
+    from tidemark.operators.watermark import with_periodic_watermark, with_watermark
+
+    rnd = random.Random(16)
+    rows = [(i, rnd.randrange(0, 50) * 1000, rnd.randrange(0, 200) * 100) for i in range(300)]
+    df = spark.createDataFrame(rows, "id long, t long, a long").select(
+        "id", F.timestamp_millis("t").alias("ts"), F.timestamp_millis("a").alias("arrival_ts")).repartition(4)
+    order = sorted(rows, key=lambda r: (r[2], r[0]))
+    best, want = None, {}
+    for i, t, _ in order:
+        want[i] = None if best is None else best - 5000
+        best = t if best is None else max(best, t)
+    got = {r.id: (None if r.watermark is None else F_ms(r.watermark))
+           for r in with_watermark(df, "ts", ["arrival_ts", "id"], "5 seconds").collect()}
+    assert got == want
+
+    bucket_max = {}
+    for _, t, a in rows:
+        b = a - a % 3000
+        bucket_max[b] = max(bucket_max.get(b, t), t)
+    want_p = {}
+    for i, _, a in rows:
+        earlier = [m for b, m in bucket_max.items() if b < a - a % 3000]
+        want_p[i] = max(earlier) - 10_000 if earlier else None
+    got_p = {r.id: (None if r.watermark is None else F_ms(r.watermark))
+             for r in with_periodic_watermark(df, "ts", "arrival_ts", "3 seconds", "10 seconds").collect()}
+    assert got_p == want_p
