@@ -9,8 +9,9 @@ from __future__ import annotations
 import datetime as dt
 import re
 
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tidemark.plans.ingest import parse_key_lines
 
@@ -43,12 +44,16 @@ def rules(line: str):
 
 @settings(max_examples=12, deadline=None)
 @given(lines=lines_strategy)
+@example(lines=["ab -62135596800", "ab 253402300799", "ab 253402300800", "ab 99999999999999999999"])
 def test_parse_matches_rules(spark, lines):
     stamp = dt.datetime(2024, 3, 4, tzinfo=dt.timezone.utc)
     df = spark.createDataFrame([(i, "feed_s", stamp, s) for i, s in enumerate(lines)],
                                "line_id long, source string, arrival_ts timestamp, line string")
     events, rejects = parse_key_lines(df, "seconds")
-    got = {r.line_id: ("event", r.key, r.ts) for r in events.collect()}
+    # Compared as epoch seconds: the client cannot turn every year-1 instant
+    # into a local datetime.
+    events = events.select("line_id", "key", F.unix_seconds("ts").alias("secs"))
+    got = {r.line_id: ("event", r.key, r.secs) for r in events.collect()}
     got.update({r.line_id: ("reject", r.reason) for r in rejects.collect()})
     assert set(got) == set(range(len(lines)))
     for i, line in enumerate(lines):
@@ -57,6 +62,4 @@ def test_parse_matches_rules(spark, lines):
         if want[0] == "reject":
             assert have == want, (line, have)
         else:
-            ts = have[2] if have[2].tzinfo else have[2].replace(tzinfo=dt.timezone.utc)
-            seconds = (ts - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(seconds=1)
-            assert have[:2] == want[:2] and seconds == want[2], (line, have)
+            assert have == want, (line, have)
