@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,3 +53,14 @@ def rank_buckets(rows: int) -> int:
     """Buckets for a distributed rank over ``rows`` rows: about the square root, so
     that neither one bucket nor the table of bucket totals grows out of one task."""
     return 1 << max(0, (max(rows, 1).bit_length()) // 2)
+
+
+def by_slices(work: Callable[[list[str]], Iterator], texts: list[str], most: int = 1_000_000) -> Iterator:
+    """The results of ``work`` over runs of texts of about ``most`` characters, so that
+    only one run's words are in memory."""
+    start = size = 0
+    for stop, text in enumerate(texts, 1):
+        size += len(text)
+        if size >= most or stop == len(texts):
+            yield from work(texts[start:stop])
+            start, size = stop, 0

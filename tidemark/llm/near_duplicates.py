@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import small_side, text_of, unused_name
+from tidemark.llm.common import by_slices, small_side, text_of, unused_name
 from tidemark.session import materialize
 
 SHINGLE, SIMILARITY = 5, 0.8
@@ -139,7 +139,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     def sign(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingler = Shingler()
         for part in parts:
-            sets = shingler.shingles(part["text"].tolist())
+            sets = [*by_slices(shingler.shingles, part["text"].tolist())]
             yield pd.DataFrame({
                 "doc_id": part["doc_id"], "text_hash": part["text_hash"],
                 "node": pd.array([int(mix(mix(s).sum(keepdims=True) + np.uint64(len(s))).view(np.int64)[0]) if len(s) else None for s in sets], "Int64"),
@@ -190,7 +190,7 @@ def _compare(docs: DataFrame, members: DataFrame, similarity: float) -> DataFram
     def shingle(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingler = Shingler()
         for part in parts:
-            part["shingles"] = [s.tobytes() for s in shingler.shingles(part.pop("text").tolist())]
+            part["shingles"] = [s.tobytes() for s in by_slices(shingler.shingles, part.pop("text").tolist())]
             yield part
 
     ready = (wanted.join(texts, F.col("hash") == F.col("text_hash")).select("node", "copies", "prefixes", "met", "text")

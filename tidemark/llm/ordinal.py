@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import text_of
+from tidemark.llm.common import by_slices, text_of
 
 BITS = 16
 #: Rated documents that a model is fitted on, at most; chosen by a hash of their id.
@@ -127,7 +127,7 @@ class CumulativeLink:
 
     def tails(self, texts: list[str]) -> np.ndarray:
         """P(grade > k) of each text, a column for each k."""
-        return 1 / (1 + np.exp(np.clip(self.thresholds[None, :] - self.latent(texts)[:, None], -40, 40)))
+        return 1 / (1 + np.exp(np.clip(self.thresholds[None, :] - np.array([*by_slices(self.latent, texts)]).reshape(-1, 1), -40, 40)))
 
 
 def fit_grades(docs: DataFrame, ratings: DataFrame, most: int = TRAINING_DOCUMENTS) -> CumulativeLink:

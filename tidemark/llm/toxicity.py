@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import text_of
+from tidemark.llm.common import by_slices, text_of
 
 BITS = 17
 #: What a subsequence counts for each character it skips; it skips one between neighbours at most.
@@ -204,7 +204,7 @@ class StringKernelSVM:
 
     def scores(self, texts: list[str]) -> np.ndarray:
         slope, offset = self.scale
-        return 1 / (1 + np.exp(-np.clip(slope * self.margins(texts) + offset, -40, 40)))
+        return 1 / (1 + np.exp(-np.clip(slope * np.array([*by_slices(self.margins, texts)]) + offset, -40, 40)))
 
 
 def train_svm(features: np.ndarray, target: np.ndarray, cost: np.ndarray, steps: int, penalty: float = 1e-4) -> tuple[np.ndarray, float]:
