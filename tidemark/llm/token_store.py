@@ -6,7 +6,9 @@ import hashlib
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -15,14 +17,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import text_of
+from tidemark.llm.common import by_slices, text_of
 
 #: Texts that train the dictionary, and the dictionary's size.
 DICTIONARY_DOCUMENTS, DICTIONARY_BYTES = 1_000, 64 << 10
 #: Compressed bytes of a block, which one row of a file holds.
 BLOCK_BYTES = 4 << 20
 #: Words whose ids a task remembers.
-REMEMBERED = 400_000
+REMEMBERED = 300_000
 
 BLOCKS = """part int, block int, first_id bigint, last_id bigint, dictionary string, tokens bigint,
     doc_ids array<bigint>, offsets array<int>, payload binary"""
@@ -37,29 +39,38 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
         self.dtype = np.dtype("<u2") if self.tokenizer.get_vocab_size() <= 1 << 16 else np.dtype("<u4")
+        self.code = "H" if self.dtype.itemsize == 2 else "I"
         self.end = b"" if end_id is None else np.array([end_id], self.dtype).tobytes()
         self.known: dict[str, bytes] = {}
 
-    def pieces(self, text: str) -> list[str]:
-        if not text:
-            return []
+    @staticmethod
+    def pieces(text: str) -> list[str]:
+        """Pieces of a text; a space went before each but the first."""
         if re.search(r" (?:\s|\Z)", text):
-            first, *rest = re.split(r" (?=\S)", text)
-        else:
-            first, *rest = text.split(" ")
-        return [first, *[" " + piece for piece in rest]] if first else [" " + piece for piece in rest]
+            return re.split(r" (?=\S)", text)
+        return text.split(" ")
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian ids of each text, with the end id."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
         split = [self.pieces(text) for text in texts]
-        new = list({piece for pieces in split for piece in pieces} - self.known.keys())
+        new = list({piece for pieces in split for piece in pieces[1:]} - self.known.keys())
         for at in range(0, len(new), 10_000):
             some = new[at : at + 10_000]
-            for piece, coded in zip(some, self.tokenizer.encode_batch(some, add_special_tokens=False)):
-                self.known[piece] = np.array(coded.ids, self.dtype).tobytes()
-        return [b"".join([*map(self.known.__getitem__, pieces), self.end]) for pieces in split]
+            self.known.update(zip(some, self.ids([" " + piece for piece in some])))
+        starts = self.ids([pieces[0] for pieces in split])
+        return [b"".join([start, *map(self.known.__getitem__, pieces[1:]), self.end]) for start, pieces in zip(starts, split)]
+
+    def ids(self, texts: list[str]) -> list[bytes]:
+        return [array(self.code, coded.ids).tobytes() for coded in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+
+@lru_cache(1)
+def shared_encoder(tokenizer_path: str, end_id: int | None) -> Encoder:
+    """The encoder of this process, which keeps its pieces from task to task."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark fills the cores
+    return Encoder(tokenizer_path, end_id)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int | None = None) -> None:
@@ -78,14 +89,15 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     """
     spark = docs.sparkSession
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of("text").alias("text"))
-    sample = rows.orderBy(F.xxhash64("doc_id"), "doc_id").select(F.substring("text", 1, 20_000)).limit(DICTIONARY_DOCUMENTS)
-    dictionary = train_dictionary(Encoder(tokenizer_path, end_id).encode([r[0] for r in sample.collect()]))
+    chosen = rows.select(F.col("doc_id").alias("chosen_id")).orderBy(F.xxhash64("chosen_id"), "chosen_id").limit(DICTIONARY_DOCUMENTS)
+    sample = rows.join(F.broadcast(chosen.distinct()), F.col("doc_id") == F.col("chosen_id"), "left_semi").select("text")
+    dictionary = train_dictionary([*by_slices(Encoder(tokenizer_path, end_id).encode, sorted(r[0] for r in sample.collect()))])
     name = hashlib.sha256(dictionary).hexdigest()
     spark.createDataFrame([(name, bytearray(dictionary))], "name string, content binary").write.parquet(f"{path}/dictionary")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer_path, end_id)
-        packer = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(dictionary))
+        encoder = shared_encoder(tokenizer_path, end_id)
+        packer = zstandard.ZstdCompressor(level=1, dict_data=zstandard.ZstdCompressionDict(dictionary))
         part, number = TaskContext.get().partitionId(), 0
         ids: list[int | None] = []
         frames: list[bytes] = []
@@ -100,7 +112,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
                 schema=schema)
 
         for batch in batches:
-            for doc_id, coded in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1).to_pylist())):
+            for doc_id, coded in zip(batch.column(0).to_pylist(), by_slices(encoder.encode, batch.column(1).to_pylist())):
                 ids.append(doc_id)
                 frames.append(packer.compress(coded))
                 tokens += len(coded) // encoder.dtype.itemsize
