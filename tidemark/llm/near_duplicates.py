@@ -16,7 +16,7 @@ SHINGLE, SIMILARITY = 5, 0.8
 #: Prefix trees of the forest, the longest prefix of each, and the recall to reach.
 TREES, LONGEST, RECALL = 20, 8, 0.999
 #: Texts that one task compares with as many others.
-BLOCK = 256
+BLOCK = 512
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
