@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import WORD_PATTERN, text_of, words_of
+from tidemark.llm.common import WORD_PATTERN, small_side, text_of, words_of
 from tidemark.session import materialize
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -103,6 +103,7 @@ def judge_documents(docs: DataFrame, trusted_ids: DataFrame, least_ratio: float
     null.  Without trusted texts every ratio is 0.  Equal rows get equal verdicts.
     """
     trusted = trusted_ids.where("doc_id is not null").select(F.col("doc_id").alias("trusted_id")).distinct()
+    trusted = small_side(materialize(trusted, "trusted-ids"))
     ratios = likelihood_ratios(docs, trusted)
     read = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), text_of("text").alias("text"))
     measured = rule_counts(read.withColumn("words", words_of(F.col("text"))))
