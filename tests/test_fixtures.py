@@ -45,14 +45,13 @@ def arrivals(spark, seconds, key="k"):
 
 
 def test_running_word_count(spark):
-    lines = ["hello world", "hello heihei", "you is hello", "he hello you"]
+    lines = ["red boat", "red kite red", "far kite", "boat"]
     df = spark.createDataFrame([(i, at_ms(i), l) for i, l in enumerate(lines)],
                                "line_id long, arrival_ts timestamp, line string")
     words = df.select("line_id", "arrival_ts", F.posexplode(split_tokens(F.col("line"), SPACE)).alias("pos", "word"))
     out = keyed_scan(words, ["word"], ["arrival_ts", "line_id", "pos"], [Running("n", "count")])
     got = [(r.word, r.n) for r in out.orderBy("line_id", "pos").collect()]
-    assert got == [("hello", 1), ("world", 1), ("hello", 2), ("heihei", 1), ("you", 1), ("is", 1),
-                   ("hello", 3), ("he", 1), ("hello", 4), ("you", 2)]
+    assert got == [("red", 1), ("boat", 1), ("red", 2), ("kite", 1), ("red", 3), ("far", 1), ("kite", 2), ("boat", 2)]
 
 
 def test_split_tokens_follows_split_rules(spark):
@@ -62,18 +61,18 @@ def test_split_tokens_follows_split_rules(spark):
 
 
 def test_flat_map_repeat(spark):
-    df = spark.createDataFrame([("white",), ("gray",), ("black",)], "color string")
-    out = repeat_rows(df, "color", {"white": 1, "black": 2})
-    assert sorted((r.color, r.copy) for r in out.collect()) == [("black", 1), ("black", 2), ("white", 1)]
+    df = spark.createDataFrame([("oak",), ("elm",), ("ash",), ("elm",)], "tree string")
+    out = repeat_rows(df, "tree", {"oak": 1, "elm": 3})
+    assert sorted((r.tree, r.copy) for r in out.collect()) == [("elm", n) for n in (1, 1, 2, 2, 3, 3)] + [("oak", 1)]
 
 
 def test_co_map_and_co_flat_map(spark):
-    w = spark.createDataFrame([("lisi", 120), ("laowang", 130)], "name string, value int")
-    a = spark.createDataFrame([("lisi", 29), ("laowang", 27)], "name string, value int")
+    w = spark.createDataFrame([("mira", 61), ("otto", 88), ("mira", 62)], "name string, value int")
+    a = spark.createDataFrame([("mira", 34)], "name string, value int")
     lw = [F.lit("weight").alias("side"), "name"]
     la = [F.lit("age").alias("side"), "name"]
     assert co_map(w, lw, a, la).count() == 4
-    assert co_flat_map(w, lw, 2, a, la, 1).count() == 6
+    assert co_flat_map(w, lw, 2, a, la, 3).count() == 9
 
 
 def _clicks_browses(spark, browse_seconds):
@@ -84,8 +83,8 @@ def _clicks_browses(spark, browse_seconds):
 
 
 @pytest.mark.parametrize("browse_s,expected", [
-    ([2000, 3100, 3200, 4000, 7200], [3100, 3200, 4000]),
-    ([2000, 3000, 3100, 3200, 4000, 4100, 7200], [3000, 3100, 3200, 4000, 4100]),
+    ([2999, 3001, 3600, 4099, 4101], [3001, 3600, 4099]),
+    ([10, 3000, 4100, 9000], [3000, 4100]),
 ])
 def test_interval_join_bounds_inclusive(spark, browse_s, expected):
     clicks, browses = _clicks_browses(spark, browse_s)
@@ -94,14 +93,13 @@ def test_interval_join_bounds_inclusive(spark, browse_s, expected):
 
 
 def test_window_join_pairs_per_window(spark):
-    rows = [("a", 1, 1), ("a", 2, 2), ("b", 1, 3), ("b", 2, 4), ("a", 3, 15)]
+    rows = [("p", 5, 0), ("p", 6, 9), ("q", 7, 9), ("p", 8, 10)]
     left = spark.createDataFrame([(k, v, at_ms(s * 1000)) for k, v, s in rows], "lk string, lv int, lts timestamp")
     right = spark.createDataFrame([(k, v * 10, at_ms(s * 1000)) for k, v, s in rows],
                                   "rk string, rv int, rts timestamp")
     out = window_join(left, right, "lk", "rk", "lts", "rts", "10 seconds")
     got = sorted((r.lk, r.lv, r.rv) for r in out.collect())
-    assert len(got) == 9
-    assert ("a", 3, 30) in got and ("a", 1, 20) in got and ("b", 2, 10) in got
+    assert got == [("p", 5, 50), ("p", 5, 60), ("p", 6, 50), ("p", 6, 60), ("p", 8, 80), ("q", 7, 70)]
 
 
 LATE_SECONDS = [1, 2, 15, 3, 11, 25]
@@ -349,3 +347,12 @@ def test_process_function_with_tagged_outputs(spark):
                                 "seq long, temperature double, output string", ["main", "alarm"])
     assert outs["main"].count() == 3
     assert [r.temperature for r in outs["alarm"].collect()] == [31.9]
+
+
+def test_gate_that_never_closes_in_range(spark):
+    from tidemark.plans.ingest import split_commands
+
+    df = spark.createDataFrame([(1, "s", at_ms(0), 2**62, at_ms(0))],
+                               "cmd_id long, sensor_id string, ts timestamp, duration_ms long, arrival_ts timestamp")
+    usable, _ = split_commands(df)
+    assert usable.select(F.year("close_ts")).first()[0] == 9999

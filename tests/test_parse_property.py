@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidemark.plans.ingest import parse_key_lines
 
 PIECES = ["ab", "Zq", "", " ", "  ", "\t", "12", "-7", "+3", "1.5", "99999999999999999999", "0",
-          "253402300799", "253402300800", "-62135596800", "x9", "é"]
+          "253402300799", "253402300800", "-62135596800", "x9", "é", "12\n", "12\r"]
 lines_strategy = st.lists(
     st.lists(st.sampled_from(PIECES), min_size=0, max_size=4).map(lambda parts: " ".join(parts)),
     min_size=1, max_size=30,

@@ -18,8 +18,8 @@ SPACE = "[ ]"
 # form feed and carriage return.
 ASCII_WHITESPACE = "[ \\t\\n\\x0B\\f\\r]"
 
-# An optional sign followed by ASCII digits only.
-WHOLE_NUMBER = "^[+-]?[0-9]+$"
+# An optional sign followed by ASCII digits only, up to the very end of the text.
+WHOLE_NUMBER = "^[+-]?[0-9]+\\z"
 
 
 def split_tokens(line: Column, separator: str = SPACE) -> Column:

@@ -98,6 +98,10 @@ def run_readings_ingest(spark: SparkSession, data_dir: str, clean_path: str, rej
 # Switch commands
 # --------------------------------------------------------------------------
 
+# 9999-12-31T23:59:59.999999 UTC in microseconds.
+LAST_MICROS = 253402300799999999
+
+
 def command_reject_reason() -> Column:
     return (
         F.when(F.col("sensor_id").isNull(), F.lit("null_sensor_id"))
@@ -107,13 +111,21 @@ def command_reject_reason() -> Column:
     )
 
 
+def close_micros() -> Column:
+    """When a command's gate closes.  One that would stay open past the last
+    timestamp of year 9999 closes then."""
+    opened = F.unix_micros("ts")
+    most = F.expr(f"({LAST_MICROS} - unix_micros(ts)) div 1000")
+    return opened + F.least(F.col("duration_ms"), most) * F.lit(1000)
+
+
 def split_commands(commands: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(usable, rejects) of de-duplicated switch commands; usable ones get
     ``close_ts = ts + duration_ms``."""
     tagged = commands.withColumn("reason", command_reject_reason())
     usable = tagged.where(F.col("reason").isNull()).select(
         "cmd_id", "sensor_id", "ts", "duration_ms",
-        F.timestamp_micros(F.unix_micros("ts") + F.col("duration_ms") * F.lit(1000)).alias("close_ts"),
+        F.timestamp_micros(close_micros()).alias("close_ts"),
         "arrival_ts",
     )
     rejects = tagged.where(F.col("reason").isNotNull()).select(

@@ -30,7 +30,7 @@ from tidemark.functions.text import ASCII_WHITESPACE, SPACE, split_tokens
 from tidemark.functions.timecols import to_micros
 from tidemark.operators.joins import interval_join
 from tidemark.operators.keyed_table import merge_last_state
-from tidemark.plans.ingest import READING_COLUMNS, parse_key_lines, split_readings
+from tidemark.plans.ingest import READING_COLUMNS, close_micros, parse_key_lines, split_readings
 from tidemark.plans.routing import freezing_outputs
 from tidemark.sources.batches import read_batches, write_attempt
 from tidemark.sources.sinks import start_outputs
@@ -42,8 +42,8 @@ from tidemark.streaming.ordered import (
 # Longest delay between an event and its arrival that the feeds allow.
 LATENESS = "13 hours"
 # Copies of a delivery share their arrival time; de-duplication state is kept
-# for this long after it.
-REDELIVERY_WINDOW = "1 hour"
+# for this long after it.  A file delayed by more would lose its rows.
+REDELIVERY_WINDOW = "48 hours"
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -327,15 +327,15 @@ def start_gated_readings(
         F.col("sensor_id").isNotNull() & F.col("ts").isNotNull() & F.col("duration_ms").isNotNull()
         & (F.col("duration_ms") > 0)
     )
-    close_us = F.unix_micros("ts") + F.col("duration_ms") * F.lit(1000)
+    # Both edges carry the command's own time: a close that lies ahead must not move the watermark.
     edges = commands.select(
-        "sensor_id", "cmd_id",
+        "sensor_id", "cmd_id", F.col("ts").alias("_ts"),
         F.explode(F.array(
             F.struct(F.unix_micros("ts").alias("t"), F.lit(0).alias("prio")),
-            F.struct(close_us.alias("t"), F.lit(2).alias("prio")),
+            F.struct(close_micros().alias("t"), F.lit(2).alias("prio")),
         )).alias("e"),
     ).select(
-        "sensor_id", F.timestamp_micros("e.t").alias("_ts"), F.col("e.t").alias("t"), F.col("e.prio").alias("prio"),
+        "sensor_id", "_ts", F.col("e.t").alias("t"), F.col("e.prio").alias("prio"),
         F.col("cmd_id").alias("id"), F.lit(0.0).alias("v"), F.lit(0).alias("vk"),
     )
     events = data.unionByName(edges)
@@ -498,8 +498,10 @@ def start_event_window_count(
     """Event-time window counts per key under the engine's watermark
     (``delay`` of disorder); each window is appended once when it closes and
     rows behind the watermark are dropped by Spark."""
-    events = key_event_stream(spark, lines_dir, "feed_s", delay, max_files_per_trigger)
-    counts = events.groupBy("key", F.window("ts", size).alias("w")).agg(
+    events = key_event_stream(spark, lines_dir, "feed_s", None, max_files_per_trigger).withWatermark("ts", delay)
+    # Copies are dropped by window, which keeps rows behind the watermark while their window is open.
+    windowed = events.withColumn("w", F.window("ts", size)).dropDuplicates(["line_id", "w"])
+    counts = windowed.groupBy("key", "w").agg(
         F.count(F.lit(1)).alias("count"))
     out = counts.select("key", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "count")
     return _writer(out, checkpoint, trigger).format("parquet").option("path", out_path).start()
