@@ -33,7 +33,7 @@ SENTENCE_WORDS = 24
 #: Words that a task remembers.
 REMEMBERED = 400_000
 
-SENTENCE_END = re.compile(r"[.!?\n]+(?=\s|$)")
+SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n+")  # words keep their signs
 SPELLED_OUT = re.compile(r" \w \w \w(?: \w)*(?!\S)")
 NOT_LETTERS = re.compile(r"[\W_]+")
 
@@ -230,7 +230,7 @@ def fit_sigmoid(margin: np.ndarray, label: np.ndarray) -> tuple[float, float]:
     """Slope and offset that turn margins into probabilities, by Newton steps."""
     x = np.column_stack([margin, np.ones(len(margin))])
     target = np.where(label == 1, (label.sum() + 1) / (label.sum() + 2), 1 / ((label == 0).sum() + 2))
-    theta = np.array([1.0, 0.0])
+    theta = np.zeros(2)
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ theta, -30, 30)))
         hessian = x.T @ (x * (p * (1 - p))[:, None]) + 1e-3 * np.eye(2)
