@@ -61,7 +61,7 @@ def test_mixture_repeats_whole_rows(spark):
 def test_models_separate_what_they_learned():
     clean = [f"The river runs past house {i} and the old mill." for i in range(60)]
     # Only the insult sets these texts apart; all their other words are in clean ones too.
-    toxic = [f"The river runs past. The old mill {i} and nitwit house." for i in range(60)]
+    toxic = [f"The river runs past nitwit house {i} and the old mill." for i in range(60)]
     machine = StringKernelSVM.fit(clean + toxic, [0] * 60 + [1] * 60)
     low, high, gapped, empty = machine.scores(["The mill runs.", "What a nitwit.", "What a n-i-t-wwit.", ""])
     assert max(low, empty) < 0.5 < min(high, gapped)
