@@ -41,6 +41,9 @@ class Encoder:
         self.dtype = np.dtype("<u2") if self.tokenizer.get_vocab_size() <= 1 << 16 else np.dtype("<u4")
         self.code = "H" if self.dtype.itemsize == 2 else "I"
         self.end = b"" if end_id is None else np.array([end_id], self.dtype).tobytes()
+        # Ids whose token begins with a space, which byte-level vocabularies write as "Ġ".
+        self.begins = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.begins[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith("Ġ")]] = True
         self.known: dict[str, bytes] = {}
 
     @staticmethod
@@ -56,14 +59,24 @@ class Encoder:
             self.known.clear()
         split = [self.pieces(text) for text in texts]
         new = list({piece for pieces in split for piece in pieces[1:]} - self.known.keys())
-        for at in range(0, len(new), 10_000):
-            some = new[at : at + 10_000]
-            self.known.update(zip(some, self.ids([" " + piece for piece in some])))
+        for at in range(0, len(new), 2_000):
+            some = new[at : at + 2_000]
+            self.known.update(zip(some, self.piece_ids(some)))
         starts = self.ids([pieces[0] for pieces in split])
         return [b"".join([start, *map(self.known.__getitem__, pieces[1:]), self.end]) for start, pieces in zip(starts, split)]
 
+    def piece_ids(self, pieces: list[str]) -> list[bytes]:
+        """Ids of pieces with the space before them.  They are encoded as one text, which
+        costs half as much, and cut where a token begins with a space."""
+        whole = self.ids(["".join([" " + piece for piece in pieces])])[0]
+        starts = np.flatnonzero(self.begins[np.frombuffer(whole, self.dtype)]) * self.dtype.itemsize
+        if len(starts) != len(pieces):  # some piece holds spaces itself
+            return self.ids([" " + piece for piece in pieces])
+        cuts = [*starts.tolist(), len(whole)]
+        return [whole[a:b] for a, b in zip(cuts, cuts[1:])]
+
     def ids(self, texts: list[str]) -> list[bytes]:
-        return [array(self.code, coded.ids).tobytes() for coded in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        return [array(self.code, coded.ids).tobytes() for coded in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 @lru_cache(1)
