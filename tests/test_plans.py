@@ -9,6 +9,7 @@ import io
 import pytest
 
 from tidemark.plans import joins, lateness, routing, windows, words
+from tidemark.sources.tables import read_deliveries
 
 PYTHON_NODES = ("MapInPandas", "ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -21,11 +22,15 @@ def plan_of(df) -> str:
     return out.getvalue()
 
 
+def alarms_of_readings(spark, data_dir):
+    return routing.freezing_outputs(read_deliveries(spark, data_dir, "sensor_readings"))[1]
+
+
 @pytest.mark.parametrize("fn", [
     windows.daily_sensor_stats, windows.window_avg_bounds_5s, windows.window_min_10s,
     windows.hourly_freezing_alarm_counts, windows.window_apply_avg_5s, words.word_totals,
     words.document_word_totals, joins.interval_join_click_browse, joins.window_join_click_browse,
-    joins.click_browse_conversion, lateness.early_window_counts, routing.freezing_alarms,
+    joins.click_browse_conversion, lateness.early_window_counts, alarms_of_readings,
 ], ids=lambda f: f.__name__)
 def test_builtin_paths_have_no_python(spark, sf001, fn):
     plan = plan_of(fn(spark, sf001))

@@ -52,15 +52,14 @@ def with_periodic_watermark(
     interval: int | str,
     delay: int | str,
     out: str = "watermark",
-    max_broadcast_buckets: int = 500_000,
 ) -> DataFrame:
     """Add ``out`` for a watermark refreshed only every ``interval`` of arrival time.
 
     Arrival time is cut into epoch-aligned buckets of ``interval``; a row sees
     the largest ``ts`` among rows of *earlier* buckets, minus ``delay``, or
-    none when no earlier bucket has rows.  The per-bucket table is small (one
-    row per interval of the arrival span) and is joined back on the bucket,
-    broadcast when it has at most ``max_broadcast_buckets`` rows.
+    none when no earlier bucket has rows.  The per-bucket table (one row per
+    interval of the arrival span) is joined back on the bucket; adaptive execution
+    broadcasts it while it is small and splits a bucket with many rows otherwise.
     """
     delay_us = to_micros(delay)
     bucketed = df.withColumn("_bucket", floor_to(arrival, interval))
@@ -71,11 +70,6 @@ def with_periodic_watermark(
         "_bucket",
         F.timestamp_micros(F.unix_micros("_seen") - F.lit(delay_us)).alias(out),
     )
-    # One bucket may hold a large share of the rows, so the join back must not
-    # shuffle rows by bucket.  The marks table has one row per interval of the
-    # arrival span; it is broadcast once its size is checked to be small.
-    if marks.count() <= max_broadcast_buckets:
-        marks = F.broadcast(marks)
     return bucketed.join(marks, "_bucket", "left").drop("_bucket")
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.text import ASCII_WHITESPACE, fields, split_tokens, whole_number
 from tidemark.functions.timecols import to_micros, utc_date
+from tidemark.session import materialize, new_scratch_path
 from tidemark.sources.batches import path_exists
 from tidemark.sources.tables import read_deliveries, read_table
 
@@ -42,18 +43,6 @@ def split_readings(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, rejects
 
 
-def readings_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean readings: one row per distinct ``seq`` of a valid reading."""
-    clean, _ = split_readings(read_deliveries(spark, data_dir, "sensor_readings"))
-    return clean
-
-
-def readings_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantined readings with the first reason that applies."""
-    _, rejects = split_readings(read_deliveries(spark, data_dir, "sensor_readings"))
-    return rejects
-
-
 def append_new(df: DataFrame, path: str, id_col: str, partition_by: list[str] | None = None) -> None:
     """Append the rows of ``df`` whose ``id_col`` is not yet in the table at
     ``path`` (creating it on first use).
@@ -83,15 +72,25 @@ def write_rejects(rejects: DataFrame, path: str) -> None:
     append_new(rejects, path, "seq")
 
 
-def run_readings_ingest(spark: SparkSession, data_dir: str, clean_path: str, rejects_path: str) -> None:
-    """The whole batch ingest: read once, write the clean and quarantine tables."""
-    readings = read_deliveries(spark, data_dir, "sensor_readings").cache()
-    try:
-        clean, rejects = split_readings(readings)
-        write_readings(clean, clean_path)
-        write_rejects(rejects, rejects_path)
-    finally:
-        readings.unpersist()
+def run_readings_ingest(spark: SparkSession, data_dir: str, clean_path: str, rejects_path: str) -> tuple[DataFrame, DataFrame]:
+    """The whole batch ingest: write the clean and quarantine tables, and return them."""
+    clean, rejects = split_readings(materialize(read_deliveries(spark, data_dir, "sensor_readings"), "distinct-readings"))
+    write_readings(clean, clean_path)
+    write_rejects(rejects, rejects_path)
+    return (spark.read.schema(clean.schema).parquet(clean_path).select(clean.columns),
+            spark.read.schema(rejects.schema).parquet(rejects_path))
+
+
+def readings_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest into new tables; returns the clean one, with one row per distinct
+    ``seq`` of a valid reading."""
+    return run_readings_ingest(spark, data_dir, new_scratch_path(spark, "readings"), new_scratch_path(spark, "readings-rejects"))[0]
+
+
+def readings_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest into new tables; returns the quarantined readings with the first
+    reason that applies."""
+    return run_readings_ingest(spark, data_dir, new_scratch_path(spark, "readings"), new_scratch_path(spark, "readings-rejects"))[1]
 
 
 # --------------------------------------------------------------------------
@@ -139,16 +138,26 @@ def usable_commands(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable
 
 
+def run_commands_ingest(spark: SparkSession, data_dir: str, usable_path: str, rejects_path: str) -> tuple[DataFrame, DataFrame]:
+    """Write the usable and the quarantined switch commands, skipping known
+    ``cmd_id``, and return both tables."""
+    parts = split_commands(read_deliveries(spark, data_dir, "switch_commands"))
+    for part, path in zip(parts, (usable_path, rejects_path)):
+        append_new(part, path, "cmd_id")
+    return spark.read.parquet(usable_path), spark.read.parquet(rejects_path)
+
+
 def switch_commands_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Usable switch commands, one per distinct ``cmd_id``, with their close time."""
-    return usable_commands(spark, data_dir)
+    """Ingest into new tables; returns the usable switch commands, one per distinct
+    ``cmd_id``, with their close time."""
+    return run_commands_ingest(spark, data_dir, new_scratch_path(spark, "commands"), new_scratch_path(spark, "commands-rejects"))[0]
 
 
 def switch_commands_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantined switch commands with the first reason that applies:
-    ``null_sensor_id``, ``null_ts``, ``null_duration`` or ``nonpositive_duration``."""
-    _, rejects = split_commands(read_deliveries(spark, data_dir, "switch_commands"))
-    return rejects
+    """Ingest into new tables; returns the quarantined switch commands with the first
+    reason that applies: ``null_sensor_id``, ``null_ts``, ``null_duration`` or
+    ``nonpositive_duration``."""
+    return run_commands_ingest(spark, data_dir, new_scratch_path(spark, "commands"), new_scratch_path(spark, "commands-rejects"))[1]
 
 
 # --------------------------------------------------------------------------
@@ -220,13 +229,14 @@ def key_lines_parse_millis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def key_lines_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refused lines of both feeds with the reason."""
+    """Write the refused lines of both feeds, with the reason, to a new quarantine
+    table, and return it."""
     lines = read_deliveries(spark, data_dir, "key_lines")
     out = None
     for source, unit in SOURCE_UNITS.items():
         _, rejects = parse_key_lines(lines.where(F.col("source") == source), unit)
         out = rejects if out is None else out.unionByName(rejects)
-    return out
+    return materialize(out, "key-lines-rejects")
 
 
 # --------------------------------------------------------------------------

@@ -18,6 +18,7 @@ from tidemark.operators.watermark import (
 )
 from tidemark.operators.windows import tumble
 from tidemark.plans.ingest import KEY_LINES_PARSED_CTE, key_events
+from tidemark.session import materialize
 from tidemark.sources.tables import read_deliveries
 
 ARRIVAL = ["arrival_ts", "line_id"]
@@ -86,11 +87,13 @@ def late_window_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_row_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event with its watermark (1 ms delay) and whether it is late
-    (``ts < watermark``); on-time rows are the main output, late rows the side
-    output."""
+    (``ts < watermark``).  On-time rows are written to a main table and late rows,
+    with a notice, to a side table; the result is read from both."""
     events = with_watermark(key_events(spark, data_dir, "feed_s"), "ts", ARRIVAL, "1 ms")
-    return events.select("line_id", "key", "ts", "arrival_ts", "watermark",
-                         is_late("ts", "watermark").alias("is_late"))
+    flagged = events.select("line_id", "key", "ts", "arrival_ts", "watermark",
+                            is_late("ts", "watermark").alias("is_late"))
+    on_time, late = late_row_outputs(flagged)
+    return materialize(on_time, "on-time-rows").unionByName(materialize(late, "late-rows").drop("notice"))
 
 
 def late_row_outputs(flagged: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.routing import co_flat_map, co_map, flat_map_keep, map_with_setup, repeat_rows, side_outputs
 from tidemark.plans.ingest import READING_COLUMNS, line_tokens
+from tidemark.session import materialize
 from tidemark.sources.tables import read_deliveries, read_table
 
 FREEZING = 32.0
@@ -56,10 +57,11 @@ def freezing_outputs(readings: DataFrame, limit: float = FREEZING) -> tuple[Data
 
 
 def freezing_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alarm side output for readings below freezing."""
-    readings = read_deliveries(spark, data_dir, "sensor_readings")
-    _, alarms = freezing_outputs(readings)
-    return alarms
+    """Write all readings to a main table and an alarm for each one below freezing to
+    a side table; returns the alarms."""
+    main, alarms = freezing_outputs(read_deliveries(spark, data_dir, "sensor_readings"))
+    materialize(main, "readings")
+    return materialize(alarms, "freezing-alarms")
 
 
 def flat_map_repeat_words(spark: SparkSession, data_dir: str) -> DataFrame:

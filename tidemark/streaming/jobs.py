@@ -536,15 +536,21 @@ def _flag_late(key, pdfs, state):
         yield pd.DataFrame(out)
 
 
+def row_groups(spark: SparkSession) -> int:
+    """Groups for work that needs no key: some for every state partition."""
+    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def start_late_row_split(
     spark: SparkSession, lines_dir: str, out_path: str, checkpoint: str, trigger: dict,
-    delay: str = "1 millisecond", buckets: int = 16, max_files_per_trigger: int | None = None,
+    delay: str = "1 millisecond", buckets: int | None = None, max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Every parsed event flagged late when it is behind the engine's current
     watermark.  Grouped stateful processing without timeouts keeps late rows
     (instead of dropping them) and exposes the watermark; the grouping key is
     a hash bucket of the line id, since no per-key state is needed, and copies
     of a line delivered together are dropped within their batch."""
+    buckets = buckets or row_groups(spark)
     events = key_event_stream(spark, lines_dir, "feed_s", None, max_files_per_trigger).withWatermark("ts", delay)
     staged = events.select(
         "line_id", "key", "ts", F.unix_micros("ts").alias("t"), F.unix_micros("arrival_ts").alias("arrival_us"),
@@ -564,7 +570,7 @@ def start_late_row_split(
 
 def start_watermark_trace(
     spark: SparkSession, lines_dir: str, out_path: str, checkpoint: str, trigger: dict,
-    delay: str = "1 millisecond", buckets: int = 16, max_files_per_trigger: int | None = None,
+    delay: str = "1 millisecond", buckets: int | None = None, max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """The merged seconds and milliseconds feeds, each event tagged with the
     engine's combined watermark: each feed gets its own watermark and Spark
@@ -575,6 +581,7 @@ def start_watermark_trace(
         .withWatermark("ts", delay).withColumn("source", F.lit(source))
         for source in ("feed_s", "feed_ms")
     ]
+    buckets = buckets or row_groups(spark)
     merged = feeds[0].unionByName(feeds[1])
     staged = merged.select(
         "line_id", "key", "source", "ts", F.unix_micros("ts").alias("t"),
