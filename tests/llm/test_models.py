@@ -43,6 +43,20 @@ def test_near_duplicates_count_every_link(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [0, 12, 13, 15, 16]
 
 
+def test_revisions_stay_one_group(spark):
+    texts = []
+    for story in range(20):
+        words = [f"s{story}w{i}" for i in range(180)]
+        for revision in range(10):  # similar to the one before (0.88), not to the one before that
+            texts.append(" ".join(words))
+            for at in (18 * revision + 4, 18 * revision + 13):
+                words[at] = f"s{story}r{revision}a{at}"
+    got = near_duplicates(frame(spark, texts)).collect()
+    assert {r.doc_id: r.n_links for r in got} == {i: 1 if i % 10 in (0, 9) else 2 for i in range(200)}
+    assert {r.doc_id: r.class_id for r in got} == {i: i // 10 * 10 for i in range(200)}
+    assert sorted(r.doc_id for r in keep_one_of_each(frame(spark, texts)).collect()) == [*range(0, 200, 10)]
+
+
 def test_items_inside_documents(spark):
     items = spark.createDataFrame([(1, " ".join(LONG[20:50])), (2, "too short"), (3, None)], "item_id long, text string")
     docs = frame(spark, [" ".join(LONG), " ".join(LONG[:30]), "", None, " ".join(["pre", *LONG[20:47]])])

@@ -90,11 +90,23 @@ def linked(left: list[np.ndarray], right: list[np.ndarray], similarity: float) -
     return shared >= similarity * (sizes[0][:, None] + sizes[1][None, :] - shared) - 1e-3
 
 
+def lowest_reached(nodes: np.ndarray, link: np.ndarray) -> np.ndarray:
+    """The lowest node that each node reaches over any number of links."""
+    lowest, waiting = nodes.copy(), link.any(axis=1)
+    for start in np.argsort(nodes):
+        reached = np.array([start]) if waiting[start] else np.array([], int)
+        while len(reached):
+            waiting[reached] = False
+            lowest[reached] = nodes[start]
+            reached = np.flatnonzero(link[reached].any(axis=0) & waiting)
+    return lowest
+
+
 def compare_blocks(group: pd.DataFrame, similarity: float) -> pd.DataFrame:
-    """Links between the two blocks of a group, as counts for each text and one link
-    of each text towards the lowest text that it reaches."""
+    """Links between the two blocks of a group, as counts for each linked text and the
+    lowest text that it reaches over them, so that what they connect stays connected."""
     tree = int(group["tree"].iloc[0])
-    sides = [group[group["side"] == s].sort_values("node") for s in (0, 1)]
+    sides = [group[group["side"] == s] for s in (0, 1)]
     within = not len(sides[1])
     left, right = sides[0], sides[0] if within else sides[1]
     if not len(left):
@@ -106,14 +118,16 @@ def compare_blocks(group: pd.DataFrame, similarity: float) -> pd.DataFrame:
         link &= prefixes[0][:, k][:, None] != prefixes[1][:, k][None, :]
     if within:
         np.fill_diagonal(link, False)
-    found = []
-    for own, other, pairs in ((left, right, link), (right, left, link.T))[: 1 if within else 2]:
-        nodes = other["node"].to_numpy()
-        some = pairs.any(axis=1)
-        found.append(pd.DataFrame({
-            "node": own["node"].to_numpy()[some], "texts": pairs.sum(axis=1)[some],
-            "documents": (pairs @ other["copies"].to_numpy())[some], "lowest": nodes[pairs.argmax(axis=1)[some]]}))
-    return pd.concat(found)
+        own = left
+    else:
+        own = pd.concat([left, right])
+        across, link = link, np.zeros((len(own), len(own)), bool)
+        link[: len(left), len(left) :] = across
+        link[len(left) :, : len(left)] = across.T
+    nodes, some = own["node"].to_numpy(), link.any(axis=1)
+    return pd.DataFrame({
+        "node": nodes[some], "texts": link.sum(axis=1)[some],
+        "documents": (link @ own["copies"].to_numpy())[some], "lowest": lowest_reached(nodes, link)[some]})
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
