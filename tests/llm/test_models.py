@@ -10,6 +10,7 @@ from tidemark.llm.decontamination import contained_items, without_items
 from tidemark.llm.mixing import mix_documents
 from tidemark.llm.near_duplicates import keep_one_of_each, near_duplicates
 from tidemark.llm.ordinal import CumulativeLink
+from tidemark.llm.quality_rules import judge_documents
 from tidemark.llm.toxicity import StringKernelSVM
 
 LONG = [f"w{i * i % 97}x{i}" for i in range(120)]
@@ -64,6 +65,16 @@ def test_items_inside_documents(spark):
     assert sorted(r.doc_id for r in without_items(docs, items).collect()) == [1, 2, 3]
 
 
+def test_quality_threshold_follows_the_trusted_texts(spark):
+    words = [f"word{i}" for i in range(100)]
+    good = [" ".join(words[i:] + words[:i]) for i in range(100)]
+    # Made-up junk: three words in a hundred set it apart.
+    junk = [text.replace("word20 ", "zzap ").replace("word50 ", "qqik ").replace("word80 ", "xxon ") for text in good[1:20]]
+    got = judge_documents(frame(spark, good + junk), spark.range(100).toDF("doc_id")).collect()
+    assert not any(r.kept for r in got if r.doc_id >= 100)
+    assert sum(r.kept for r in got if r.doc_id < 100) >= 90
+
+
 def test_mixture_repeats_whole_rows(spark):
     docs = frame(spark, ["a b c", "d e f", ""])
     mixed = mix_documents(docs, share=2.0)

@@ -14,8 +14,10 @@ SYMBOLS = r"[#*$%&|<>]"
 BUCKETS = 1 << 14
 #: Weight of the prior in the trusted model, as a share of the trusted grams.
 PRIOR = 0.25
-#: Texts whose grams are on average this much less likely in trusted texts are dropped.
-LEAST_RATIO = -0.16
+#: One in so many trusted texts is left out of the trusted model and sets the threshold.
+FOLDS = 5
+#: The share of those texts that may fall below the threshold.
+LOST_SHARE = 0.002
 
 
 def window_hashes(words: Column) -> Column:
@@ -89,27 +91,40 @@ def likelihood_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     return counts.select("bucket", F.log((F.col("good") / chance + prior) / (good + prior)).alias("ratio"))
 
 
-def judge_documents(docs: DataFrame, trusted_ids: DataFrame, least_ratio: float = LEAST_RATIO) -> DataFrame:
+def score_documents(docs: DataFrame, ratios: DataFrame) -> DataFrame:
+    """``doc_id``, the :func:`rule_counts`, mean ``ratio`` and ``base_failed`` of every document."""
+    read = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), text_of("text").alias("text"))
+    measured = rule_counts(read.withColumn("words", words_of(F.col("text"))))
+    rows = ["row", "doc_id", *COUNTS]
+    # At most BUCKETS rows are broadcast.
+    scored = (gram_buckets(measured, rows).join(F.broadcast(ratios), "bucket", "left")
+              .groupBy(*rows).agg(F.avg("ratio").alias("ratio")).drop("row"))
+    return scored.withColumn("base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
+
+
+def judge_documents(docs: DataFrame, trusted_ids: DataFrame, lost_share: float = LOST_SHARE) -> DataFrame:
     """Counts and verdict for every document.
 
     ``docs`` has ``doc_id`` and ``text``, ``trusted_ids`` the ``doc_id`` of texts of
     the wanted kind.  A document fails the base rules with under 50 words or with
     over half of its words in repeated three-word windows.  Any other is kept if
     the mean log-likelihood ratio of its words and word pairs, trusted over all
-    texts, is ``least_ratio`` or more.
+    texts, reaches a threshold.  Ratios shrink as the table grows and its buckets
+    fill, so the threshold comes from the table: one in ``FOLDS`` trusted texts
+    is left out of the trusted model, and ``lost_share`` of these may lie below it.
 
-    Returns ``doc_id``, the :func:`rule_counts`, ``base_failed``, ``ratio`` and
+    Returns ``doc_id``, the :func:`rule_counts`, ``ratio``, ``base_failed`` and
     ``kept``, a row per document.  Null texts are empty and fail; their ratio is
-    null.  Without trusted texts every ratio is 0.  Equal rows get equal verdicts.
+    null.  Without trusted texts every ratio is 0.  If no text that was left out
+    passes the base rules, these alone decide.  Equal rows get equal verdicts.
     """
+    left_out = F.pmod(F.xxhash64("trusted_id"), F.lit(FOLDS)) == 0
     trusted = trusted_ids.where("doc_id is not null").select(F.col("doc_id").alias("trusted_id")).distinct()
-    trusted = small_side(materialize(trusted, "trusted-ids"))
-    ratios = likelihood_ratios(docs, trusted)
-    read = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), text_of("text").alias("text"))
-    measured = rule_counts(read.withColumn("words", words_of(F.col("text"))))
-    rows = ["row", "doc_id", *COUNTS]
-    # At most BUCKETS rows are broadcast.
-    scored = (gram_buckets(measured, rows).join(F.broadcast(ratios), "bucket", "left")
-              .groupBy(*rows).agg(F.avg("ratio").alias("ratio")).drop("row"))
-    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return scored.withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("ratio") >= least_ratio))
+    trusted = materialize(trusted.withColumn("left_out", left_out), "trusted-ids")
+    ratios = likelihood_ratios(docs, small_side(trusted.where("not left_out").select("trusted_id")))
+    tests = docs.join(small_side(trusted.where("left_out")), F.col("doc_id") == F.col("trusted_id"), "left_semi")
+    # A filter on base_failed would be pushed down and work the counts out for every element.
+    passing = F.when(~F.col("base_failed"), F.col("ratio"))
+    least = score_documents(tests, ratios).agg(F.percentile_approx(passing, lost_share, 10_000)).first()[0]
+    passed = F.lit(True) if least is None else F.col("ratio") >= least
+    return score_documents(docs, ratios).withColumn("kept", ~F.col("base_failed") & passed)
