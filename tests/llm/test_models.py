@@ -58,6 +58,13 @@ def test_revisions_stay_one_group(spark):
     assert sorted(r.doc_id for r in keep_one_of_each(frame(spark, texts)).collect()) == [*range(0, 200, 10)]
 
 
+def test_rows_of_unicode_spaces_stay(spark):
+    spaces = "".join(c for c in map(chr, range(0x110000)) if c.isspace())
+    texts = [*spaces, spaces, "a\u00a0b", "a b"]
+    kept = keep_one_of_each(frame(spark, texts)).collect()
+    assert sorted(r.doc_id for r in kept) == [*range(len(spaces) + 2)]
+
+
 def test_items_inside_documents(spark):
     items = spark.createDataFrame([(1, " ".join(LONG[20:50])), (2, "too short"), (3, None)], "item_id long, text string")
     docs = frame(spark, [" ".join(LONG), " ".join(LONG[:30]), "", None, " ".join(["pre", *LONG[20:47]])])

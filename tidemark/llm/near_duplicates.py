@@ -18,6 +18,9 @@ TREES, LONGEST, RECALL = 20, 8, 0.999
 #: Texts that one task compares with as many others.
 BLOCK = 512
 
+#: A character that :meth:`str.split` leaves in a word; Java's ``\S`` has more.
+IN_WORD = r"[^\x09-\x0d\x1c-\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -244,7 +247,7 @@ def keep_one_of_each(docs: DataFrame, similarity: float = SIMILARITY) -> DataFra
     chosen = materialize(chosen, "chosen")
     key, nth = unused_name(docs, "text_hash"), unused_name(docs, "nth_row")
     keyed = docs.withColumn(key, F.xxhash64(text_of("text")))
-    wordless = ~text_of("text").rlike(r"\S")
+    wordless = ~text_of("text").rlike(IN_WORD)
     kept = keyed.where(~wordless).join(chosen, (keyed[key] == chosen["chosen_hash"]) & keyed["doc_id"].eqNullSafe(chosen["chosen_id"]), "left_semi")
     # A row that is there twice is a copy of itself.
     kept = kept.withColumn(nth, F.row_number().over(Window.partitionBy(key, "doc_id").orderBy(key))).where(F.col(nth) == 1)
