@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.session import materialize
+
 #: ASCII white space; everything else belongs to a word.
 WHITE_SPACE = " \t\n\x0b\f\r"
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -55,6 +57,20 @@ def rank_buckets(rows: int) -> int:
     return 1 << max(0, (max(rows, 1).bit_length()) // 2)
 
 
+def in_order(df: DataFrame, order: list[str | Column], name: str) -> DataFrame:
+    """Store ``df`` sorted by ``order``, with each row's ``position`` (long, from 0).
+
+    Rows are dealt to tasks by ranges of ``order``, so a frequent value is split where
+    a later column differs, and only a row count per task is added up in one place."""
+    numbered = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("position", F.monotonically_increasing_id())
+    stored = materialize(numbered, name).withColumn("part", F.shiftright("position", 33))  # the upper bits number the task
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (stored.groupBy("part").agg(F.count(F.lit(1)).alias("rows"))
+              .select("part", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("start")))
+    return (stored.join(F.broadcast(starts), "part")  # a row for each task
+            .withColumn("position", F.col("position").bitwiseAND((1 << 33) - 1) + F.col("start")).drop("part", "start"))
+
+
 def by_slices(work: Callable[[list[str]], Iterator], texts: list[str], most: int = 1_000_000) -> Iterator:
     """The results of ``work`` over runs of texts of about ``most`` characters, so that
     only one run's words are in memory."""

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import (
     decontamination,
+    merkle,
     mixing,
     near_duplicates,
     ordinal,
@@ -114,3 +117,16 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-equal texts of every document, and how many documents it is similar to."""
     return near_duplicates.near_duplicates(table(spark, data_dir, "documents")).select("doc_id", "class_id", "n_links", "linked_texts")
+
+
+def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check every document against a Merkle manifest by its proof, after a third of them
+    was made up to have been altered: their text's capital letters are small."""
+    small = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    digest = lambda text: merkle.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+    leaves = table(spark, data_dir, "documents").select("doc_id", "lang", digest(F.col("text")).alias("leaf"), F.when(
+        F.crc32(F.col("doc_id").cast("string")) % 3 == 0, digest(small)).alias("altered"))
+    proved = merkle.prove_rows(leaves, "leaf", order="doc_id", group="lang")
+    folded = merkle.folded_root(F.coalesce("altered", "leaf"), F.col("proof"))
+    return (proved.select("doc_id", "leaf", "subroot", "root", merkle.proof_digest(F.col("proof")).alias("proof_sha256"), folded.alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
