@@ -61,8 +61,9 @@ def in_order(df: DataFrame, order: list[str | Column], name: str) -> DataFrame:
     """Store ``df`` sorted by ``order``, with each row's ``position`` (long, from 0).
 
     Rows are dealt to tasks by ranges of ``order``, so a frequent value is split where
-    a later column differs, and only a row count per task is added up in one place."""
-    numbered = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("position", F.monotonically_increasing_id())
+    a later column differs, and only a row count per task is added up in one place.
+    Range limits come from a sample, which reads the rows once more: ``df`` is stored first."""
+    numbered = materialize(df, name).repartitionByRange(*order).sortWithinPartitions(*order).withColumn("position", F.monotonically_increasing_id())
     stored = materialize(numbered, name).withColumn("part", F.shiftright("position", 33))  # the upper bits number the task
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = (stored.groupBy("part").agg(F.count(F.lit(1)).alias("rows"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import (
     decontamination,
+    importance,
     merkle,
     mixing,
     near_duplicates,
@@ -130,3 +131,9 @@ def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
     folded = merkle.folded_root(F.coalesce("altered", "leaf"), F.col("proof"))
     return (proved.select("doc_id", "leaf", "subroot", "root", merkle.proof_digest(F.col("proof")).alias("proof_sha256"), folded.alias("folded_root"))
             .withColumn("verified", F.col("folded_root") == F.col("root")))
+
+
+def benchmark_like_draw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw 5% of the documents so that their n-grams are distributed like the benchmark's."""
+    drawn = importance.resample(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank", "n_words")
