@@ -175,11 +175,9 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
            .agg(F.count(F.lit(1)).alias("members"), F.sum(F.shiftright(F.xxhash64("node"), 20)).alias("one"),
                 F.sum(F.shiftright(F.xxhash64("node", F.lit(1)), 20)).alias("two")).where("members > 1"))
     groups = met.groupBy("members", "one", "two").agg(F.min(F.struct("tree", "prefix")).alias("g")).select("g.*", "members")
-    members = (nodes.select("node", "copies", "first_id", "text_hash", "prefixes", F.posexplode("prefixes").alias("tree", "prefix"))
-               .join(groups, ["tree", "prefix"]))
-    members = materialize(members.groupBy("node").agg(
-        F.first("copies").alias("copies"), F.first("first_id").alias("first_id"), F.first("text_hash").alias("text_hash"),
-        F.first("prefixes").alias("prefixes"), F.collect_list(F.struct("tree", "prefix", "members")).alias("met")), "group-members")
+    met = (nodes.select("node", F.posexplode("prefixes").alias("tree", "prefix")).join(groups, ["tree", "prefix"])
+           .groupBy("node").agg(F.collect_list(F.struct("tree", "prefix", "members")).alias("met")))
+    members = materialize(nodes.join(met, "node"), "group-members")
 
     edges = materialize(_compare(docs, members, similarity), "links")
     counts = edges.groupBy("node").agg(F.sum("texts").alias("linked_texts"), F.sum("documents").alias("documents"))

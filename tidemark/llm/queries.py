@@ -14,6 +14,7 @@ from tidemark.llm import (
     mixing,
     near_duplicates,
     ordinal,
+    packing,
     quality_rules,
     secret_scan,
     sharding,
@@ -137,3 +138,9 @@ def benchmark_like_draw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw 5% of the documents so that their n-grams are distributed like the benchmark's."""
     drawn = importance.resample(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
     return drawn.select("doc_id", "n_features", "weight", "score", "rank", "n_words")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack every document into sequences of 2,048 tokens beside documents that share its words."""
+    pieces = packing.pack_documents(table(spark, data_dir, "documents"), token_store.tokenizer_file("byte_bpe_50k.json"), end_id=1)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

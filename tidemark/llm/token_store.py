@@ -34,7 +34,7 @@ class Encoder:
     """Ids of whole texts.  A byte-level tokenizer never joins what lies on both sides
     of a space before a non-space, so the pieces between are encoded once and remembered."""
 
-    def __init__(self, tokenizer_path: str, end_id: int | None):
+    def __init__(self, tokenizer_path: str, end_id: int | None, remembered: int = REMEMBERED):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
@@ -45,6 +45,7 @@ class Encoder:
         self.begins = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.begins[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith("Ġ")]] = True
         self.known: dict[str, bytes] = {}
+        self.remembered = remembered
 
     @staticmethod
     def pieces(text: str) -> list[str]:
@@ -55,7 +56,7 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian ids of each text, with the end id."""
-        if len(self.known) > REMEMBERED:
+        if len(self.known) > self.remembered:
             self.known.clear()
         split = [self.pieces(text) for text in texts]
         new = list({piece for pieces in split for piece in pieces[1:]} - self.known.keys())
@@ -80,10 +81,10 @@ class Encoder:
 
 
 @lru_cache(1)
-def shared_encoder(tokenizer_path: str, end_id: int | None) -> Encoder:
+def shared_encoder(tokenizer_path: str, end_id: int | None, remembered: int = REMEMBERED) -> Encoder:
     """The encoder of this process, which keeps its pieces from task to task."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark fills the cores
-    return Encoder(tokenizer_path, end_id)
+    return Encoder(tokenizer_path, end_id, remembered)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int | None = None) -> None:
