@@ -74,6 +74,23 @@ def test_token_files(spark, folder, docs):
     assert got["doc_id"].dropna().is_monotonic_increasing
 
 
+def test_one_document_is_read_alone(spark, tmp_path):
+    rows = [(1, "It's  late – go."), (1, "again"), (2, None), (None, "nobody")]
+    path = token_store.tokenizer_file("byte_bpe_50k.json")
+    token_store.write_token_files(spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path / "files"), path, 2)
+    ids = lambda text: [*token_store.Encoder(path, None).tokenizer.encode(text, add_special_tokens=False).ids, 2]
+    read = lambda doc_id: sorted(x.tolist() for x in token_store.read_document(spark, str(tmp_path / "files"), doc_id))
+    assert read(1) == sorted([ids("It's  late – go."), ids("again")]) and read(2) == [[2]] and read(3) == []
+
+
+def test_pieces_are_cut_as_the_tokenizer_cuts_them():
+    encoder = token_store.Encoder(token_store.tokenizer_file("byte_bpe_50k.json"), None)
+    texts = [f"a{c}b {c}{c} 1{c} '{c} {c}" for c in map(chr, range(0x2500))]
+    texts += ["it's 'S 'll  we've", "a \n b\n\n c ", "x\t\t y  ", "a<|endoftext|>b", "12 34a5 _a_ --", "a'sb 's '", "   ", "\r\n a", "東京", ""]
+    whole = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert [np.frombuffer(x, encoder.dtype).tolist() for x in encoder.encode(texts)] == [x.ids for x in whole]
+
+
 def test_shards(spark, folder, docs):
     got = queries.mixture_shards(spark, folder).toPandas()
     assert Counter(got["text_crc32"]) == Counter(zlib.crc32(t.encode()) for _, t in texts(docs))

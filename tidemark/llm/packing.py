@@ -24,8 +24,6 @@ K1, B = 1.2, 0.75
 QUERY_TERMS, ANSWER = 16, 32
 #: Terms in more than this share of all documents tell nothing and aren't indexed.
 COMMON = 0.1
-#: Words whose ids a task remembers.
-REMEMBERED = 1_500_000
 
 PIECES = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("doc_tokens", pa.int64()),
                     ("sequence_id", pa.int64()), ("offset", pa.int64()), ("ids", pa.binary())])
@@ -60,12 +58,12 @@ class Shard:
 
 def heaviest_terms(ids: np.ndarray, weights: np.ndarray, most: int = QUERY_TERMS) -> np.ndarray:
     """The distinct terms of a document with the most weight, times their repeats."""
-    terms, times = np.unique(ids, return_counts=True)
+    terms, times = np.unique(ids[weights[ids] > 0], return_counts=True)
     heavy = weights[terms] * times / (times + K1)
     if len(terms) > most:
         chosen = np.argpartition(-heavy, most)[:most]
         terms, heavy = terms[chosen], heavy[chosen]
-    return terms[np.lexsort((terms, -heavy))][: np.count_nonzero(heavy > 0)]
+    return terms[np.lexsort((terms, -heavy))]
 
 
 class Packer:
@@ -136,11 +134,14 @@ def document_terms(encoded: DataFrame, dtype: np.dtype, vocabulary: int) -> tupl
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The last two places count documents and tokens.
-        total = np.zeros(vocabulary + 2, np.int64)
+        total, held = np.zeros(vocabulary + 2, np.int64), np.zeros(vocabulary + 2, bool)
         for batch in batches:
             for ids in batch.column(0).to_pylist():
-                total[np.unique(np.frombuffer(ids, dtype))] += 1
-                total[-2:] += 1, len(ids) // dtype.itemsize
+                terms = np.frombuffer(ids, dtype)
+                held[terms] = True
+                total += held
+                held[terms] = False
+                total[-2:] += 1, len(terms)
         some = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], names=["term", "n"])
 
@@ -180,7 +181,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, length: in
     dtype, vocabulary = encoder.dtype, encoder.tokenizer.get_vocab_size()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = shared_encoder(tokenizer_path, end_id, REMEMBERED)
+        encoder = shared_encoder(tokenizer_path, end_id)
         for batch in batches:
             ids = pa.array(by_slices(encoder.encode, batch.column(1).to_pylist()), pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(0), ids], names=["doc_id", "ids"])

@@ -23,76 +23,74 @@ from tidemark.llm.common import by_slices, text_of
 DICTIONARY_DOCUMENTS, DICTIONARY_BYTES = 1_000, 64 << 10
 #: Compressed bytes of a block, which one row of a file holds.
 BLOCK_BYTES = 4 << 20
-#: Words whose ids a task remembers.
+#: Pieces of texts whose ids a task remembers.
 REMEMBERED = 300_000
 
 BLOCKS = """part int, block int, first_id bigint, last_id bigint, dictionary string, tokens bigint,
     doc_ids array<bigint>, offsets array<int>, payload binary"""
 
 
+#: How byte-level tokenizers cut a text, for texts of :data:`PLAIN` characters.
+LATIN = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
+PIECE = re.compile(rf"'(?:[stmd]|re|ve|ll)| ?[{LATIN}]+| ?[0-9]+| ?[^\s{LATIN}0-9]+|\s+(?!\S)|\s+")
+#: ASCII, Latin letters and common signs.
+PLAIN = rf"{LATIN}\t\n\r\x20-~\u00a1-\u00a9\u00ab-\u00b1\u00b4\u00b6-\u00b8\u00bb\u00bf\u2010-\u2027\u2030-\u205e"
+
+
+def byte_letters() -> dict[int, int]:
+    """The letter by which byte-level vocabularies write each byte: printable ones of
+    Latin-1 stand for themselves, the others in turn for the letters from U+0100 on."""
+    others = [b for b in range(256) if not (0x21 <= b <= 0x7E or 0xA1 <= b <= 0xAC or b >= 0xAE)]
+    return {b: 0x100 + i for i, b in enumerate(others)}
+
+
 class Encoder:
-    """Ids of whole texts.  A byte-level tokenizer never joins what lies on both sides
-    of a space before a non-space, so the pieces between are encoded once and remembered."""
+    """Ids of whole texts.  A byte-level tokenizer cuts a text into pieces and encodes each
+    by itself, so the pieces of plain texts are encoded once and remembered."""
 
-    def __init__(self, tokenizer_path: str, end_id: int | None, remembered: int = REMEMBERED):
-        from tokenizers import Tokenizer
+    def __init__(self, tokenizer_path: str, end_id: int | None):
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
         self.dtype = np.dtype("<u2") if self.tokenizer.get_vocab_size() <= 1 << 16 else np.dtype("<u4")
         self.code = "H" if self.dtype.itemsize == 2 else "I"
         self.end = b"" if end_id is None else np.array([end_id], self.dtype).tobytes()
-        # Ids whose token begins with a space, which byte-level vocabularies write as "Ġ".
-        self.begins = np.zeros(self.tokenizer.get_vocab_size(), bool)
-        self.begins[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith("Ġ")]] = True
+        cut = self.tokenizer.pre_tokenizer
+        self.by_pieces = (isinstance(cut, pre_tokenizers.ByteLevel) and cut.use_regex and not cut.add_prefix_space
+                          and self.tokenizer.normalizer is None)
+        added = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join([f"[^{PLAIN}]", *added]))
+        self.of_pieces, self.letters = Tokenizer(self.tokenizer.model), byte_letters()
         self.known: dict[str, bytes] = {}
-        self.remembered = remembered
-
-    @staticmethod
-    def pieces(text: str) -> list[str]:
-        """Pieces of a text; a space went before each but the first."""
-        if re.search(r" (?:\s|\Z)", text):
-            return re.split(r" (?=\S)", text)
-        return text.split(" ")
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian ids of each text, with the end id."""
-        if len(self.known) > self.remembered:
+        if len(self.known) > REMEMBERED:
             self.known.clear()
-        split = [self.pieces(text) for text in texts]
-        new = list({piece for pieces in split for piece in pieces[1:]} - self.known.keys())
-        for at in range(0, len(new), 2_000):
-            some = new[at : at + 2_000]
-            self.known.update(zip(some, self.piece_ids(some)))
-        starts = self.ids([pieces[0] for pieces in split])
-        return [b"".join([start, *map(self.known.__getitem__, pieces[1:]), self.end]) for start, pieces in zip(starts, split)]
-
-    def piece_ids(self, pieces: list[str]) -> list[bytes]:
-        """Ids of pieces with the space before them.  They are encoded as one text, which
-        costs half as much, and cut where a token begins with a space."""
-        whole = self.ids(["".join([" " + piece for piece in pieces])])[0]
-        starts = np.flatnonzero(self.begins[np.frombuffer(whole, self.dtype)]) * self.dtype.itemsize
-        if len(starts) != len(pieces):  # some piece holds spaces itself
-            return self.ids([" " + piece for piece in pieces])
-        cuts = [*starts.tolist(), len(whole)]
-        return [whole[a:b] for a, b in zip(cuts, cuts[1:])]
-
-    def ids(self, texts: list[str]) -> list[bytes]:
-        return [array(self.code, coded.ids).tobytes() for coded in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        split = [PIECE.findall(text) if self.by_pieces and not self.special.search(text) else None for text in texts]
+        new = list(set().union(*filter(None, split)) - self.known.keys())
+        written = [piece.encode().decode("latin-1").translate(self.letters) for piece in new]
+        self.known.update(zip(new, self.ids(self.of_pieces, written)))
+        others = iter(self.ids(self.tokenizer, [text for text, pieces in zip(texts, split) if pieces is None]))
+        return [(next(others) if pieces is None else b"".join(map(self.known.__getitem__, pieces))) + self.end for pieces in split]
+
+    def ids(self, tokenizer, texts: list[str]) -> list[bytes]:
+        return [array(self.code, coded.ids).tobytes() for coded in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 @lru_cache(1)
-def shared_encoder(tokenizer_path: str, end_id: int | None, remembered: int = REMEMBERED) -> Encoder:
+def shared_encoder(tokenizer_path: str, end_id: int | None) -> Encoder:
     """The encoder of this process, which keeps its pieces from task to task."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark fills the cores
-    return Encoder(tokenizer_path, end_id, remembered)
+    return Encoder(tokenizer_path, end_id)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int | None = None) -> None:
     """Write the token ids of ``docs`` (``doc_id, text``) in ascending ``doc_id`` order.
 
     ``path`` gets two Parquet folders.  ``dictionary`` has one row: the zstandard
-    dictionary, trained on the ids of a bounded sample of documents, and its
-    SHA-256.  ``blocks`` has a row for each run of documents, with the documents'
+    dictionary, trained on the ids of a bounded sample of documents, its SHA-256 and
+    the bytes of an id.  ``blocks`` has a row for each run of documents, with the documents'
     ids and the offsets of their frames in ``payload``, so one short document is
     read with :func:`read_document` without unpacking others.  Each frame holds a
     document's ids as little-endian integers, of 16 bits if the vocabulary fits.
@@ -105,9 +103,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of("text").alias("text"))
     chosen = rows.select(F.col("doc_id").alias("chosen_id")).orderBy(F.xxhash64("chosen_id"), "chosen_id").limit(DICTIONARY_DOCUMENTS)
     sample = rows.join(F.broadcast(chosen.distinct()), F.col("doc_id") == F.col("chosen_id"), "left_semi").select("text")
-    dictionary = train_dictionary([*by_slices(Encoder(tokenizer_path, end_id).encode, sorted(r[0] for r in sample.collect()))])
+    encoder = Encoder(tokenizer_path, end_id)
+    dictionary = train_dictionary([*by_slices(encoder.encode, sorted(r[0] for r in sample.collect()))])
     name = hashlib.sha256(dictionary).hexdigest()
-    spark.createDataFrame([(name, bytearray(dictionary))], "name string, content binary").write.parquet(f"{path}/dictionary")
+    spark.createDataFrame([(name, bytearray(dictionary), encoder.dtype.itemsize)], "name string, content binary, id_bytes int").write.parquet(f"{path}/dictionary")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared_encoder(tokenizer_path, end_id)
@@ -153,22 +152,21 @@ def train_dictionary(samples: list[bytes]) -> bytes:
         return b"".join(samples)[:DICTIONARY_BYTES] or bytes(8)
 
 
-def stored_dictionary(spark: SparkSession, path: str) -> tuple[str, bytes]:
-    name, content = spark.read.parquet(f"{path}/dictionary").first()
+def stored_dictionary(spark: SparkSession, path: str) -> tuple[str, bytes, np.dtype]:
+    """The dictionary's hash and content, and the type of the ids."""
+    name, content, width = spark.read.parquet(f"{path}/dictionary").select("name", "content", "id_bytes").first()
     if hashlib.sha256(content).hexdigest() != name:
         raise ValueError(f"the dictionary in {path} doesn't match its hash")
-    return name, bytes(content)
+    return name, bytes(content), np.dtype(f"<u{width}")
 
 
-def read_token_files(spark: SparkSession, path: str, wide: bool = False) -> DataFrame:
+def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Read every document back: ``doc_id, start, n_tokens, ids_crc32``.
 
     ``start`` is the number of ids in all documents before it, and ``ids_crc32``
-    the unsigned CRC-32 of its ids as little-endian 32-bit integers.  ``wide``
-    says that ids are stored in 32 bits.
+    the unsigned CRC-32 of its ids as little-endian 32-bit integers.
     """
-    name, dictionary = stored_dictionary(spark, path)
-    dtype = np.dtype("<u4" if wide else "<u2")
+    name, dictionary, dtype = stored_dictionary(spark, path)
     blocks = spark.read.parquet(f"{path}/blocks")
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -198,14 +196,13 @@ def read_token_files(spark: SparkSession, path: str, wide: bool = False) -> Data
         "doc_id", (F.col("block_start") + F.col("inside")).alias("start"), "n_tokens", "ids_crc32")
 
 
-def read_document(spark: SparkSession, path: str, doc_id: int, wide: bool = False) -> list[np.ndarray]:
+def read_document(spark: SparkSession, path: str, doc_id: int) -> list[np.ndarray]:
     """The ids of every stored document with this id, unpacking its frames only."""
-    _, dictionary = stored_dictionary(spark, path)
+    _, dictionary, dtype = stored_dictionary(spark, path)
     unpacker = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(dictionary))
     blocks = spark.read.parquet(f"{path}/blocks").where((F.col("first_id") <= doc_id) & (F.col("last_id") >= doc_id))
     frames = (blocks.select(F.posexplode("doc_ids").alias("at", "id"), "offsets", "payload").where(F.col("id") == doc_id)
               .select(F.expr("substring(payload, offsets[at] + 1, offsets[at + 1] - offsets[at])").alias("frame")))
-    dtype = np.dtype("<u4" if wide else "<u2")
     return [np.frombuffer(unpacker.decompress(bytes(r.frame)), dtype) for r in frames.collect()]
 
 
