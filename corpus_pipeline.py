@@ -16,8 +16,12 @@ from tidemark.session import materialize, new_scratch_path
 
 
 def drop_junk(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents that are likelier readable than junk, by the quality regression."""
-    model = ordinal.fit_grades(docs, ratings(table(spark, data_dir, "labels")))
+    """Keep documents that are likelier readable than junk, by the quality regression;
+    all of them if no document is rated."""
+    rated = ratings(table(spark, data_dir, "labels")).where("grade is not null")
+    if docs.join(rated.select(F.col("doc_id").alias("rated_id")), F.col("doc_id") == F.col("rated_id"), "left_semi").isEmpty():
+        return docs
+    model = ordinal.fit_grades(docs, rated)
     grade = unused_name(docs, "grade")
     graded = docs.withColumn(grade, ordinal.grade_column(model, F.col("text"), tail=1)["tail"])
     return graded.where(F.col(grade) >= 0.5).drop(grade)
