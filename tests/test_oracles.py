@@ -56,6 +56,7 @@ CASES = [
     ("running_reduce_per_sensor", rolling.running_reduce_per_sensor, rolling.RUNNING_REDUCE_PER_SENSOR_SQL),
     ("sensor_last_state", rolling.sensor_last_state, rolling.SENSOR_LAST_STATE_SQL),
     ("window_min_10s", windows.window_min_10s, windows.WINDOW_MIN_10S_SQL),
+    ("window_fold_smoothed_10s", windows.window_fold_smoothed_10s, windows.WINDOW_FOLD_SMOOTHED_10S_SQL),
     ("window_avg_5s", windows.window_avg_5s, windows.WINDOW_AVG_5S_SQL),
     ("window_apply_avg_5s", windows.window_apply_avg_5s, windows.WINDOW_AVG_BOUNDS_5S_SQL),
     ("window_avg_bounds_5s", windows.window_avg_bounds_5s, windows.WINDOW_AVG_BOUNDS_5S_SQL),

@@ -76,6 +76,8 @@ def with_periodic_watermark(
 def least_watermark(*marks: Column) -> Column:
     """The combined watermark of merged inputs: the smallest of theirs, and
     none while any input has none (``least`` alone would skip nulls)."""
+    if len(marks) == 1:
+        return marks[0]
     any_null = None
     for m in marks:
         any_null = m.isNull() if any_null is None else (any_null | m.isNull())

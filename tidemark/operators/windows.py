@@ -100,6 +100,30 @@ def window_apply(
     return grouped.select(*keys, "window_start", "window_end", fn(F.col("_rows")).alias("result"))
 
 
+def window_fold(
+    df: DataFrame,
+    keys: Sequence[str],
+    ts: str,
+    size: int | str,
+    value: str,
+    order: Sequence[str],
+    combine: Callable[[Column, Column], Column],
+) -> DataFrame:
+    """Fold the values of each key's window pairwise in the order of ``order``.
+
+    The fold starts with the first value, and ``combine(so_far, value)`` takes in each
+    further one.  It may depend on the order, so a window's values are gathered and
+    sorted; where it doesn't, :func:`tumbling_aggregate` is faster.  Adds ``readings``,
+    the number of values, and ``result``.  Rows with a null ``ts`` or value are left out.
+    """
+    windowed = tumble(df.where(F.col(ts).isNotNull() & F.col(value).isNotNull()), ts, size)
+    rows = F.sort_array(F.collect_list(F.struct(*order, F.col(value).alias("_value"))))
+    grouped = windowed.groupBy(*keys, "window_start", "window_end").agg(rows.alias("_rows"))
+    grouped = grouped.withColumn("_values", F.transform("_rows", lambda r: r["_value"]))
+    folded = F.aggregate(F.slice("_values", F.lit(2), F.size("_values")), F.get("_values", F.lit(0)), combine)
+    return grouped.select(*keys, "window_start", "window_end", F.size("_rows").cast("long").alias("readings"), folded.alias("result"))
+
+
 def window_apply_pandas(
     df: DataFrame,
     keys: Sequence[str],

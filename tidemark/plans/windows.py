@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.timecols import floor_to, utc_date
-from tidemark.operators.windows import mean_of_rows, tumbling_aggregate, window_apply
+from tidemark.operators.windows import mean_of_rows, tumbling_aggregate, window_apply, window_fold
 from tidemark.plans.routing import FREEZING
 from tidemark.sources.tables import read_deliveries, read_table
 
@@ -87,6 +89,18 @@ def window_apply_avg_5s(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def halfway(so_far: Column, value: Column) -> Column:
+    """Half the sum of the value so far and the next: later readings weigh more."""
+    return (so_far + value) / 2
+
+
+def window_fold_smoothed_10s(spark: SparkSession, data_dir: str, combine: Callable[[Column, Column], Column] = halfway) -> DataFrame:
+    """Per sensor and 10 s window, the readings folded in event order by ``combine``,
+    by default into a smoothed temperature."""
+    folded = window_fold(valid_readings(spark, data_dir), ["sensor_id"], "ts", "10 seconds", "temperature", ["ts", "seq"], combine)
+    return folded.withColumnRenamed("result", "smoothed_temperature")
+
+
 def _window_min_max(spark: SparkSession, data_dir: str) -> DataFrame:
     # A repeated delivery cannot change a minimum or a maximum, so the
     # readings are not de-duplicated first: the partial aggregate absorbs
@@ -239,3 +253,12 @@ SELECT 'sensor_' || CAST(user_id AS VARCHAR) AS sensor_id, CAST(ts AS DATE) AS d
 FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL AND value IS NOT NULL
 GROUP BY 1, 2
 """
+
+WINDOW_FOLD_SMOOTHED_10S_SQL = """
+SELECT sensor_id, timezone('UTC', make_timestamp(ws)) AS window_start, timezone('UTC', make_timestamp(ws + 10000000)) AS window_end,
+       len(v) AS readings, list_reduce(v, lambda a, b: (a + b) / 2) AS smoothed_temperature
+FROM (SELECT sensor_id, epoch_us(ts) - (epoch_us(ts) % 10000000 + 10000000) % 10000000 AS ws, list(temperature ORDER BY ts, seq) AS v
+      FROM (SELECT DISTINCT * FROM sensor_readings)
+      WHERE sensor_id IS NOT NULL AND ts IS NOT NULL AND temperature IS NOT NULL AND NOT isnan(temperature)
+      GROUP BY ALL)
+"""

@@ -44,3 +44,10 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
     df = spark.read.parquet(path)
     first = df.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
     return df.join(first, ["batch_id", "attempt"], "left_semi").drop("attempt")
+
+
+def read_batch(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
+    """The rows of one committed batch."""
+    df = spark.read.parquet(f"{path}/batch_id={batch_id}")
+    first = df.agg(F.min("attempt")).first()[0]
+    return df.where(F.col("attempt") == first).drop("attempt")

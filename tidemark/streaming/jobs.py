@@ -20,7 +20,9 @@ the same checkpoint resumes where the stopped run left off:
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from contextlib import contextmanager
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,9 +103,21 @@ def _batch_folders(path: str):
     return write
 
 
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """``transformWithState`` needs the RocksDB state store."""
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+def with_rocksdb_state(start: Callable) -> Callable:
+    """Start a job's query on the RocksDB state store, which ``transformWithState`` and
+    states larger than memory need; the session's setting is restored after."""
+
+    @wraps(start)
+    def run(spark: SparkSession, *args, **options):
+        key = "spark.sql.streaming.stateStore.providerClass"
+        old = spark.conf.get(key)
+        spark.conf.set(key, STATE_STORE)
+        try:
+            return start(spark, *args, **options)
+        finally:
+            spark.conf.set(key, old)
+
+    return run
 
 
 # --------------------------------------------------------------------------
@@ -155,6 +169,7 @@ def start_window_word_count(
     return _writer(out, checkpoint, trigger).format("parquet").option("path", out_path).start()
 
 
+@with_rocksdb_state
 def start_running_word_count(
     spark: SparkSession, lines_dir: str, out_path: str, checkpoint: str, trigger: dict,
     max_files_per_trigger: int | None = None,
@@ -162,7 +177,6 @@ def start_running_word_count(
     """One row per word occurrence with the word's running count in arrival
     order ``(arrival_ts, line_id, pos)``, from keyed state per word; words
     split at single spaces as in the table job."""
-    use_rocksdb_state(spark)
     lines = folder_stream(spark, lines_dir, "word_lines", max_files_per_trigger)
     words = lines.select(
         "line_id", "arrival_ts", F.posexplode(split_tokens(F.col("line"), SPACE)).alias("pos", "word")
@@ -272,13 +286,13 @@ def _fold_stream(stream: DataFrame, key: str, fold, output_schema: str) -> DataF
     )
 
 
+@with_rocksdb_state
 def start_rising_alerts(
     spark: SparkSession, readings_dir: str, out_path: str, checkpoint: str, trigger: dict,
     hold: str = "1 second", max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Rising-temperature alerts decided in event order, however the readings
     arrive, with keyed state and timers kept in the checkpoint."""
-    use_rocksdb_state(spark)
     readings = folder_stream(spark, readings_dir, "sensor_readings", max_files_per_trigger).where(
         F.col("sensor_id").isNotNull() & F.col("ts").isNotNull() & F.col("temperature").isNotNull()
         & ~F.isnan("temperature")
@@ -289,6 +303,7 @@ def start_rising_alerts(
     return _writer(out, checkpoint, trigger).format("parquet").option("path", out_path).start()
 
 
+@with_rocksdb_state
 def start_periodic_counts(
     spark: SparkSession, readings_dir: str, out_path: str, checkpoint: str, trigger: dict,
     period: str = "5 seconds", max_files_per_trigger: int | None = None,
@@ -296,7 +311,6 @@ def start_periodic_counts(
     """Periodic cumulative counts per sensor with keyed state and timers kept
     in the checkpoint (use ``{"processingTime": "1 second"}`` to checkpoint
     every second)."""
-    use_rocksdb_state(spark)
     readings = folder_stream(spark, readings_dir, "sensor_readings", max_files_per_trigger).where(
         F.col("sensor_id").isNotNull() & F.col("ts").isNotNull()
     ).select("sensor_id", F.col("ts").alias("_ts"), F.unix_micros("ts").alias("t"), "seq")
@@ -306,13 +320,13 @@ def start_periodic_counts(
     return _writer(out, checkpoint, trigger).format("parquet").option("path", out_path).start()
 
 
+@with_rocksdb_state
 def start_gated_readings(
     spark: SparkSession, readings_dir: str, commands_dir: str, out_path: str, checkpoint: str, trigger: dict,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Readings that pass while a switch command holds their sensor's gate
     open, from two input streams merged into one event-ordered fold."""
-    use_rocksdb_state(spark)
     readings = folder_stream(spark, readings_dir, "sensor_readings", max_files_per_trigger).where(
         F.col("sensor_id").isNotNull() & F.col("ts").isNotNull()
     )
@@ -349,6 +363,7 @@ def start_gated_readings(
     return _writer(out, checkpoint, trigger).format("parquet").option("path", out_path).start()
 
 
+@with_rocksdb_state
 def start_running_min(
     spark: SparkSession, readings_dir: str, out_path: str, checkpoint: str, trigger: dict,
     max_files_per_trigger: int | None = None,
@@ -357,7 +372,6 @@ def start_running_min(
     lowest temperature so far, plus the reading's position; the running
     reduce (first reading unchanged, later ones the minimum at the epoch)
     follows from the same columns."""
-    use_rocksdb_state(spark)
     temp = F.col("temperature")
     readings = folder_stream(spark, readings_dir, "sensor_readings", max_files_per_trigger).where(
         F.col("sensor_id").isNotNull() & F.col("ts").isNotNull()
@@ -393,24 +407,6 @@ def start_arrival_window_counts(
     return _writer(out, checkpoint, trigger).format("parquet").option("path", out_path).start()
 
 
-def start_followups(
-    spark: SparkSession, lines_dir: str, out_path: str, checkpoint: str, trigger: dict,
-    delay: str = "10 seconds", time_col: str = "ts", max_files_per_trigger: int | None = None,
-) -> StreamingQuery:
-    """A follow-up ``delay`` after each parsed event of the seconds feed (by
-    its event time, or by ``arrival_ts``); requests of one key at one time
-    merge, each emitted once.  De-duplication state is dropped once the
-    watermark (the lateness bound) passes the follow-up time; a request
-    further behind than that bound is dropped as late, where the table form
-    (which fires everything at the end of its input) still emits it."""
-    lines = folder_stream(spark, lines_dir, "key_lines", max_files_per_trigger)
-    events, _ = parse_key_lines(lines.where(F.col("source") == "feed_s"), "seconds")
-    fire = F.timestamp_micros(F.unix_micros(time_col) + F.lit(to_micros(delay)))
-    asks = events.select("key", fire.alias("fire_ts")).withWatermark("fire_ts", LATENESS)
-    out = asks.dropDuplicates(["key", "fire_ts"])
-    return _writer(out, checkpoint, trigger).format("parquet").option("path", out_path).start()
-
-
 # --------------------------------------------------------------------------
 # Stream-stream joins
 # --------------------------------------------------------------------------
@@ -474,23 +470,6 @@ def start_window_join(
 # Key-line feed: the engine's own watermark
 # --------------------------------------------------------------------------
 
-def key_event_stream(spark: SparkSession, lines_dir: str, source: str, delay: str | None,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parsed events of one feed of the key-line stream (refused lines dropped).
-
-    With ``delay`` the events carry an event-time watermark of that delay and
-    redelivered lines are dropped across batches under it (copies share their
-    time); rows behind the watermark are then dropped too.  Without it the
-    events are returned as parsed, copies included.
-    """
-    lines = folder_stream(spark, lines_dir, "key_lines", max_files_per_trigger)
-    unit = "seconds" if source == "feed_s" else "ms"
-    events, _ = parse_key_lines(lines.where(F.col("source") == source), unit)
-    if delay is None:
-        return events
-    return events.withWatermark("ts", delay).dropDuplicates(["line_id", "ts"])
-
-
 def start_event_window_count(
     spark: SparkSession, lines_dir: str, out_path: str, checkpoint: str, trigger: dict,
     delay: str = "5 seconds", size: str = "10 seconds", max_files_per_trigger: int | None = None,
@@ -498,7 +477,8 @@ def start_event_window_count(
     """Event-time window counts per key under the engine's watermark
     (``delay`` of disorder); each window is appended once when it closes and
     rows behind the watermark are dropped by Spark."""
-    events = key_event_stream(spark, lines_dir, "feed_s", None, max_files_per_trigger).withWatermark("ts", delay)
+    lines = folder_stream(spark, lines_dir, "key_lines", max_files_per_trigger).where(F.col("source") == "feed_s")
+    events = parse_key_lines(lines, "seconds")[0].withWatermark("ts", delay)
     # Copies are dropped by window, which keeps rows behind the watermark while their window is open.
     windowed = events.withColumn("w", F.window("ts", size)).dropDuplicates(["line_id", "w"])
     counts = windowed.groupBy("key", "w").agg(
@@ -507,110 +487,6 @@ def start_event_window_count(
     return _writer(out, checkpoint, trigger).format("parquet").option("path", out_path).start()
 
 
-def start_window_updates(
-    spark: SparkSession, lines_dir: str, source: str, out_path: str, checkpoint: str, trigger: dict,
-    delay: str, size: str, max_files_per_trigger: int | None = None,
-) -> StreamingQuery:
-    """Window counts per key in update mode: every micro-batch emits the new
-    count of each window that changed, so a window gets a first result and a
-    correction for each batch that brings late rows, until the watermark
-    (``delay``, which includes any allowed lateness) passes its end.  Each
-    batch's emissions land in their own folder, tagged with the batch id."""
-    events = key_event_stream(spark, lines_dir, source, delay, max_files_per_trigger)
-    counts = events.groupBy("key", F.window("ts", size).alias("w")).agg(
-        F.count(F.lit(1)).alias("count"))
-    out = counts.select("key", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "count")
-    return _writer(out, checkpoint, trigger, "update").foreachBatch(_batch_folders(out_path)).start()
-
-
-def _flag_late(key, pdfs, state):
-    import pandas as pd
-
-    wm_us = state.getCurrentWatermarkMs() * 1000
-    for pdf in pdfs:
-        # Copies of a line arrive together and hash to the same bucket.
-        pdf = pdf.drop_duplicates("line_id")
-        out = pdf[["line_id", "key", "t", "arrival_us"]].copy()
-        out["watermark_us"] = wm_us if wm_us > 0 else None
-        out["is_late"] = (pdf["t"] < wm_us) if wm_us > 0 else False
-        yield pd.DataFrame(out)
-
-
-def row_groups(spark: SparkSession) -> int:
-    """Groups for work that needs no key: some for every state partition."""
-    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def start_late_row_split(
-    spark: SparkSession, lines_dir: str, out_path: str, checkpoint: str, trigger: dict,
-    delay: str = "1 millisecond", buckets: int | None = None, max_files_per_trigger: int | None = None,
-) -> StreamingQuery:
-    """Every parsed event flagged late when it is behind the engine's current
-    watermark.  Grouped stateful processing without timeouts keeps late rows
-    (instead of dropping them) and exposes the watermark; the grouping key is
-    a hash bucket of the line id, since no per-key state is needed, and copies
-    of a line delivered together are dropped within their batch."""
-    buckets = buckets or row_groups(spark)
-    events = key_event_stream(spark, lines_dir, "feed_s", None, max_files_per_trigger).withWatermark("ts", delay)
-    staged = events.select(
-        "line_id", "key", "ts", F.unix_micros("ts").alias("t"), F.unix_micros("arrival_ts").alias("arrival_us"),
-        F.pmod(F.hash("line_id"), F.lit(buckets)).alias("_bucket"),
-    )
-    flagged = staged.groupBy("_bucket").applyInPandasWithState(
-        _flag_late,
-        "line_id long, key string, t long, arrival_us long, watermark_us long, is_late boolean",
-        "n long", "Append", "NoTimeout",
-    )
-    out = flagged.select(
-        "line_id", "key", F.timestamp_micros("t").alias("ts"), F.timestamp_micros("arrival_us").alias("arrival_ts"),
-        F.timestamp_micros("watermark_us").alias("watermark"), "is_late",
-    )
-    return _writer(out, checkpoint, trigger).format("parquet").option("path", out_path).start()
-
-
-def start_watermark_trace(
-    spark: SparkSession, lines_dir: str, out_path: str, checkpoint: str, trigger: dict,
-    delay: str = "1 millisecond", buckets: int | None = None, max_files_per_trigger: int | None = None,
-) -> StreamingQuery:
-    """The merged seconds and milliseconds feeds, each event tagged with the
-    engine's combined watermark: each feed gets its own watermark and Spark
-    combines the inputs of a union by taking the smaller one, so a feed with
-    no rows yet holds the combined watermark back."""
-    feeds = [
-        key_event_stream(spark, lines_dir, source, None, max_files_per_trigger)
-        .withWatermark("ts", delay).withColumn("source", F.lit(source))
-        for source in ("feed_s", "feed_ms")
-    ]
-    buckets = buckets or row_groups(spark)
-    merged = feeds[0].unionByName(feeds[1])
-    staged = merged.select(
-        "line_id", "key", "source", "ts", F.unix_micros("ts").alias("t"),
-        F.pmod(F.hash("line_id"), F.lit(buckets)).alias("_bucket"),
-    )
-    flagged = staged.groupBy("_bucket").applyInPandasWithState(
-        _flag_late_with_source,
-        "line_id long, key string, source string, t long, watermark_us long, is_late boolean",
-        "n long", "Append", "NoTimeout",
-    )
-    out = flagged.select(
-        "line_id", "source", "key", F.timestamp_micros("t").alias("ts"),
-        F.timestamp_micros("watermark_us").alias("watermark"), "is_late",
-    )
-    return _writer(out, checkpoint, trigger).format("parquet").option("path", out_path).start()
-
-
-def _flag_late_with_source(key, pdfs, state):
-    import pandas as pd
-
-    wm_us = state.getCurrentWatermarkMs() * 1000
-    for pdf in pdfs:
-        pdf = pdf.drop_duplicates("line_id")
-        out = pdf[["line_id", "key", "source", "t"]].copy()
-        out["watermark_us"] = wm_us if wm_us > 0 else None
-        out["is_late"] = (pdf["t"] < wm_us) if wm_us > 0 else False
-        yield pd.DataFrame(out)
-
-
 def read_sink(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
