@@ -7,21 +7,15 @@ with ``partitionBy(key)`` puts each key into one task, so a hot key (a third
 of the data) becomes one straggler task, and a global order without a key
 moves everything into a single partition.  This operator avoids both:
 
-1. **Range-partition** on ``keys + order`` (one shuffle).  Spark samples the
-   composite sort key to pick balanced boundaries, so a hot key is split
-   across many tasks and every task holds a similar share of rows.
-2. **Local scan** of each partition, sorted, in Arrow batches through
-   ``mapInPandas``: vectorised cumulative operations per key, with the state
-   of the last key carried from batch to batch.  Memory per task is one batch
-   plus one state row.  Each partition also emits one *summary* row: its first
-   key, its last key and the aggregate state of that last key.
-3. The result is **materialized** once under ``spark.checkpoint.dir`` so both
-   following passes read identical partitions.
-4. **Carry**: the summary table has one row per range partition, so its size is
-   bounded by the partition count, not by the data.  A running combine over it
-   gives, for every partition, the state of its first key over all earlier
-   partitions; that small table is broadcast and combined with the local
-   states in the JVM.
+1. **Range-partition** on ``keys + order`` and store the rows with their part
+   number.  Spark samples the composite sort key to pick balanced boundaries,
+   so a hot key is split into many parts.
+2. **Window functions within part and key** give each row the state of the
+   rows before it in its part.
+3. **Carry**: only the first key of a part can have rows in earlier parts, as
+   their last key.  The totals of these keys, at most two per part, are run
+   up over the parts, and each part's first key takes in what it finds there.
+   These tables are bounded by the number of parts, not by the data.
 
 Supported operations (all exact):
 
@@ -48,17 +42,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidemark.session import materialize
 
 _OPS = ("max", "min", "sum", "count", "last", "prev", "first")
-_I64_MIN = np.iinfo(np.int64).min
-_I64_MAX = np.iinfo(np.int64).max
+_START = Window.unboundedPreceding
 
 
 @dataclass(frozen=True)
@@ -76,260 +66,47 @@ class Running:
         if self.op != "count" and not self.col:
             raise ValueError(f"running {self.op} needs an input column")
 
-
-# --------------------------------------------------------------------------
-# Python side: the per-partition scan
-# --------------------------------------------------------------------------
-
-def _empty_state(kind: str) -> dict:
-    return {"x": 0.0 if kind == "d" else 0, "c": 0, "nan": 0, "ok": False}
-
-
-def _make_partition_scan(keys, specs, kinds, passthrough, key_out):
-    """Build the ``mapInPandas`` function (captures only plain data)."""
-
-    def scan(batches):
-        from pyspark import TaskContext
-
-        pid = TaskContext.get().partitionId()
-        carry_key = None  # tuple of the last key seen, or None before any row
-        carry_rows = 0    # rows of that key seen so far in this partition
-        carry = {s[0]: _empty_state(kinds[s[0]]) for s in specs}
-        first_key = None
-
-        for pdf in batches:
-            n = len(pdf)
-            if n == 0:
-                continue
-            # ---- group ids: keys are contiguous after the sort ----
-            if keys:
-                change = np.zeros(n, dtype=bool)
-                change[0] = True
-                kvals = []
-                for k in keys:
-                    col = pdf[k]
-                    isna = col.isna().to_numpy()
-                    filled = col.where(~col.isna(), "").astype(str).to_numpy() if col.dtype == object else col.fillna(0).to_numpy()
-                    kvals.append((isna, filled))
-                    if n > 1:
-                        change[1:] |= (isna[1:] != isna[:-1]) | (filled[1:] != filled[:-1])
-                row0_key = tuple((bool(isna[0]), filled[0]) for isna, filled in kvals)
-                last_key = tuple((bool(isna[-1]), filled[-1]) for isna, filled in kvals)
-            else:
-                change = np.zeros(n, dtype=bool)
-                change[0] = True
-                row0_key = ()
-                last_key = ()
-            cont = carry_key is not None and row0_key == carry_key
-            if first_key is None:
-                first_key = {k: pdf[k].iloc[0] for k in keys}
-            g = np.cumsum(change) - 1
-            gser = pd.Series(g)
-            local_pos = gser.groupby(g).cumcount().to_numpy()
-            first_end = int(np.argmax(change[1:])) + 1 if change[1:].any() else n
-            gpos = local_pos.astype(np.int64)
-            if cont:
-                gpos[:first_end] += carry_rows
-
-            out = {c: pdf[c] for c in passthrough}
-            out["_pid"] = np.full(n, pid, dtype=np.int32)
-            out["_gpos"] = gpos
-            out["_summary"] = np.zeros(n, dtype=bool)
-            for k in key_out:
-                out[k] = pd.Series([None] * n, dtype=object)
-
-            new_carry = {}
-            for name, op, inclusive in specs:
-                kind = kinds[name]
-                if op == "count":
-                    v = np.zeros(n)
-                    ok = np.ones(n, dtype=bool)
-                    isnan = np.zeros(n, dtype=bool)
-                else:
-                    v = pdf[f"{name}__v"].to_numpy()
-                    ok = pdf[f"{name}__ok"].to_numpy().astype(bool)
-                    isnan = pdf[f"{name}__isnan"].to_numpy().astype(bool)
-                st = _inclusive(op, kind, v, ok, isnan, g, gser, n)
-                if cont:
-                    _combine_first_group(op, kind, st, carry[name], first_end)
-                last = {f: st[f][-1] for f in ("x", "c", "nan", "ok")}
-                new_carry[name] = last
-                if op == "first" or (inclusive and op != "prev"):
-                    res = st
-                else:
-                    res = _shift(st)
-                    starts = local_pos == 0
-                    empty = _empty_state(kind)
-                    for f in ("x", "c", "nan", "ok"):
-                        res[f][starts] = empty[f]
-                    if cont:
-                        for f in ("x", "c", "nan", "ok"):
-                            res[f][0] = carry[name][f]
-                out[f"{name}__x"] = res["x"]
-                out[f"{name}__c"] = res["c"].astype(np.int64)
-                out[f"{name}__nan"] = res["nan"].astype(np.int64)
-                out[f"{name}__ok"] = res["ok"].astype(bool)
-            carry = new_carry
-            carry_rows = int(gpos[-1]) + 1
-            carry_key = last_key
-            last_vals = {k: pdf[k].iloc[-1] for k in keys}
-            yield pd.DataFrame(out)
-
-        if carry_key is None:
-            return
-        # ---- one summary row per non-empty partition ----
-        row = {c: [None] for c in passthrough}
-        for k in keys:
-            row[k] = [last_vals[k]]
-        row["_pid"] = [pid]
-        row["_gpos"] = [carry_rows]
-        row["_summary"] = [True]
-        for k, ko in zip(keys, key_out):
-            row[ko] = [first_key[k]]
-        for name, op, inclusive in specs:
-            st = carry[name]
-            row[f"{name}__x"] = [st["x"]]
-            row[f"{name}__c"] = [int(st["c"])]
-            row[f"{name}__nan"] = [int(st["nan"])]
-            row[f"{name}__ok"] = [bool(st["ok"])]
-        pdf = pd.DataFrame(row)
-        for name, _, _ in specs:
-            pdf[f"{name}__x"] = pdf[f"{name}__x"].astype(np.float64 if kinds[name] == "d" else np.int64)
-        yield pdf
-
-    return scan
-
-
-def _inclusive(op, kind, v, ok, isnan, g, gser, n):
-    """Inclusive running state of one op within each group of a batch."""
-    good = ok & ~isnan
-    def grp(a):
-        return pd.Series(a).groupby(g)
-
-    c_good = grp(good.astype(np.int64)).cumsum().to_numpy()
-    nan = grp(isnan.astype(np.int64)).cumsum().to_numpy()
-    if op in ("max", "min"):
-        if kind == "d":
-            fill = -np.inf if op == "max" else np.inf
-            base = np.where(good, v, fill).astype(np.float64)
-        else:
-            fill = _I64_MIN if op == "max" else _I64_MAX
-            base = np.where(good, v, fill).astype(np.int64)
-        x = (grp(base).cummax() if op == "max" else grp(base).cummin()).to_numpy()
-        return {"x": x, "c": c_good, "nan": nan, "ok": c_good > 0}
-    if op == "sum":
-        base = np.where(good, v, 0).astype(np.float64 if kind == "d" else np.int64)
-        x = grp(base).cumsum().to_numpy()
-        return {"x": x, "c": c_good, "nan": nan, "ok": c_good > 0}
-    if op == "count":
-        c = gser.groupby(g).cumcount().to_numpy() + 1
-        zero = np.zeros(n, dtype=np.int64)
-        return {"x": zero, "c": c, "nan": zero.copy(), "ok": np.ones(n, dtype=bool)}
-    rows = gser.groupby(g).cumcount().to_numpy() + 1
-    if op == "last":
-        valid = ok  # the latest non-null value, NaN included
-        idx = np.where(valid, np.arange(n), -1)
-        idx = grp(idx).cummax().to_numpy()
-        has = idx >= 0
-        safe = np.where(has, idx, 0)
-        x = np.where(has, v[safe], 0)
-        nflag = np.where(has, isnan[safe], False)
-        c_valid = grp(valid.astype(np.int64)).cumsum().to_numpy()
-        return {"x": x, "c": c_valid, "nan": nflag.astype(np.int64), "ok": has}
-    if op == "prev":
-        # state "at" a row is that row's own value; the output is shifted
-        return {"x": v.copy(), "c": rows, "nan": isnan.astype(np.int64), "ok": ok.copy()}
-    if op == "first":
-        start = np.where(gser.groupby(g).cumcount().to_numpy() == 0, np.arange(n), -1)
-        idx = grp(start).cummax().to_numpy()
-        return {"x": v[idx], "c": rows, "nan": isnan[idx].astype(np.int64), "ok": ok[idx]}
-    raise ValueError(op)
-
-
-def _combine_first_group(op, kind, st, carry, end):
-    """Fold the carried state of the previous batch into the first group."""
-    if carry["c"] == 0 and op not in ("prev", "first", "count", "last"):
-        st["nan"][:end] += carry["nan"]
-        return
-    sl = slice(0, end)
-    if op == "max":
-        if carry["c"] > 0:
-            st["x"][sl] = np.maximum(st["x"][sl], carry["x"])
-    elif op == "min":
-        if carry["c"] > 0:
-            st["x"][sl] = np.minimum(st["x"][sl], carry["x"])
-    elif op == "sum":
-        st["x"][sl] = st["x"][sl] + carry["x"]
-    elif op == "last":
-        has = st["ok"][sl]
-        st["x"][sl] = np.where(has, st["x"][sl], carry["x"])
-        st["nan"][sl] = np.where(has, st["nan"][sl], carry["nan"])
-        st["ok"][sl] = has | bool(carry["ok"])
-        st["c"][sl] += carry["c"]
-        return
-    elif op == "first":
-        st["x"][sl] = carry["x"]
-        st["nan"][sl] = carry["nan"]
-        st["ok"][sl] = carry["ok"]
-        st["c"][sl] += carry["c"]
-        return
-    if op in ("prev",):
-        st["c"][sl] += carry["c"]
-        return
-    st["c"][sl] += carry["c"]
-    if op != "count":
-        st["nan"][sl] += carry["nan"]
-        st["ok"][sl] = st["c"][sl] > 0
-
-
-def _shift(st):
-    """Exclusive state: each row gets the state of the row before it."""
-    out = {}
-    for f, a in st.items():
-        b = np.empty_like(a)
-        b[1:] = a[:-1]
-        if len(a):
-            b[0] = a[0]
-        out[f] = b
-    return out
-
-
-# --------------------------------------------------------------------------
-# JVM side: preparation, carry table and final combine
-# --------------------------------------------------------------------------
-
-def _kind(dt: T.DataType) -> str:
-    if isinstance(dt, (T.DoubleType, T.FloatType, T.DecimalType)):
-        return "d"
-    if isinstance(dt, (T.TimestampType, T.TimestampNTZType)):
-        return "t"
-    if isinstance(dt, (T.LongType, T.IntegerType, T.ShortType, T.ByteType, T.BooleanType, T.DateType)):
-        return "l"
-    raise TypeError(f"running aggregates over {dt.simpleString()} are not supported")
-
-
-def _numeric(c: Column, dt: T.DataType) -> Column:
-    if isinstance(dt, T.TimestampType):
-        return F.unix_micros(c)
-    if isinstance(dt, T.TimestampNTZType):
-        return F.unix_micros(c.cast("timestamp"))
-    if isinstance(dt, T.DateType):
-        return F.unix_date(c).cast("bigint")
-    if isinstance(dt, T.BooleanType):
-        return c.cast("bigint")
-    if isinstance(dt, (T.DoubleType, T.FloatType, T.DecimalType)):
-        return c.cast("double")
-    return c.cast("bigint")
-
-
-def _restore(c: Column, dt: T.DataType) -> Column:
-    if isinstance(dt, T.TimestampType):
-        return F.timestamp_micros(c)
-    if isinstance(dt, T.TimestampNTZType):
-        return F.timestamp_micros(c).cast("timestamp_ntz")
-    if isinstance(dt, T.DateType):
-        return F.date_from_unix_date(c.cast("int"))
-    return c.cast(dt)
+    @property
+    def value(self) -> Column:
+        return F.lit(1) if self.op == "count" else F.col(self.col)
+
+    def within(self, ordered: WindowSpec) -> Column:
+        """The aggregate over the rows of the same part and key."""
+        if self.op == "prev":
+            return F.lag(self.value).over(ordered)
+        if self.op == "first":
+            return F.first(self.value).over(ordered.rowsBetween(_START, 0))
+        over = {"max": F.max, "min": F.min, "sum": F.sum, "count": F.count, "last": lambda v: F.last(v, ignorenulls=True)}[self.op]
+        return over(self.value).over(ordered.rowsBetween(_START, 0 if self.inclusive else -1))
+
+    def total(self, at: Column) -> Column:
+        """What a part leaves of a key to later parts; ``at`` is the rows' place in the order.
+        Rows of ``prev`` and ``first`` are wrapped, to tell a null value from no row."""
+        return {
+            "max": F.max(self.value), "min": F.min(self.value), "sum": F.sum(self.value), "count": F.count(self.value),
+            "last": F.max_by(self.value, F.when(self.value.isNotNull(), at)),
+            "prev": F.max_by(F.struct(self.value.alias("v")), at), "first": F.min_by(F.struct(self.value.alias("v")), at),
+        }[self.op]
+
+    def carried(self, earlier: WindowSpec) -> Column:
+        """The totals of earlier parts together."""
+        total = F.col(self.name)
+        if self.op in ("last", "prev"):
+            return F.last(total, ignorenulls=True).over(earlier)
+        over = {"max": F.max, "min": F.min, "sum": F.sum, "count": F.sum, "first": lambda v: F.first(v, ignorenulls=True)}[self.op]
+        return over(total).over(earlier)
+
+    def joined(self, within: Column, carried: Column, starts_part: Column) -> Column:
+        """Both together, for a row that starts its key's rows of the part or doesn't."""
+        if self.op == "prev":
+            return F.when(starts_part, carried["v"]).otherwise(within)
+        if self.op == "first":
+            return F.when(carried.isNotNull(), carried["v"]).otherwise(within)
+        if self.op in ("max", "min"):
+            return (F.greatest if self.op == "max" else F.least)(within, carried)
+        if self.op == "last":
+            return F.coalesce(within, carried)
+        return F.coalesce(within + carried, within, carried)
 
 
 def keyed_scan(
@@ -346,192 +123,22 @@ def keyed_scan(
     the result deterministic.  Returns ``df``'s columns plus one column per
     spec.
     """
-    keys = list(keys)
-    order = list(order)
-    specs = list(specs)
-    spark = df.sparkSession
-    fields = {f.name: f.dataType for f in df.schema.fields}
-
-    # Timestamps travel as epoch microseconds so no time-zone conversion can
-    # touch them on the way through Python.
-    passthrough = [c for c in df.columns]
-    ts_cols = [c for c in passthrough if isinstance(fields[c], (T.TimestampType, T.TimestampNTZType, T.DateType))]
-    # Spark's pandas bridge turns NaN into null, so double columns cross it
-    # with NaN held in a separate flag.
-    nan_cols = [c for c in passthrough if isinstance(fields[c], (T.DoubleType, T.FloatType))]
-    prep = df
-    for c in ts_cols:
-        prep = prep.withColumn(c, _numeric(F.col(c), fields[c]))
-    kinds: dict[str, str] = {}
-    for s in specs:
-        if s.op == "count":
-            kinds[s.name] = "l"
-            continue
-        dt = fields[s.col]
-        kinds[s.name] = "d" if _kind(dt) == "d" else "l"
-        raw = F.col(s.col)
-        val = _numeric(raw, dt) if s.col not in ts_cols else F.col(s.col)
-        if kinds[s.name] == "d":
-            isnan = F.coalesce(F.isnan(val), F.lit(False))
-            filled = F.when(raw.isNull() | isnan, F.lit(0.0)).otherwise(val)
-        else:
-            isnan = F.lit(False)
-            filled = F.coalesce(val, F.lit(0)).cast("bigint")
-        prep = prep.withColumns({
-            f"{s.name}__v": filled,
-            f"{s.name}__ok": raw.isNotNull(),
-            f"{s.name}__isnan": isnan,
-        })
-    for c in nan_cols:
-        flag = F.coalesce(F.isnan(F.col(c)), F.lit(False))
-        prep = prep.withColumn(f"_isnan_{c}", flag).withColumn(
-            c, F.when(F.col(f"_isnan_{c}"), F.lit(None)).otherwise(F.col(c)))
-    passthrough = passthrough + [f"_isnan_{c}" for c in nan_cols]
-    # Integers with nulls would arrive in pandas as float64 and lose precision
-    # above 2**53, so their nulls travel as a flag too (keys are compared as
-    # they are and keep their nulls).
-    integral = (T.LongType, T.IntegerType, T.ShortType, T.ByteType)
-    null_cols = [
-        c for c in df.columns
-        if c not in keys and isinstance(prep.schema[c].dataType, integral) and df.schema[c].nullable
-    ]
-    for c in null_cols:
-        prep = prep.withColumn(f"_isnull_{c}", F.col(c).isNull()).withColumn(c, F.coalesce(F.col(c), F.lit(0)))
-    passthrough = passthrough + [f"_isnull_{c}" for c in null_cols]
-    prep_fields = {f.name: f.dataType for f in prep.schema.fields}
-
-    key_out = [f"_fk_{i}" for i in range(len(keys))]
-    out_fields = [T.StructField(c, prep_fields[c], True) for c in passthrough]
-    out_fields += [
-        T.StructField("_pid", T.IntegerType(), False),
-        T.StructField("_gpos", T.LongType(), False),
-        T.StructField("_summary", T.BooleanType(), False),
-    ]
-    out_fields += [T.StructField(ko, prep_fields[k], True) for k, ko in zip(keys, key_out)]
-    for s in specs:
-        xt = T.DoubleType() if kinds[s.name] == "d" else T.LongType()
-        out_fields += [
-            T.StructField(f"{s.name}__x", xt, True),
-            T.StructField(f"{s.name}__c", T.LongType(), True),
-            T.StructField(f"{s.name}__nan", T.LongType(), True),
-            T.StructField(f"{s.name}__ok", T.BooleanType(), True),
-        ]
-    out_schema = T.StructType(out_fields)
-
-    sort_cols = keys + order
-    ranged = prep.repartitionByRange(*sort_cols).sortWithinPartitions(*sort_cols)
-    fn = _make_partition_scan(
-        keys, [(s.name, s.op, s.inclusive) for s in specs], kinds, passthrough, key_out
-    )
-    scanned = materialize(ranged.mapInPandas(fn, out_schema), name)
-
-    # ---- carry table: one row per non-empty range partition ----
-    summary = scanned.where(F.col("_summary"))
-    w_key = (Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))).orderBy("_pid")
-    w_cum = w_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum_cols = []
-    for s in specs:
-        x, c, nan, ok = (F.col(f"{s.name}__{f}") for f in ("x", "c", "nan", "ok"))
-        if s.op in ("max", "min"):
-            agg = F.max if s.op == "max" else F.min
-            cx = agg(F.when(c > 0, x)).over(w_cum)
-            cc, cn, cok = F.sum(c).over(w_cum), F.sum(nan).over(w_cum), F.lit(True)
-        elif s.op == "sum":
-            cx, cc, cn, cok = F.sum(x).over(w_cum), F.sum(c).over(w_cum), F.sum(nan).over(w_cum), F.lit(True)
-        elif s.op == "count":
-            cx, cc, cn, cok = F.lit(0), F.sum(c).over(w_cum), F.lit(0), F.lit(True)
-        elif s.op == "last":
-            lst = F.last(F.when(ok, F.struct(x.alias("x"), nan.alias("nan"))), ignorenulls=True).over(w_cum)
-            cx, cn = lst["x"], lst["nan"]
-            cc, cok = F.sum(c).over(w_cum), lst.isNotNull()
-        elif s.op == "prev":
-            cx, cn, cok, cc = x, nan, ok, F.sum(c).over(w_cum)
-        else:  # first
-            fst = F.first(F.struct(x.alias("x"), nan.alias("nan"), ok.alias("ok"))).over(w_cum)
-            cx, cn, cok, cc = fst["x"], fst["nan"], fst["ok"], F.sum(c).over(w_cum)
-        cum_cols.append(F.struct(
-            cx.alias("x"), cc.cast("bigint").alias("c"), cn.cast("bigint").alias("nan"),
-            cok.alias("ok")).alias(s.name))
-    cum = summary.select(
-        "_pid", *[F.col(ko) for ko in key_out],
-        F.struct(*[F.col(k) for k in keys]).alias("_lastkey") if keys else F.lit(None).alias("_lastkey"),
-        *cum_cols,
-    )
-    # The summary holds at most one row per range partition, so this
-    # single-partition window runs over a table bounded by the partition count.
-    w_all = Window.partitionBy(F.lit(0)).orderBy("_pid")
-    prev = F.lag(F.struct("_lastkey", *[s.name for s in specs])).over(w_all)
-    carries = cum.select("_pid", *key_out, prev.alias("_prev"))
-    if keys:
-        fk = F.struct(*[F.col(ko).alias(k) for k, ko in zip(keys, key_out)])
-        carries = carries.where(F.col("_prev").isNotNull() & F.col("_prev._lastkey").eqNullSafe(fk))
-    else:
-        carries = carries.where(F.col("_prev").isNotNull())
-    carries = carries.select(
-        F.col("_pid").alias("_cpid"),
-        *[F.col(f"_prev._lastkey.{k}").alias(f"_ck_{i}") for i, k in enumerate(keys)],
-        *[F.col(f"_prev.{s.name}").alias(f"_carry_{s.name}") for s in specs],
-    )
-
-    data = scanned.where(~F.col("_summary")).join(
-        F.broadcast(carries), F.col("_pid") == F.col("_cpid"), "left"
-    )
-    applies = F.col("_cpid").isNotNull()
-    for i, k in enumerate(keys):
-        applies = applies & F.col(k).eqNullSafe(F.col(f"_ck_{i}"))
-
-    results = {}
-    for s in specs:
-        lx, lc, ln, lok = (F.col(f"{s.name}__{f}") for f in ("x", "c", "nan", "ok"))
-        cr = F.col(f"_carry_{s.name}")
-        cx = F.when(applies, cr["x"])
-        cc = F.coalesce(F.when(applies, cr["c"]), F.lit(0))
-        cn = F.coalesce(F.when(applies, cr["nan"]), F.lit(0))
-        c_ok = F.coalesce(F.when(applies, cr["ok"]), F.lit(False))
-        nan_value = F.lit(float("nan"))
-        if s.op in ("max", "min"):
-            total_c = lc + cc
-            total_nan = ln + cn
-            pick = F.greatest if s.op == "max" else F.least
-            x = pick(F.when(lc > 0, lx), F.when(cc > 0, cx))
-            if kinds[s.name] == "d":
-                if s.op == "max":
-                    res = F.when(total_nan > 0, nan_value).when(total_c > 0, x)
-                else:
-                    res = F.when(total_c > 0, x).when(total_nan > 0, nan_value)
-            else:
-                res = F.when(total_c > 0, x)
-        elif s.op == "sum":
-            total_c = lc + cc
-            x = F.coalesce(F.when(lc > 0, lx), F.lit(0)) + F.coalesce(F.when(cc > 0, cx), F.lit(0))
-            if kinds[s.name] == "d":
-                res = F.when(ln + cn > 0, nan_value).when(total_c > 0, x)
-            else:
-                res = F.when(total_c > 0, x)
-        elif s.op == "count":
-            res = lc + cc
-        elif s.op == "last":
-            lval = F.when(ln > 0, nan_value).otherwise(lx) if kinds[s.name] == "d" else lx
-            cval = F.when(cn > 0, nan_value).otherwise(cx) if kinds[s.name] == "d" else cx
-            res = F.when(lok, lval).when(c_ok, cval)
-        elif s.op == "prev":
-            lval = F.when(ln > 0, nan_value).otherwise(lx) if kinds[s.name] == "d" else lx
-            cval = F.when(cn > 0, nan_value).otherwise(cx) if kinds[s.name] == "d" else cx
-            res = F.when(lc > 0, F.when(lok, lval)).when((cc > 0) & c_ok, cval)
-        else:  # first
-            lval = F.when(ln > 0, nan_value).otherwise(lx) if kinds[s.name] == "d" else lx
-            cval = F.when(cn > 0, nan_value).otherwise(cx) if kinds[s.name] == "d" else cx
-            res = F.when(cc > 0, F.when(c_ok, cval)).otherwise(F.when(lok, lval))
-        if s.op == "count":
-            results[s.name] = res.cast("bigint")
-        else:
-            results[s.name] = _restore(res, fields[s.col])
-    restored = {c: _restore(F.col(c), fields[c]) for c in ts_cols}
-    for c in nan_cols:
-        restored[c] = F.when(F.col(f"_isnan_{c}"), F.lit(float("nan"))).otherwise(F.col(c))
-    for c in null_cols:
-        restored[c] = F.when(F.col(f"_isnull_{c}"), F.lit(None)).otherwise(restored.get(c, F.col(c)))
-    return data.select(
-        *[restored.get(c, F.col(c)).alias(c) for c in df.columns],
-        *[results[s.name].alias(s.name) for s in specs],
-    )
+    keys, order = list(keys), list(order)
+    stored = materialize(df.repartitionByRange(*keys, *order).withColumn("_scan_part", F.spark_partition_id()), name)
+    key = F.struct(F.lit(0).alias("_scan_all"), *keys)
+
+    # A row for each part, so these tables are broadcast.
+    edges = stored.groupBy("_scan_part").agg(F.min(key).alias("_scan_first"), F.max(key).alias("_scan_last"))
+    at_edge = key.eqNullSafe(F.col("_scan_first")) | key.eqNullSafe(F.col("_scan_last"))
+    totals = (stored.join(F.broadcast(edges), "_scan_part").where(at_edge)
+              .groupBy("_scan_part", key.alias("_scan_key"), key.eqNullSafe(F.col("_scan_first")).alias("_scan_opens"))
+              .agg(*[s.total(F.struct(*order)).alias(s.name) for s in specs]))
+    earlier = Window.partitionBy("_scan_key").orderBy("_scan_part").rowsBetween(_START, -1)
+    carry = totals.select("_scan_part", "_scan_key", "_scan_opens", *[s.carried(earlier).alias(f"_scan_carried_{s.name}") for s in specs])
+
+    ordered = Window.partitionBy("_scan_part", *keys).orderBy(*order)
+    scanned = stored.withColumns({"_scan_starts": F.row_number().over(ordered) == 1, **{f"_scan_within_{s.name}": s.within(ordered) for s in specs}})
+    joined = scanned.join(F.broadcast(carry.where("_scan_opens")), "_scan_part", "left")
+    mine = key.eqNullSafe(F.col("_scan_key"))
+    return joined.select(*df.columns, *[
+        s.joined(F.col(f"_scan_within_{s.name}"), F.when(mine, F.col(f"_scan_carried_{s.name}")), F.col("_scan_starts")).alias(s.name) for s in specs])
