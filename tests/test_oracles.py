@@ -8,7 +8,7 @@ import os
 import pytest
 
 from compare import diff, duckdb_tables, rows_of_spark, rows_of_sql
-from tidemark.plans import alerts, ingest, joins, lateness, rolling, routing, windows, words
+from tidemark.plans import alerts, ingest, joins, journeys, lateness, rolling, routing, windows, words
 
 CASES = [
     ("readings_ingest", ingest.readings_ingest, ingest.READINGS_INGEST_SQL),
@@ -56,6 +56,8 @@ CASES = [
     ("running_reduce_per_sensor", rolling.running_reduce_per_sensor, rolling.RUNNING_REDUCE_PER_SENSOR_SQL),
     ("sensor_last_state", rolling.sensor_last_state, rolling.SENSOR_LAST_STATE_SQL),
     ("window_min_10s", windows.window_min_10s, windows.WINDOW_MIN_10S_SQL),
+    ("user_sessions", journeys.user_sessions, journeys.USER_SESSIONS_SQL),
+    ("browse_click_attribution", journeys.browse_click_attribution, journeys.BROWSE_CLICK_ATTRIBUTION_SQL),
     ("window_fold_smoothed_10s", windows.window_fold_smoothed_10s, windows.WINDOW_FOLD_SMOOTHED_10S_SQL),
     ("window_avg_5s", windows.window_avg_5s, windows.WINDOW_AVG_5S_SQL),
     ("window_apply_avg_5s", windows.window_apply_avg_5s, windows.WINDOW_AVG_BOUNDS_5S_SQL),
