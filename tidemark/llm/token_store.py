@@ -24,7 +24,7 @@ DICTIONARY_DOCUMENTS, DICTIONARY_BYTES = 1_000, 64 << 10
 #: Compressed bytes of a block, which one row of a file holds.
 BLOCK_BYTES = 4 << 20
 #: Pieces of texts whose ids a task remembers.
-REMEMBERED = 300_000
+REMEMBERED = 1_000_000
 
 BLOCKS = """part int, block int, first_id bigint, last_id bigint, dictionary string, tokens bigint,
     doc_ids array<bigint>, offsets array<int>, payload binary"""
