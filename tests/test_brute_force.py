@@ -88,6 +88,36 @@ def test_periodic_counts_match_loop(spark, seed):
     assert got == _expected_periodic(rows, 2000)
 
 
+@pytest.fixture
+def narrow_partitions(spark):
+    """Ranges of rows stay apart, however few they are."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "24")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def _dense_readings(climbs):
+    """One sensor without a pause, and without a fall if it climbs; a second one has two rows."""
+    rnd = random.Random(7)
+    t, v, rows = 0, 1.0, []
+    for seq in range(6000):
+        t += rnd.choice([0, 1, 3, 40])
+        v += rnd.choice([0, 0, 1]) if climbs or rnd.random() < 0.999 else -1
+        rows.append((seq, "dense", t, v))
+    return [*rows, (6000, "later", 5, 1.0), (6001, "later", 6, 2.0)]
+
+
+@pytest.mark.parametrize("readings", [lambda: _dense_readings(True), lambda: _dense_readings(False), lambda: _readings(4)])
+def test_deadlines_cross_partitions(spark, narrow_partitions, readings):
+    rows = readings()
+    alerts = rising_alerts(_frame(spark, rows), "sensor_id", "ts", "seq", "temperature", "1 second")
+    assert sorted((r.sensor_id, F_ms(r.alert_ts)) for r in alerts.collect()) == _expected_alerts(rows, 1000)
+    counts = periodic_counts(_frame(spark, rows), "sensor_id", "ts", "seq", "2 seconds")
+    assert sorted((r.sensor_id, F_ms(r.fire_ts), r.readings) for r in counts.collect()) == _expected_periodic(rows, 2000)
+
+
 def F_ms(ts) -> int:
     import datetime as dt
 

@@ -5,18 +5,18 @@ A table holds the whole history, so "the timer fires at t" becomes "a row
 with time t is emitted".  The end of the input fires every pending timer.
 
 Follow-ups merge by ``(key, time)`` and need only a distinct.  Rising alerts
-and periodic counts chain their deadlines (each one depends on where the last
-one fell), so they are folds in time order.  The chains restart at known
-points (cancelling rows, gaps longer than the deadline step), so after one
-range shuffle each task folds its own slice of every key in ``mapInPandas``,
-streaming sorted batches with one small state, and only the rows around
-partition edges need a second, small pass.
+and periodic counts chain their deadlines: each one depends on where the last
+one fell.  One range shuffle splits every key's history into slices, array
+operations find the next deadline for each row of a slice, and small tables
+carry counts and pending deadlines over the edges between slices.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from typing import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,194 +31,219 @@ def followups(df: DataFrame, key: str, ts: str, delay: int | str, out: str = "fi
     return df.where(F.col(ts).isNotNull()).select(F.col(key), plus(ts, delay).alias(out)).distinct()
 
 
-_CARRY_SCHEMA = (
-    "_kind string, _k string, _t long, _o long, _v double, _pend long, _prev double, "
-    "_hasprev boolean, _n long, _pid int, _first boolean, _fk string"
-)
-_CARRY_COLUMNS = [f.split()[0] for f in _CARRY_SCHEMA.split(", ")]
+_PIECES = ("kind string, part int, k string, first_key string, t long, v double, n long, deadline long, stop long, "
+           "filled boolean, of_first boolean")
+_COLUMNS = [field.split()[0] for field in _PIECES.split(", ")]
+#: Stand for a deadline that is not set and for the end of a key.
+_UNSET, _NO_END = -(1 << 63), (1 << 63) - 1
 
 
-class _Chain:
-    """The deadline rules shared by both passes.
+@dataclass(frozen=True)
+class _Rule:
+    """When a row cancels the pending deadline, and when it sets one ``step``
+    microseconds ahead if none is pending.
 
-    ``cancels``: a fall, no previous value, or (with ``zero_resets``) a
-    previous 0.0 cancels the pending deadline (rising alerts); without it no
-    row cancels (periodic counts).  ``every_row_arms``: any row arms when none
-    is pending (periodic counts) instead of only a rise (rising alerts).
+    ``rises``: a rise sets it; a fall, a missing previous value and (with
+    ``zero_resets``) a previous 0.0 cancel it.  Otherwise every row sets it
+    and none cancels.
     """
 
-    def __init__(self, step_us: int, cancels: bool, zero_resets: bool, every_row_arms: bool):
-        self.step_us = step_us
-        self.cancels = cancels
-        self.zero_resets = zero_resets
-        self.every_row_arms = every_row_arms
-
-    def cancel(self, v, prev) -> bool:
-        if not self.cancels:
-            return False
-        return prev is None or (self.zero_resets and prev == 0.0) or v < prev
-
-    def restart(self, v, prev, t, last_t) -> bool:
-        """A row after which the chain no longer depends on earlier rows."""
-        return self.cancel(v, prev) or t - last_t > self.step_us
-
-    def arm(self, v, prev, pending, t):
-        """The pending deadline after applying the row (firing handled apart)."""
-        if self.cancel(v, prev):
-            return None
-        if pending is None and (self.every_row_arms or (prev is not None and v > prev)):
-            return t + self.step_us
-        return pending
-
-
-def _chain_local(chain: _Chain):
-    """First pass over one range partition, sorted by key and time.
-
-    Keys that start and end inside the partition are folded completely.  The
-    partition's first key may continue an earlier partition: its rows up to
-    the first restart seen locally are passed on raw (``head``), that row too
-    (``term``), and the rest is folded here with counts relative to the
-    partition.  The last key may continue into the next partition: its state
-    at the end is passed on (``state``).  A ``summary`` row records the
-    partition's first and last key and the last key's row count.
+    step: int
+    rises: bool
+    zero_resets: bool = False
+
+    def roles(self, v: np.ndarray, prev: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Masks of the rows that cancel and of those that may set a deadline."""
+        if not self.rises:
+            return np.zeros(len(v), bool), np.ones(len(v), bool)
+        cancels = begins | (v < prev)
+        if self.zero_resets:
+            cancels |= prev == 0.0
+        return cancels, ~cancels & (v > prev)
+
+
+def _piece(kind: str, part: int, **columns) -> pd.DataFrame:
+    """Output rows of the first pass: as many as its arrays are long, or one."""
+    rows = next((len(c) for c in columns.values() if isinstance(c, np.ndarray)), 1)
+    columns |= {"kind": kind, "part": part}
+    return pd.DataFrame({name: columns.get(name) for name in _COLUMNS}, index=range(rows))
+
+
+def _walk(following: np.ndarray, start: int) -> np.ndarray:
+    """The places met from ``start`` on, each naming the next one."""
+    following, met = following.tolist(), []
+    while start < len(following):
+        met.append(start)
+        start = following[start]
+    return np.array(met, np.int64)
+
+
+def _fold_part(rule: _Rule):
+    """First pass, over one range partition sorted by key and time.
+
+    From the first row that cancels, follows a gap longer than the step or
+    starts a key, nothing depends on earlier partitions: these ``fire`` rows
+    are final (but for the key's earlier row count).  The rows before it are
+    passed on as ``head``.  If they fill the partition, ``link`` rows tell which
+    deadline is left at its end for each row that may set the first one.  One
+    ``part`` row sums the partition up.
     """
 
-    def local(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
 
-        pid = TaskContext.get().partitionId()
-        out = []
-        cur = first_key = None
-        mode = "fold"
-        prev = pending = last_t = last_o = None
-        n = 0
-
-        def emit(kind, k, t, o=None, v=None, pend=None, prev_v=None, count=None, first=False):
-            out.append((kind, k, t, o, v, pend, prev_v, prev_v is not None, count, pid, first, None))
-
-        for pdf in batches:
-            values = pdf["_v"].tolist() if "_v" in pdf else [0.0] * len(pdf)
-            for k, t, o, v in zip(pdf["_k"].tolist(), pdf["_t"].tolist(), pdf["_o"].tolist(), values):
-                if k != cur:
-                    if cur is not None and mode == "fold" and pending is not None:
-                        emit("alert", cur, pending, count=n, first=cur == first_key)
-                    if first_key is None:
-                        first_key, mode = k, "head"
-                    else:
-                        mode = "fold"
-                    cur, prev, pending, last_t, n = k, None, None, None, 0
-                    if mode == "head":
-                        emit("head", k, t, o, v, count=n)
-                        prev, last_t, last_o, n = v, t, o, n + 1
-                        continue
-                if mode == "head":
-                    if not chain.restart(v, prev, t, last_t):
-                        emit("head", k, t, o, v, count=n)
-                        prev, last_t, last_o, n = v, t, o, n + 1
-                        continue
-                    emit("term", k, t, o, v, count=n)
-                    mode = "fold"
-                if pending is not None and pending < t:
-                    emit("alert", k, pending, count=n, first=k == first_key)
-                    pending = None
-                pending = chain.arm(v, prev, pending, t)
-                prev, last_t, last_o, n = v, t, o, n + 1
-            if out:
-                yield pd.DataFrame(out, columns=_CARRY_COLUMNS)
-                out = []
-        if cur is None:
+        part, step = TaskContext.get().partitionId(), rule.step
+        times, values, starts, keys, last = [], [], [], [], None
+        for batch in batches:
+            if len(batch):
+                k = batch["k"].to_numpy(object)
+                starts.append((k != np.concatenate([[last], k[:-1]])).astype(bool))
+                keys += k[starts[-1]].tolist()
+                last = k[-1]
+                times.append(batch["t"].to_numpy(np.int64))
+                values.append(batch["v"].to_numpy(float))
+        if not times:
             return
-        if mode == "fold":
-            emit("state", cur, last_t, last_o, None, pending, prev, count=n, first=cur == first_key)
-        out.append(("summary", cur, None, None, None, None, None, False, n, pid, False, first_key))
-        yield pd.DataFrame(out, columns=_CARRY_COLUMNS)
-
-    return local
-
-
-def _chain_boundary(chain: _Chain):
-    """Second pass: fold what crossed partition edges, per key in order.
-
-    Rows carry ``_off``, the key's rows in earlier partitions, so counts are
-    global: before a passed-on row ``_off + _n`` rows of its key came first.
-    """
-
-    def boundary(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        out_k, out_d, out_n = [], [], []
-        cur = prev = pending = None
-        seen = 0
-        stopped = False
-
-        def fire(k, d, count):
-            out_k.append(k)
-            out_d.append(d)
-            out_n.append(count)
-
-        for pdf in batches:
-            cols = [pdf[c].tolist() for c in ("_kind", "_k", "_t", "_v", "_pend", "_prev", "_hasprev", "_n", "_off")]
-            for kind, k, t, v, pend, prev_v, has_prev, n, off in zip(*cols):
-                if k != cur:
-                    if pending is not None and not stopped:
-                        fire(cur, pending, seen)
-                    cur, prev, pending, stopped = k, None, None, False
-                before = int(off) + int(n)
-                if kind == "state":
-                    prev = prev_v if has_prev else None
-                    pending = None if pend is None or pend != pend else int(pend)
-                    seen, stopped = before, False
-                    continue
-                if pending is not None and pending < t:
-                    fire(k, pending, before)
-                    pending = None
-                if kind == "term":
-                    pending, stopped = None, True
-                    continue
-                pending = chain.arm(v, prev, pending, t)
-                prev, seen = v, before + 1
-        if pending is not None and not stopped:
-            fire(cur, pending, seen)
-        if out_k:
-            yield pd.DataFrame({"_k": out_k, "_d": out_d, "_cnt": out_n})
-
-    return boundary
-
-
-def _chain_firings(df: DataFrame, key: str, ts: str, tiebreak: str, value: str | None,
-                   chain: _Chain, name: str) -> DataFrame:
-    """``_k, _d, _cnt``: every firing of the chain with the key's rows up to it.
+        t, v, begins = np.concatenate(times), np.concatenate(values), np.concatenate(starts)
+        size, keys = len(t), np.array(keys, object)
+        owner = np.cumsum(begins) - 1
+        key_start = np.flatnonzero(begins)[owner]
+        cancels, sets = rule.roles(v, np.concatenate([[np.nan], v[:-1]]), begins)
+        # Distances up to the step are exact on this clock; longer ones and those between keys only stay longer.
+        moves = np.minimum(np.diff(t), step + 1)
+        moves[begins[1:]] = step + 1
+        clock = np.concatenate([[0], np.cumsum(moves)])
+        restarts = np.flatnonzero(cancels[1:] | (moves > step)) + 1
+        head = int(restarts[0]) if len(restarts) else size
+
+        def chain(rows: np.ndarray, cancelling: np.ndarray):
+            """For each setting row: the first row after its deadline, the next cancelling
+            row, and the place of the next setting row."""
+            due = np.searchsorted(clock, clock[rows] + step, "right")
+            cancelled = np.append(cancelling, size)[np.searchsorted(cancelling, rows, "right")]
+            return due, cancelled, np.searchsorted(rows, np.minimum(due, cancelled))
+
+        yield _piece("head", part, t=t[:head], v=v[:head], n=np.arange(head))
+        pending = _UNSET
+        if head < size:
+            rows = np.flatnonzero(sets)
+            rows = rows[rows >= head]
+            due, cancelled, following = chain(rows, np.flatnonzero(cancels))
+            met = _walk(following, 0)
+            met = met[due[met] <= cancelled[met]]
+            if len(met) and due[met[-1]] == size:
+                pending, met = int(t[rows[met[-1]]]) + step, met[:-1]
+            at = rows[met]
+            yield _piece("fire", part, k=keys[owner[at]], deadline=t[at] + step, n=due[met] - key_start[at], of_first=owner[at] == 0)
+        else:
+            rows = np.union1d([0], np.flatnonzero(sets))
+            due, _, following = chain(rows, np.array([], np.int64))
+            final = np.where(following < len(rows), following, np.arange(len(rows)))
+            while (final[final] != final).any():
+                final = final[final]
+            # A deadline set earlier ends at most a step after the first row; only the last of rows with one outcome is needed.
+            reach = int(np.searchsorted(t[rows], t[0] + step, "right")) + 1
+            use = np.append(final[1:] != final[:-1], True)
+            use[0] = True
+            use[min(reach, len(rows)) - 1] = True
+            use = np.flatnonzero(use[:reach])
+            yield _piece("link", part, t=t[rows[use]], v=v[0], n=rows[use], deadline=t[rows[final[use]]] + step)
+        stop = int(t[head]) if head < size and owner[head] == 0 else _NO_END
+        yield _piece("part", part, k=keys[-1], first_key=keys[0], t=int(t[-1]), v=v[-1], n=int(size - key_start[-1]),
+                     deadline=pending, stop=stop, filled=head == size)
+
+    return fold
+
+
+def _first_row(rule: _Rule, v: float, before: float) -> tuple[bool, bool]:
+    """Whether a partition's first row cancels or sets a deadline, given the key's value before it."""
+    before = np.array([before], float)
+    cancels, sets = rule.roles(np.array([v]), before, np.isnan(before))
+    return bool(cancels[0]), bool(sets[0])
+
+
+def _link_parts(rule: _Rule):
+    """Follow one key's deadline through the partitions that it fills, by their links."""
+
+    def link(links: pd.DataFrame) -> pd.DataFrame:
+        out, left = [], _UNSET
+        for part, rows in links.sort_values(["part", "n"]).groupby("part"):
+            t, deadline, one = rows["t"].to_numpy(), rows["deadline"].to_numpy(), rows.iloc[0]
+            entry = left if one["linked"] else one["entry"]
+            cancels, sets = _first_row(rule, one["v"], one["before"])
+            waits = entry >= t[0] and not cancels
+            start = np.searchsorted(t, entry, "right") if waits else 0 if sets else 1
+            left = deadline[start] if start < len(t) else entry if waits else _UNSET
+            left = left if left >= one["end"] else _UNSET
+            out.append((part, left))
+        return pd.DataFrame(out, columns=["part", "left"])
+
+    return link
+
+
+def _fire_heads(rule: _Rule):
+    """Second pass, over the rows at the start of one partition, with the deadline that was pending before them."""
+
+    def fire(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("n")
+        one, t, v = rows.iloc[0], rows["t"].to_numpy(np.int64), rows["v"].to_numpy(float)
+        cancels, sets = _first_row(rule, v[0], one["before"])
+        _, setting = rule.roles(v, np.concatenate([[np.nan], v[:-1]]), np.zeros(len(v), bool))
+        setting[0] = sets
+        setting = np.flatnonzero(setting)
+        entry = _UNSET if cancels and one["entry"] >= t[0] else one["entry"]
+        start = int(np.searchsorted(t[setting], entry, "right"))
+        deadlines = t[setting[_walk(np.searchsorted(t[setting], t[setting] + rule.step, "right"), start)]] + rule.step
+        if entry != _UNSET:
+            deadlines = np.concatenate([[entry], deadlines])
+        passed = np.searchsorted(t, deadlines, "right")
+        # What is pending after the last row ends at ``stop``, or goes on if these rows fill the partition.
+        done = (passed < len(t)) | (~one["filled"] & (deadlines < one["stop"]))
+        return pd.DataFrame({"k": one["first_key"], "deadline": deadlines[done], "n": passed[done] + int(one["earlier"])})
+
+    return fire
+
+
+def _chain_firings(df: DataFrame, key: str, ts: str, tiebreak: str, value: str | None, rule: _Rule, name: str) -> DataFrame:
+    """``k, deadline, n``: every firing with the key's rows up to it.
 
     One range shuffle on ``(key, ts, tiebreak)`` spreads every key, hot ones
-    included, over balanced tasks; each folds its slice.  The key's row count
-    before each partition comes from one summary row per partition (a table
-    bounded by the partition count), and the rows that cross partition edges
-    are folded in a small second pass.
+    included, over balanced tasks.  Tables with one row per partition carry
+    row counts, last values and pending deadlines across their edges.  Where
+    a key fills whole partitions without a restart, each partition tells
+    beforehand how it would end for every deadline it may begin with; only
+    these links are followed in order, never the rows.
     """
-    cols = [F.col(key).alias("_k"), micros(ts).alias("_t"), F.col(tiebreak).alias("_o")]
-    if value is not None:
-        cols.append(F.col(value).cast("double").alias("_v"))
-    rows = df.select(*cols)
-    ranged = rows.repartitionByRange("_k", "_t", "_o").sortWithinPartitions("_k", "_t", "_o")
-    first = materialize(ranged.mapInPandas(_chain_local(chain), _CARRY_SCHEMA), name)
-
-    summary = first.where(F.col("_kind") == "summary").select(
-        "_pid", F.col("_k").alias("_last"), "_fk", F.col("_n").alias("_nlast"))
-    cum = summary.withColumn(
-        "_cum", F.sum("_nlast").over(
-            Window.partitionBy("_last").orderBy("_pid").rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    # One row per range partition: this window's input is bounded by the
-    # partition count, not by the data.
-    before = F.lag(F.struct("_last", "_cum")).over(Window.partitionBy(F.lit(0)).orderBy("_pid"))
-    offsets = cum.select(
-        "_pid", F.when(before["_last"] == F.col("_fk"), before["_cum"]).otherwise(F.lit(0)).alias("_off"))
-    offsets = F.broadcast(offsets)
-
-    fired = first.where(F.col("_kind") == "alert").join(offsets, "_pid").select(
-        "_k", F.col("_t").alias("_d"),
-        (F.col("_n") + F.when(F.col("_first"), F.col("_off")).otherwise(F.lit(0))).alias("_cnt"))
-    edges = first.where(F.col("_kind").isin("head", "term", "state")).join(offsets, "_pid")
-    edges = edges.repartition("_k").sortWithinPartitions("_k", "_t", "_o")
-    edge_fired = edges.mapInPandas(_chain_boundary(chain), "_k string, _d long, _cnt long")
-    return fired.unionByName(edge_fired)
+    number = F.lit(0.0) if value is None else F.col(value).cast("double")
+    rows = df.select(F.col(key).cast("string").alias("k"), micros(ts).alias("t"), F.col(tiebreak).alias("o"), number.alias("v"))
+    ranged = rows.repartitionByRange("k", "t", "o").sortWithinPartitions("k", "t", "o")
+    pieces = materialize(ranged.mapInPandas(_fold_part(rule), _PIECES), name)
+
+    # One row per range partition: these windows are bounded by the partition count, not by the data.
+    order = Window.partitionBy(F.lit(0)).orderBy("part")
+    so_far = F.sum("n").over(Window.partitionBy("k").orderBy("part").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    parts = pieces.where("kind = 'part'").withColumn("so_far", so_far)
+    parts = parts.withColumn("last", F.lag(F.struct("part", "k", "v", "deadline", "filled", "so_far")).over(order))
+    same = F.coalesce(F.col("last.k") == F.col("first_key"), F.lit(False))
+    parts = materialize(parts.select(
+        "part", "k", "first_key", "stop", "filled", "so_far", "deadline", F.col("t").alias("end"), F.col("last.part").alias("last_part"),
+        F.when(same, F.col("last.v")).alias("before"), F.when(same, F.col("last.deadline")).otherwise(_UNSET).alias("entry"),
+        (same & F.coalesce("last.filled", F.lit(False))).alias("linked"), F.when(same, F.col("last.so_far")).otherwise(0).alias("earlier"),
+        F.coalesce(F.lead("first_key").over(order) != F.col("k"), F.lit(True)).alias("key_ends")), f"{name}-parts")
+
+    links = pieces.where("kind = 'link'").select("part", "t", "v", "n", "deadline").join(
+        F.broadcast(parts.select("part", "first_key", "before", "entry", "linked", "end")), "part")
+    left = materialize(links.groupBy("first_key").applyInPandas(_link_parts(rule), "part int, left long"), f"{name}-links")
+    entries = parts.join(F.broadcast(left.select(F.col("part").alias("last_part"), "left")), "last_part", "left").select(
+        "part", "first_key", "stop", "filled", "before", "earlier", F.when(F.col("linked"), F.col("left")).otherwise(F.col("entry")).alias("entry"))
+
+    heads = pieces.where("kind = 'head'").select("part", "t", "v", "n").join(F.broadcast(entries), "part")
+    at_heads = heads.groupBy("part").applyInPandas(_fire_heads(rule), "k string, deadline long, n long")
+    later = pieces.where("kind = 'fire'").join(F.broadcast(parts.select("part", "earlier")), "part").select(
+        "k", "deadline", (F.col("n") + F.when(F.col("of_first"), F.col("earlier")).otherwise(0)).alias("n"))
+    at_ends = parts.where("key_ends").join(F.broadcast(left), "part", "left").select(
+        "k", F.when(F.col("filled"), F.col("left")).otherwise(F.col("deadline")).alias("deadline"), F.col("so_far").alias("n"))
+    return later.unionByName(at_heads).unionByName(at_ends.where(F.col("deadline") != _UNSET))
 
 
 def rising_alerts(
@@ -242,12 +267,9 @@ def rising_alerts(
     pending at the end fire.  Rows must have non-null key, time and value and
     no NaN.  Returns ``key, out``.
 
-    The chain restarts at every cancelling row and after every gap longer
-    than ``hold``, which is what lets the work split at range-partition edges.
     """
-    chain = _Chain(to_micros(hold), cancels=True, zero_resets=zero_resets, every_row_arms=False)
-    fired = _chain_firings(df, key, ts, tiebreak, value, chain, "rising")
-    return fired.select(F.col("_k").alias(key), F.timestamp_micros("_d").alias(out))
+    fired = _chain_firings(df, key, ts, tiebreak, value, _Rule(to_micros(hold), True, zero_resets), "rising")
+    return fired.select(F.col("k").alias(key), F.timestamp_micros("deadline").alias(out))
 
 
 def periodic_counts(
@@ -264,12 +286,8 @@ def periodic_counts(
     firing reports how many rows the key has had with time up to the firing
     (never reset).  Rows at the firing time count before it fires; timers
     pending at the end fire.  Returns ``key, out_ts, out_count``.
-
-    The chain restarts after every gap longer than ``period``, which is what
-    lets the work split at range-partition edges.
     """
-    chain = _Chain(to_micros(period), cancels=False, zero_resets=False, every_row_arms=True)
-    fired = _chain_firings(df, key, ts, tiebreak, None, chain, "periodic")
+    fired = _chain_firings(df, key, ts, tiebreak, None, _Rule(to_micros(period), False), "periodic")
     return fired.select(
-        F.col("_k").alias(key), F.timestamp_micros("_d").alias(out_ts), F.col("_cnt").alias(out_count)
+        F.col("k").alias(key), F.timestamp_micros("deadline").alias(out_ts), F.col("n").alias(out_count)
     )
