@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.decontamination import contained_items, without_items
 from tidemark.llm.mixing import mix_documents
 from tidemark.llm.near_duplicates import keep_one_of_each, near_duplicates
-from tidemark.llm.ordinal import CumulativeLink
+from tidemark.llm.ordinal import CumulativeLink, word_shape
 from tidemark.llm.quality_rules import judge_documents
 from tidemark.llm.toxicity import StringKernelSVM
 
@@ -97,8 +97,17 @@ def test_models_separate_what_they_learned():
     machine = StringKernelSVM.fit(clean + toxic, [0] * 60 + [1] * 60)
     low, high, gapped, empty = machine.scores(["The mill runs.", "What a nitwit.", "What a n-i-t-wwit.", ""])
     assert max(low, empty) < 0.5 < min(high, gapped)
+    # Altered and hidden insults, made up: inside joined words, after many letters, and with a foreign letter.
+    hidden = ["What a well_nitwit_then.", "the_house_on_the_hill_and_the_mill_by_the_river_nitwit", "What a nitxwit.",
+              "themillbythehouseonthehillandthemillbytheriver" * 20 + "nitwitandmore"]
+    assert machine.scores(hidden).min() > 0.5
+    assert max(machine.scores(["the_house_on_the_hill_and_the_mill_by_the_river_runs", "themillbythehouseonthehill" * 50])) < 0.5
     junk = ["BUY!! NOW!! " * 9 for _ in range(40)]
     model = CumulativeLink.fit(junk + toxic[:40] + clean[:40], [0] * 40 + [1] * 40 + [2] * 40)
     assert (model.thresholds[1:] > model.thresholds[:-1]).all()
     grades = model.tails([junk[0], toxic[50], clean[50]]).sum(axis=1)
     assert grades[0] < grades[1] < grades[2]
+
+
+def test_shape_covers_the_whole_word():
+    assert word_shape("ab-" * 20 + "Z9") == "a-" * 20 + "A0"

@@ -33,7 +33,7 @@ def word_shape(word: str) -> str:
     if len(word) > 1 and word[:-1].isalpha() and word[-1] in ",.":
         return word_shape(word[:-1]) + word[-1]
     shape = ""
-    for c in word[:24]:
+    for c in word:
         kind = "A" if c.isupper() else "a" if c.isalpha() else "0" if c.isdigit() else c
         if not shape.endswith(kind):
             shape += kind

@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -30,12 +31,16 @@ TRAINING_DOCUMENTS = 4_000
 LANDMARKS, LEAST_STRENGTH, COVER = 300, 8.0, 4
 #: Longer sentences are judged in pieces of so many words.
 SENTENCE_WORDS = 24
+#: Weight of all toxic sentences together in the machine's loss; the rest is that of clean ones.
+TOXIC_SHARE = 0.35
 #: Words that a task remembers.
 REMEMBERED = 400_000
 
 SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n+")  # words keep their signs
 SPELLED_OUT = re.compile(r" \w \w \w(?: \w)*(?!\S)")
 NOT_LETTERS = re.compile(r"[\W_]+")
+#: Runs of more than ``LONG_WORD`` letters are read through windows of ``WINDOW`` letters, a new one every ``SHIFT``.
+LONG_WORD, WINDOW, SHIFT = 40, 7, 1
 
 
 def plain(text: str) -> str:
@@ -51,10 +56,32 @@ def sentences(text: str) -> Iterator[list[str]]:
             yield words[i : i + SENTENCE_WORDS]
 
 
+def forms(word: str) -> list[str]:
+    """What a word is compared as: its letters and digits together, and the parts that other
+    characters join.  Windows stand for a very long run, so that any word inside it is met."""
+    parts = [part for part in NOT_LETTERS.split(word) if part]
+    if len(parts) > 1:
+        parts = [part for part in parts if len(part) > 2] + ["".join(parts)] * (len(word) <= 2 * LONG_WORD)
+    read = [part for part in parts if len(part) <= LONG_WORD]
+    for part in parts:
+        if len(part) > LONG_WORD:
+            read += {part[i : i + WINDOW] for i in range(0, len(part) - WINDOW + SHIFT, SHIFT)}
+    return read or [""]
+
+
+def altered(text: str, words: set[str]) -> str:
+    """The text with a foreign letter inside each of its ``words``."""
+    def alter(match: re.Match) -> str:
+        word = match[0]
+        half = len(word) // 2
+        return word[:half] + "xqzj"[len(word) % 4] + word[half:] if word in words else word
+
+    return re.sub(r"\S+", alter, text)
+
+
 def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashed subsequences of three characters of each word, with its ends marked:
-    rows, buckets and values, scaled to length 1 for each word.  Only letters and digits count."""
-    words = [NOT_LETTERS.sub("", w)[:40] for w in words]
+    rows, buckets and values, scaled to length 1 for each word."""
     points = np.frombuffer("".join(f"\x02{w}\x03\x00\x00\x00\x00" for w in words).encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
     row = np.repeat(np.arange(len(words)), [len(w) + 6 for w in words])
     rows, buckets, values = [], [], []
@@ -81,9 +108,10 @@ def sharpen(products: np.ndarray) -> np.ndarray:
 def kernel_products(words: list[str], marks: np.ndarray) -> Iterator[tuple[str, np.ndarray]]:
     """Each word that is near a landmark, with its kernel products with all of them."""
     highest = marks.max(axis=1)
-    for at in range(0, len(words), 5_000):
-        some = words[at : at + 5_000]
-        rows, buckets, values = subsequences(some)
+    found: dict[str, np.ndarray] = {}
+    read = ((word, form) for word in words for form in forms(word))
+    while some := list(islice(read, 5_000)):
+        rows, buckets, values = subsequences([form for _, form in some])
         # No product exceeds this sum, so many words end here.
         close = np.bincount(rows, values * highest[buckets], len(some)) >= NEAR
         if not close.any():
@@ -93,7 +121,9 @@ def kernel_products(words: list[str], marks: np.ndarray) -> Iterator[tuple[str,
         starts = np.flatnonzero(np.diff(rows, prepend=-1))
         products = sharpen(np.add.reduceat(marks[buckets] * values[:, None], starts))
         for i in np.flatnonzero(products.any(axis=1)):
-            yield some[rows[starts[i]]], products[i]
+            word = some[rows[starts[i]]][0]
+            found[word] = np.maximum(found[word], products[i]) if word in found else products[i]
+    yield from found.items()
 
 
 def telling_words(texts: list[set[str]], labels: list[int], most: int) -> list[str]:
@@ -145,14 +175,15 @@ class StringKernelSVM:
         features are a sentence's kernel products with them, whitened by the
         landmarks' own kernel matrix.  The machine learns from all sentences of
         clean texts and, in each round, the sentence of each toxic text that it
-        finds most toxic so far.  Deterministic.
+        finds most toxic so far.  Copies of the toxic texts with a letter inserted
+        into their landmark words teach it altered insults.  Deterministic.
         """
         label, positive = np.array(labels), sum(labels)
         if not 0 < positive < len(labels):
             return cls(np.zeros((1 << BITS, 1), np.float32), np.zeros(1), 0.0, (0.0, 4.0 if positive else -4.0))
         texts = [plain(text) for text in texts]
         chosen = telling_words([set(text.split()) for text in texts], labels, landmarks)
-        rows, buckets, values = subsequences(chosen)
+        rows, buckets, values = subsequences([NOT_LETTERS.sub("", word) for word in chosen])
         marks = np.zeros((1 << BITS, len(chosen)), np.float32)
         np.add.at(marks, (buckets, rows), values)
         # A word much like a better one adds nothing as a landmark.
@@ -164,6 +195,9 @@ class StringKernelSVM:
         value, vector = np.linalg.eigh(sharpen(marks.T @ marks).astype(float))
         whiten = vector[:, value > 1e-3] / np.sqrt(value[value > 1e-3])
 
+        changed = [altered(text, set(chosen)) for text, is_toxic in zip(texts, labels) if is_toxic]
+        texts, label = texts + changed, np.append(label, np.ones(len(changed), label.dtype))
+
         near = {w: product @ whiten for w, product in kernel_products(sorted({w for text in texts for w in text.split()}), marks)}
         owner, features = [], []
         for i, text in enumerate(texts):
@@ -178,12 +212,14 @@ class StringKernelSVM:
             np.maximum.at(top, owner, margin)
             use = np.flatnonzero((label[owner] == 0) | (margin == top[owner]))
             target = np.where(label[owner[use]] == 1, 1.0, -1.0)
-            cost = 0.5 / np.where(target > 0, (target > 0).sum(), (target < 0).sum())
+            cost = np.where(target > 0, TOXIC_SHARE / (target > 0).sum(), (1 - TOXIC_SHARE) / max(1, (target < 0).sum()))
             weights, bias = train_svm(features[use], target, cost, steps)
             margin = features @ weights + bias
         top = np.full(len(texts), -np.inf)
         np.maximum.at(top, owner, margin)
-        return cls(marks, whiten @ weights, bias, fit_sigmoid(top, label))
+        # With all altered copies, probabilities would be those of a corpus with twice as many toxic texts.
+        counted = len(texts) - len(changed) // 2
+        return cls(marks, whiten @ weights, bias, fit_sigmoid(top[:counted], label[:counted]))
 
     def margins(self, texts: list[str]) -> np.ndarray:
         """The highest sentence margin of each text.  A text without a word near a
