@@ -77,7 +77,8 @@ def test_quality_threshold_follows_the_trusted_texts(spark):
     good = [" ".join(words[i:] + words[:i]) for i in range(100)]
     # Made-up junk: three words in a hundred set it apart.
     junk = [text.replace("word20 ", "zzap ").replace("word50 ", "qqik ").replace("word80 ", "xxon ") for text in good[1:20]]
-    got = judge_documents(frame(spark, good + junk), spark.range(100).toDF("doc_id")).collect()
+    docs = frame(spark, good + junk).withColumn("trusted_id", F.lit(1))  # a column of the table's own
+    got = judge_documents(docs, spark.range(100).toDF("doc_id")).collect()
     assert not any(r.kept for r in got if r.doc_id >= 100)
     assert sum(r.kept for r in got if r.doc_id < 100) >= 90
 

@@ -122,7 +122,7 @@ def judge_documents(docs: DataFrame, trusted_ids: DataFrame, lost_share: float =
     trusted = trusted_ids.where("doc_id is not null").select(F.col("doc_id").alias("trusted_id")).distinct()
     trusted = materialize(trusted.withColumn("left_out", left_out), "trusted-ids")
     ratios = likelihood_ratios(docs, small_side(trusted.where("not left_out").select("trusted_id")))
-    tests = docs.join(small_side(trusted.where("left_out")), F.col("doc_id") == F.col("trusted_id"), "left_semi")
+    tests = docs.select("doc_id", "text").join(small_side(trusted.where("left_out")), F.col("doc_id") == F.col("trusted_id"), "left_semi")
     # A filter on base_failed would be pushed down and work the counts out for every element.
     passing = F.when(~F.col("base_failed"), F.col("ratio"))
     least = score_documents(tests, ratios).agg(F.percentile_approx(passing, lost_share, 10_000)).first()[0]
