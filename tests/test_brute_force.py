@@ -15,7 +15,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators.scan import Running, keyed_scan
+from tidemark.operators import timers
 from tidemark.operators.timers import periodic_counts, rising_alerts
+from tidemark.session import materialize
 
 
 def _readings(seed: int, n: int = 600):
@@ -109,6 +111,39 @@ def _dense_readings(climbs):
     return [*rows, (6000, "later", 5, 1.0), (6001, "later", 6, 2.0)]
 
 
+@pytest.fixture
+def one_partition(spark, monkeypatch):
+    """All rows in one task, which folds about 500 of them at once."""
+    monkeypatch.setattr(timers, "SLICE_ROWS", 500)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "250")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    yield
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def _largest_fold(monkeypatch, run):
+    """What ``run`` returns, and the most rows of one key that a task folded at once."""
+    kept = {}
+
+    def keep(df, name):
+        kept[name] = materialize(df, name)
+        return kept[name]
+
+    monkeypatch.setattr(timers, "materialize", keep)
+    rows = run().collect()
+    pieces = next(df for df in kept.values() if "kind" in df.columns)
+    return rows, pieces.where("kind = 'part'").agg(F.max("n")).first()[0]
+
+
+def test_periodic_counts_fold_a_large_partition_in_parts(spark, one_partition, monkeypatch):
+    rows = _dense_readings(False)
+    counts, largest = _largest_fold(
+        monkeypatch, lambda: periodic_counts(_frame(spark, rows), "sensor_id", "ts", "seq", "2 seconds"))
+    assert sorted((r.sensor_id, F_ms(r.fire_ts), r.readings) for r in counts) == _expected_periodic(rows, 2000)
+    assert largest <= 500
+
+
 @pytest.mark.parametrize("readings", [lambda: _dense_readings(True), lambda: _dense_readings(False), lambda: _readings(4)])
 def test_deadlines_cross_partitions(spark, narrow_partitions, readings):
     rows = readings()

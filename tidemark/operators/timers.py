@@ -31,9 +31,11 @@ def followups(df: DataFrame, key: str, ts: str, delay: int | str, out: str = "fi
     return df.where(F.col(ts).isNotNull()).select(F.col(key), plus(ts, delay).alias(out)).distinct()
 
 
-_PIECES = ("kind string, part int, k string, first_key string, t long, v double, n long, deadline long, stop long, "
+_PIECES = ("kind string, part long, k string, first_key string, t long, v double, n long, deadline long, stop long, "
            "filled boolean, of_first boolean")
 _COLUMNS = [field.split()[0] for field in _PIECES.split(", ")]
+#: Rows that a task folds at once, about: its memory doesn't grow with its partition.
+SLICE_ROWS = 250_000
 #: Stand for a deadline that is not set and for the end of a key.
 _UNSET, _NO_END = -(1 << 63), (1 << 63) - 1
 
@@ -78,32 +80,56 @@ def _walk(following: np.ndarray, start: int) -> np.ndarray:
     return np.array(met, np.int64)
 
 
+def _slices(batches: Iterator[pd.DataFrame], rows: int) -> Iterator[list[pd.DataFrame]]:
+    """Successive batches, put together to about ``rows`` rows."""
+    held, size = [], 0
+    for batch in batches:
+        if len(batch):
+            held.append(batch)
+            size += len(batch)
+        if size >= rows:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
+def _fold_parts(rule: _Rule, rows: int):
+    """First pass, over range partitions sorted by key and time: each is cut into
+    parts of about ``rows`` rows, numbered in order."""
+    fold = _fold_part(rule)
+
+    def fold_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyspark import TaskContext
+
+        first = TaskContext.get().partitionId() << 32
+        for number, held in enumerate(_slices(batches, rows)):
+            yield from fold(first + number, held)
+
+    return fold_all
+
+
 def _fold_part(rule: _Rule):
-    """First pass, over one range partition sorted by key and time.
+    """Fold one part, a slice of the rows sorted by key and time.
 
     From the first row that cancels, follows a gap longer than the step or
-    starts a key, nothing depends on earlier partitions: these ``fire`` rows
+    starts a key, nothing depends on earlier parts: these ``fire`` rows
     are final (but for the key's earlier row count).  The rows before it are
-    passed on as ``head``.  If they fill the partition, ``link`` rows tell which
+    passed on as ``head``.  If they fill the part, ``link`` rows tell which
     deadline is left at its end for each row that may set the first one.  One
-    ``part`` row sums the partition up.
+    ``part`` row sums the part up.
     """
 
-    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyspark import TaskContext
-
-        part, step = TaskContext.get().partitionId(), rule.step
+    def fold(part: int, batches: list[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        step = rule.step
         times, values, starts, keys, last = [], [], [], [], None
         for batch in batches:
-            if len(batch):
-                k = batch["k"].to_numpy(object)
-                starts.append((k != np.concatenate([[last], k[:-1]])).astype(bool))
-                keys += k[starts[-1]].tolist()
-                last = k[-1]
-                times.append(batch["t"].to_numpy(np.int64))
-                values.append(batch["v"].to_numpy(float))
-        if not times:
-            return
+            k = batch["k"].to_numpy(object)
+            starts.append((k != np.concatenate([[last], k[:-1]])).astype(bool))
+            keys += k[starts[-1]].tolist()
+            last = k[-1]
+            times.append(batch["t"].to_numpy(np.int64))
+            values.append(batch["v"].to_numpy(float))
         t, v, begins = np.concatenate(times), np.concatenate(values), np.concatenate(starts)
         size, keys = len(t), np.array(keys, object)
         owner = np.cumsum(begins) - 1
@@ -156,14 +182,14 @@ def _fold_part(rule: _Rule):
 
 
 def _first_row(rule: _Rule, v: float, before: float) -> tuple[bool, bool]:
-    """Whether a partition's first row cancels or sets a deadline, given the key's value before it."""
+    """Whether a part's first row cancels or sets a deadline, given the key's value before it."""
     before = np.array([before], float)
     cancels, sets = rule.roles(np.array([v]), before, np.isnan(before))
     return bool(cancels[0]), bool(sets[0])
 
 
 def _link_parts(rule: _Rule):
-    """Follow one key's deadline through the partitions that it fills, by their links."""
+    """Follow one key's deadline through the parts that it fills, by their links."""
 
     def link(links: pd.DataFrame) -> pd.DataFrame:
         out, left = [], _UNSET
@@ -182,7 +208,7 @@ def _link_parts(rule: _Rule):
 
 
 def _fire_heads(rule: _Rule):
-    """Second pass, over the rows at the start of one partition, with the deadline that was pending before them."""
+    """Second pass, over the rows at the start of one part, with the deadline that was pending before them."""
 
     def fire(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("n")
@@ -197,7 +223,7 @@ def _fire_heads(rule: _Rule):
         if entry != _UNSET:
             deadlines = np.concatenate([[entry], deadlines])
         passed = np.searchsorted(t, deadlines, "right")
-        # What is pending after the last row ends at ``stop``, or goes on if these rows fill the partition.
+        # What is pending after the last row ends at ``stop``, or goes on if these rows fill the part.
         done = (passed < len(t)) | (~one["filled"] & (deadlines < one["stop"]))
         return pd.DataFrame({"k": one["first_key"], "deadline": deadlines[done], "n": passed[done] + int(one["earlier"])})
 
@@ -208,18 +234,19 @@ def _chain_firings(df: DataFrame, key: str, ts: str, tiebreak: str, value: str |
     """``k, deadline, n``: every firing with the key's rows up to it.
 
     One range shuffle on ``(key, ts, tiebreak)`` spreads every key, hot ones
-    included, over balanced tasks.  Tables with one row per partition carry
-    row counts, last values and pending deadlines across their edges.  Where
-    a key fills whole partitions without a restart, each partition tells
+    included, over balanced tasks, which cut their rows into parts of bounded
+    size.  Tables with one row per part carry row counts, last values and
+    pending deadlines across their edges.  Where a key fills whole parts
+    without a restart, each part tells
     beforehand how it would end for every deadline it may begin with; only
     these links are followed in order, never the rows.
     """
     number = F.lit(0.0) if value is None else F.col(value).cast("double")
     rows = df.select(F.col(key).cast("string").alias("k"), micros(ts).alias("t"), F.col(tiebreak).alias("o"), number.alias("v"))
     ranged = rows.repartitionByRange("k", "t", "o").sortWithinPartitions("k", "t", "o")
-    pieces = materialize(ranged.mapInPandas(_fold_part(rule), _PIECES), name)
+    pieces = materialize(ranged.mapInPandas(_fold_parts(rule, SLICE_ROWS), _PIECES), name)
 
-    # One row per range partition: these windows are bounded by the partition count, not by the data.
+    # One row per part: these windows see one row for every SLICE_ROWS of the data.
     order = Window.partitionBy(F.lit(0)).orderBy("part")
     so_far = F.sum("n").over(Window.partitionBy("k").orderBy("part").rowsBetween(Window.unboundedPreceding, Window.currentRow))
     parts = pieces.where("kind = 'part'").withColumn("so_far", so_far)
@@ -233,7 +260,7 @@ def _chain_firings(df: DataFrame, key: str, ts: str, tiebreak: str, value: str |
 
     links = pieces.where("kind = 'link'").select("part", "t", "v", "n", "deadline").join(
         F.broadcast(parts.select("part", "first_key", "before", "entry", "linked", "end")), "part")
-    left = materialize(links.groupBy("first_key").applyInPandas(_link_parts(rule), "part int, left long"), f"{name}-links")
+    left = materialize(links.groupBy("first_key").applyInPandas(_link_parts(rule), "part long, left long"), f"{name}-links")
     entries = parts.join(F.broadcast(left.select(F.col("part").alias("last_part"), "left")), "last_part", "left").select(
         "part", "first_key", "stop", "filled", "before", "earlier", F.when(F.col("linked"), F.col("left")).otherwise(F.col("entry")).alias("entry"))
 
