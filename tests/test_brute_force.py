@@ -14,9 +14,10 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.operators.scan import Running, keyed_scan
 from tidemark.operators import timers
+from tidemark.operators.scan import Running, keyed_scan
 from tidemark.operators.timers import periodic_counts, rising_alerts
+from tidemark.plans.alerts import daily_alert_counts
 from tidemark.session import materialize
 
 
@@ -144,6 +145,23 @@ def test_periodic_counts_fold_a_large_partition_in_parts(spark, one_partition, m
     assert largest <= 500
 
 
+def test_rising_alerts_fold_a_large_partition_in_parts(spark, one_partition, monkeypatch):
+    rows = _dense_readings(True)
+    alerts, largest = _largest_fold(
+        monkeypatch, lambda: rising_alerts(_frame(spark, rows), "sensor_id", "ts", "seq", "temperature", "1 second"))
+    assert sorted((r.sensor_id, F_ms(r.alert_ts)) for r in alerts) == _expected_alerts(rows, 1000)
+    assert largest <= 500
+
+
+def test_daily_alert_counts_fold_a_large_partition_in_parts(spark, one_partition, monkeypatch, tmp_path):
+    rows = _dense_readings(False)
+    readings = _frame(spark, rows).select("seq", "sensor_id", "ts", "temperature", F.col("ts").alias("arrival_ts"))
+    readings.write.parquet(f"{tmp_path}/sensor_readings.parquet")
+    days, largest = _largest_fold(monkeypatch, lambda: daily_alert_counts(spark, str(tmp_path)))
+    assert sum(r.alerts for r in days) == len(_expected_alerts(rows, 1000))
+    assert largest <= 500
+
+
 @pytest.mark.parametrize("readings", [lambda: _dense_readings(True), lambda: _dense_readings(False), lambda: _readings(4)])
 def test_deadlines_cross_partitions(spark, narrow_partitions, readings):
     rows = readings()
