@@ -8,6 +8,7 @@ import math
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tidemark.operators import scan
 from tidemark.operators.scan import Running, keyed_scan
 
 values = st.one_of(st.none(), st.just(float("nan")), st.sampled_from([-2.0, 0.0, 1.5, 3.0]))
@@ -58,3 +59,26 @@ def test_scan_matches_loop(spark, rows, batch):
     for i, want in _expect(rows).items():
         for name, value in want.items():
             assert _same(got[i][name], value), (i, name, got[i][name], value)
+
+
+def test_large_keys_are_cut_and_copies_count_once(spark, monkeypatch):
+    monkeypatch.setattr(scan, "SLICE_ROWS", 7)
+    monkeypatch.setattr(scan, "CUT_ROWS", 7)
+    rows = [(i, "abc"[i % 7 % 3] if i % 11 else None, None if i % 5 == 0 else float(i * 37 % 23)) for i in range(200)]
+    df = spark.createDataFrame(rows + rows[::3], "id long, k string, v double")
+    assert keyed_scan(df, ["k"], ["id"], [Running("n", "count")]).where("k = 'a' and n > 7").count() > 0
+    got = {r.id: r for r in keyed_scan(df, ["k"], ["id"], [
+        Running("mx", "max", "v"), Running("n_before", "count", inclusive=False),
+        Running("last_before", "last", "v", inclusive=False), Running("prev", "prev", "v"), Running("first", "first", "v"),
+    ], copies=True).collect()}
+    wanted = _expect([(k, v) for _, k, v in rows])
+    assert len(got) == len(rows)
+    for i, want in wanted.items():
+        for name, value in want.items():
+            assert _same(got[i][name], value), (i, name, got[i][name], value)
+
+
+def test_scan_moves_each_row_once(spark):
+    df = spark.range(1000).selectExpr("id", "id % 5 as k")
+    plan = keyed_scan(df, ["k"], ["id"], [Running("n", "count")], copies=True)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and "Join" not in plan
