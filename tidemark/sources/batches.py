stream_switch_gated_readings: find carried tables without reading them

Symptom: Each micro-batch read all the rows held from the one before once more, only to learn which write attempt to use.
Evidence: On 0.01 GB the query read 4,626,115 rows; its plans held 62 exchanges and 52 sort aggregates.
Fix: The names of the files tell the first attempt, so no job runs for it. This holds for every stream that keeps its state in tables.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1533 -> 832 s, shuffle 2.08 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 11.10 -> 11.10 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 5186 -> 3430 s, shuffle 13.55 -> 13.55 GB, spill 0.00 -> 0.00 GB, read 77.66 -> 77.66 GB, longest task 34 -> 18 s, peak JVM execution memory of a task 1980 -> 2047 MB; with hot keys, at 1 GB of input CPU 1028 -> 766 s, shuffle 2.08 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 10.56 -> 10.57 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -12,6 +12,7 @@ holds the same rows.  Nothing is ever overwritten or removed.
 from __future__ import annotations
 
 import uuid
+from pathlib import PurePosixPath
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -49,7 +50,8 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_batch(spark: SparkSession, path: str, batch_id: int, like: DataFrame) -> DataFrame:
-    """The rows of one committed batch, with the columns of ``like``."""
+    """The rows of one committed batch, with the columns of ``like``.
+    The names of its files tell the first attempt, so no row is read to find it."""
     df = spark.read.schema(like.schema).parquet(f"{path}/batch_id={batch_id}")
-    first = df.agg(F.min("attempt")).first()[0]
-    return df.where(F.col("attempt") == first).drop("attempt")
+    first = min((PurePosixPath(file).parent.name for file in df.inputFiles()), default="")
+    return df.where(F.col("attempt") == first.removeprefix("attempt=")).drop("attempt")
